@@ -42,8 +42,8 @@ def norm(value):
         return value.isoformat()
     if isinstance(value, (list, tuple)):
         return tuple(norm(v) for v in value)
-    if isinstance(value, dict):
-        return tuple(sorted((k, norm(v)) for k, v in value.items()))
+    if isinstance(value, dict):  # DuckDB structs, in field order
+        return tuple(norm(v) for v in value.values())
     if hasattr(value, "asDict"):
         return tuple(norm(v) for v in value)
     if hasattr(value, "toArray"):
