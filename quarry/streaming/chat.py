@@ -296,3 +296,7 @@ def moderation_outputs(spark: SparkSession, root: str) -> dict[str, DataFrame]:
         "warnings": _read_or_empty(spark, posixpath.join(root, "warnings"), WARNING_SCHEMA),
         "running": latest_running_offences(spark, root),
     }
+
+
+# The ingested table stated in DuckDB SQL: every distinct message once.
+INGEST_CHAT_STREAM_SQL = "SELECT DISTINCT * FROM chat_messages"

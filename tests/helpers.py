@@ -40,12 +40,12 @@ def norm(value):
         return value.isoformat()
     if isinstance(value, dt.date):
         return value.isoformat()
+    if hasattr(value, "asDict"):  # nested Spark struct: named fields
+        return tuple(sorted((k, norm(v)) for k, v in value.asDict().items()))
     if isinstance(value, (list, tuple)):
         return tuple(norm(v) for v in value)
-    if isinstance(value, dict):  # DuckDB structs, in field order
-        return tuple(norm(v) for v in value.values())
-    if hasattr(value, "asDict"):
-        return tuple(norm(v) for v in value)
+    if isinstance(value, dict):  # maps, and DuckDB structs: named entries
+        return tuple(sorted(((k, norm(v)) for k, v in value.items()), key=repr))
     if hasattr(value, "toArray"):
         return tuple(norm(float(v)) for v in value.toArray())
     return value
