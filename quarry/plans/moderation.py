@@ -79,29 +79,36 @@ def flag_messages(messages: DataFrame, terms: list[tuple[str, str]],
             }))
 
 
-def distinct_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per ``msg_id`` (redelivered copies dropped)."""
-    return read_table(spark, data_dir, "chat_messages").dropDuplicates(["msg_id"])
-
-
-def flagged_messages(spark: SparkSession, data_dir: str, moderator: str = MODERATOR,
-                     live_from: dt.datetime = LIVE_FROM) -> DataFrame:
-    return flag_messages(distinct_messages(spark, data_dir), watch_terms(spark, data_dir),
-                         moderator, live_from)
+def flagged_log(spark: SparkSession, data_dir: str, moderator: str = MODERATOR,
+                live_from: dt.datetime = LIVE_FROM) -> DataFrame:
+    """Every row of the log with its flags, copies included.
+
+    Copies of a message are identical, so flags (and filters on them) can be
+    evaluated before de-duplication.  Jobs project and filter first and only
+    then drop copies by ``msg_id``, so the de-duplicating shuffle carries a
+    few narrow columns instead of every message text.
+    """
+    return flag_messages(read_table(spark, data_dir, "chat_messages"),
+                         watch_terms(spark, data_dir), moderator, live_from)
 
 
 def message_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per message: moderator, backlog, term matches, alert and delete flags."""
-    return flagged_messages(spark, data_dir).select(
-        "msg_id", "room_id", "is_moderator", "in_backlog", "has_alert_term",
-        "has_block_term", "is_alert", "to_delete")
+    return (flagged_log(spark, data_dir)
+            .select("msg_id", "room_id", "is_moderator", "in_backlog", "has_alert_term",
+                    "has_block_term", "is_alert", "to_delete")
+            .dropDuplicates(["msg_id"]))
 
 
 def message_term_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per message and watch term it contains (moderator included)."""
+    """One row per message and watch term it contains (moderator included).
+
+    Hits are found on the raw log and only the hit rows are de-duplicated.
+    """
     terms = watch_terms(spark, data_dir)
-    return (distinct_messages(spark, data_dir)
-            .select("msg_id", "room_id", F.inline(matching_terms(F.col("text"), terms))))
+    return (read_table(spark, data_dir, "chat_messages")
+            .select("msg_id", "room_id", F.inline(matching_terms(F.col("text"), terms)))
+            .dropDuplicates(["msg_id", "term"]))
 
 
 def deletion_rows(flagged: DataFrame) -> DataFrame:
@@ -111,9 +118,14 @@ def deletion_rows(flagged: DataFrame) -> DataFrame:
                     "username", "text", "arrived_at"))
 
 
+def distinct_deletions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each message to delete once, with its tick and arrival time."""
+    return deletion_rows(flagged_log(spark, data_dir)).dropDuplicates(["msg_id"])
+
+
 def deletions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message to delete: msg_id, room_id, tick_start, username, text."""
-    return deletion_rows(flagged_messages(spark, data_dir)).drop("arrived_at")
+    return distinct_deletions(spark, data_dir).drop("arrived_at")
 
 
 def offence_aggregates() -> list[Column]:
@@ -133,7 +145,7 @@ def offences_from(deleted: DataFrame) -> DataFrame:
 
 def batch_offences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per room, tick and user: deletions, their ids and the newest text."""
-    return offences_from(deletion_rows(flagged_messages(spark, data_dir))).select(
+    return offences_from(distinct_deletions(spark, data_dir)).select(
         "room_id", "tick_start", "username", "offences", "msg_ids",
         F.col("newest.text").alias("latest_text"))
 
@@ -163,7 +175,7 @@ def warning_lines(offences: DataFrame) -> DataFrame:
 
 def warning_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """One warning line per room and tick listing users whose messages were deleted."""
-    return warning_lines(offences_from(deletion_rows(flagged_messages(spark, data_dir))))
+    return warning_lines(offences_from(distinct_deletions(spark, data_dir)))
 
 
 def lifetime_offences(deleted: DataFrame) -> DataFrame:
@@ -174,12 +186,16 @@ def lifetime_offences(deleted: DataFrame) -> DataFrame:
 
 def room_moderation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per room: volume, moderator messages, alerts, deletions and offenders."""
-    return flagged_messages(spark, data_dir).groupBy("room_id").agg(
+    flags = (flagged_log(spark, data_dir)
+             .select("msg_id", "room_id", "is_moderator", "is_alert", "to_delete", "arrived_at",
+                     F.when(F.col("to_delete"), F.col("username")).alias("offender"))
+             .dropDuplicates(["msg_id"]))
+    return flags.groupBy("room_id").agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_if("is_moderator").alias("moderator_messages"),
         F.count_if("is_alert").alias("alerts"),
         F.count_if("to_delete").alias("deletions"),
-        F.count_distinct(F.when(F.col("to_delete"), F.col("username"))).alias("offenders"),
+        F.count_distinct("offender").alias("offenders"),
         F.min("arrived_at").alias("first_arrival"),
         F.max("arrived_at").alias("last_arrival"))
 
@@ -190,7 +206,7 @@ def top_offenders(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     ``orderBy(...).limit(k)`` plans as a top-k per task plus a final merge of
     ``k`` rows per task, so no full sort of the user table happens.
     """
-    per_user = (deletion_rows(flagged_messages(spark, data_dir))
+    per_user = (distinct_deletions(spark, data_dir)
                 .groupBy(strip_outer(F.col("username")).alias("user"))
                 .agg(F.count(F.lit(1)).alias("deletions"),
                      F.count_distinct("room_id").alias("rooms")))

@@ -35,14 +35,15 @@ GROUP = ["run_id", "gen"]
 def individuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid individuals with their genes packed into ``bits``.
 
-    Invalid rows are removed before deduplication; copies share their genes,
-    so this is equivalent and shrinks the shuffle.
+    Copies share their genes, so invalid rows are removed and genes packed
+    into one long before de-duplication; the shuffle then carries four
+    numbers per row instead of a 20-element array.
     """
     return (read_table(spark, data_dir, "population")
             .where(valid_bits(F.col("genes"), WIDTH))
-            .dropDuplicates(["individual_id"])
             .select("individual_id", "run_id", "gen", "slot",
-                    pack_bits(F.col("genes")).alias("bits")))
+                    pack_bits(F.col("genes")).alias("bits"))
+            .dropDuplicates(["individual_id"]))
 
 
 def fitness_rules(strength: Column, size: Column, habitat: Column) -> list[tuple[Column, int]]:
