@@ -242,9 +242,14 @@ def dangling_related_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------ review data
 
 def orphan_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per review asin missing from the catalogue: review counts and time span."""
-    orphans = distinct_reviews(spark, data_dir).join(
-        _asins(spark, data_dir), "asin", "left_anti")
+    """Per review asin missing from the catalogue: review counts and time span.
+
+    Copies of a review share its asin, so the anti-join runs on the raw rows
+    and only the few orphan rows are de-duplicated.
+    """
+    orphans = (read_table(spark, data_dir, "reviews")
+               .join(_asins(spark, data_dir), "asin", "left_anti")
+               .dropDuplicates(["review_id"]))
     return orphans.groupBy("asin").agg(
         F.count(F.lit(1)).alias("reviews"),
         F.count("overall").alias("rated"),
