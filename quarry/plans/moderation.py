@@ -200,6 +200,20 @@ def room_moderation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("arrived_at").alias("last_arrival"))
 
 
+def room_tick_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per room and 3-second tick: messages, distinct posters, alerts and
+    deletions, for spotting bursts."""
+    ticks = (flagged_log(spark, data_dir)
+             .select("msg_id", "room_id", "username", "is_alert", "to_delete",
+                     tick_start(F.col("arrived_at")).alias("tick_start"))
+             .dropDuplicates(["msg_id"]))
+    return ticks.groupBy("room_id", "tick_start").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_distinct("username").alias("posters"),
+        F.count_if("is_alert").alias("alerts"),
+        F.count_if("to_delete").alias("deletions"))
+
+
 def top_offenders(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` users (outer whitespace removed) with the most deletions.
 
@@ -294,6 +308,15 @@ SELECT room_id, count(*) AS messages, CAST(count_if(is_moderator) AS BIGINT) AS
 FROM f GROUP BY room_id
 """
 
+ROOM_TICK_VOLUME_SQL = f"""
+WITH {_FLAGS}
+SELECT room_id, to_timestamp((epoch_us(arrived_at) - epoch_us(arrived_at) % 3000000) / 1000000.0)
+         AS tick_start,
+       count(*) AS messages, count(DISTINCT username) AS posters,
+       CAST(count_if(is_alert) AS BIGINT) AS alerts, CAST(count_if(to_delete) AS BIGINT) AS deletions
+FROM f GROUP BY ALL
+"""
+
 TOP_OFFENDERS_SQL = rf"""
 WITH {_FLAGS},
 u AS (SELECT regexp_replace(username, '^\s+|\s+$', '', 'g') AS "user", count(*) AS deletions,

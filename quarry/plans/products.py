@@ -257,6 +257,22 @@ def orphan_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("review_time").alias("last_review"))
 
 
+def reviewer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per reviewer: reviews, rated reviews, mean rating, products reviewed and
+    active span.
+
+    A few reviewers write many reviews; the aggregation combines them per
+    task before the shuffle, so a heavy reviewer costs one row per task.
+    """
+    return distinct_reviews(spark, data_dir).groupBy("reviewer_id").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.count("overall").alias("rated"),
+        F.avg("overall").alias("mean_rating"),
+        F.count_distinct("asin").alias("products"),
+        F.min("review_time").alias("first_review"),
+        F.max("review_time").alias("last_review"))
+
+
 def rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequency table of star ratings (NULL as its own row) with shares."""
     counts = distinct_reviews(spark, data_dir).groupBy("overall").agg(
@@ -475,6 +491,14 @@ SELECT overall, count(*) AS reviews, count(*) / (SELECT count(*) FROM r) AS shar
 FROM r GROUP BY overall
 """
 
+REVIEWER_ACTIVITY_SQL = f"""
+WITH {_DISTINCT_REVIEWS}
+SELECT reviewer_id, count(*) AS reviews, count(overall) AS rated, avg(overall) AS mean_rating,
+       count(DISTINCT asin) AS products, min(review_time) AS first_review,
+       max(review_time) AS last_review
+FROM r GROUP BY reviewer_id
+"""
+
 _PRODUCT_CATEGORY = f"""
 {_DISTINCT_PRODUCTS},
 pc AS (SELECT asin, price, nullif({_FIRST_CATEGORY}, '') AS category FROM p)

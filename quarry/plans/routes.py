@@ -196,6 +196,29 @@ FROM f GROUP BY origin_city, dest_city
 """
 
 
+def carrier_route_stats(spark: SparkSession, data_dir: str, limit: int = SHORT_MINUTES) -> DataFrame:
+    """Per carrier and city pair: flights, cancellations, longest and mean time."""
+    t = F.col("actual_time")
+    return (distinct_flights(spark, data_dir)
+            .groupBy("carrier_id", "origin_city", "dest_city")
+            .agg(F.count(F.lit(1)).alias("flights"),
+                 F.count_if(t.isNull()).alias("no_time"),
+                 F.max(t).alias("max_time"),
+                 F.avg(t).alias("mean_time"),
+                 conditional_percent(_is_short(limit)).alias("short_percent")))
+
+
+CARRIER_ROUTE_STATS_SQL = """
+WITH f AS (SELECT DISTINCT ON (fid) * FROM flights)
+SELECT carrier_id, origin_city, dest_city, count(*) AS flights,
+       count_if(actual_time IS NULL) AS no_time,
+       max(actual_time) AS max_time, avg(actual_time) AS mean_time,
+       CASE WHEN count_if(actual_time IS NULL OR actual_time < 180) = 0 THEN NULL
+            ELSE 100.0 * count_if(actual_time IS NULL OR actual_time < 180) / count(*) END AS short_percent
+FROM f GROUP BY carrier_id, origin_city, dest_city
+"""
+
+
 def all_origin_one_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every origin, cities reachable with exactly one stop but not
     directly, with the number of distinct stops."""

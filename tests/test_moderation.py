@@ -16,6 +16,7 @@ CASES = [
     ("batch_offences", M.BATCH_OFFENCES_SQL, False),
     ("warning_digest", M.WARNING_DIGEST_SQL, False),
     ("room_moderation_summary", M.ROOM_MODERATION_SUMMARY_SQL, False),
+    ("room_tick_volume", M.ROOM_TICK_VOLUME_SQL, False),
     ("top_offenders", M.TOP_OFFENDERS_SQL, True),
 ]
 

@@ -23,6 +23,7 @@ CASES = [
     ("category_rating_summary", P.CATEGORY_RATING_SUMMARY_SQL),
     ("median_price_by_category", P.MEDIAN_PRICE_BY_CATEGORY_SQL),
     ("title_vocabulary", P.TITLE_VOCABULARY_SQL),
+    ("reviewer_activity", P.REVIEWER_ACTIVITY_SQL),
 ]
 
 

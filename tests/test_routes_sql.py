@@ -17,6 +17,7 @@ CASES = [
     ("route_pair_stats", R.ROUTE_PAIR_STATS_SQL, False),
     ("all_origin_one_stop", R.ALL_ORIGIN_ONE_STOP_SQL, False),
     ("hub_min_legs", R.HUB_MIN_LEGS_SQL, False),
+    ("carrier_route_stats", R.CARRIER_ROUTE_STATS_SQL, False),
 ]
 
 
