@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 
 def attach_aggregate(dim: DataFrame, fact: DataFrame, key: str,
@@ -66,3 +66,74 @@ def two_hop(edges: DataFrame, src: str, dst: str) -> DataFrame:
              .agg(F.count(F.lit(1)).alias("via_count")))
     direct = edges.select(F.col(src).alias("start"), F.col(dst).alias("end"))
     return paths.join(direct, ["start", "end"], "left_anti")
+
+
+def lookup_mean(df: DataFrame, key: str, list_col: str, value: str,
+                out: str = "lookup_mean") -> DataFrame:
+    """Per row of ``df``: mean ``value`` of the rows whose ``key`` is listed in
+    ``list_col`` (a list of keys of the same table).
+
+    Every list occurrence counts, so a repeated id weighs twice; ids that
+    match no row and NULL values are skipped; rows with nothing left get
+    NULL.  ``df`` must be distinct in ``key``.  The lists are exploded into
+    edges, joined to the key's values (hot ids are split by adaptive skew
+    handling) and averaged per listing row.
+    """
+    edges = df.select(F.col(key).alias("__owner"), F.explode(list_col).alias("__listed"))
+    values = df.select(F.col(key).alias("__listed"), F.col(value).cast("double").alias("__value"))
+    means = (edges.join(values, "__listed")
+             .groupBy("__owner").agg(F.avg("__value").alias(out))
+             .withColumnRenamed("__owner", key))
+    return df.join(means, key, "left")
+
+
+def rows_at_group_max(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Rows whose ``value`` equals the maximum of their group, ties kept.
+
+    Groups whose values are all NULL keep no row (as an inner join with the
+    grouped maxima).  The maximum is a window over the group, so no second
+    pass over ``df`` is needed.
+    """
+    group_max = F.max(value).over(Window.partitionBy(*keys))
+    return (df.withColumn("__group_max", group_max)
+            .where(F.col(value) == F.col("__group_max"))
+            .drop("__group_max"))
+
+
+def groups_all_below(df: DataFrame, key: str, value: str, limit) -> DataFrame:
+    """Keys whose greatest non-NULL ``value`` is strictly below ``limit``.
+
+    NULLs are ignored and groups with only NULLs are excluded.  Maxima do
+    not change under repeated rows, so no de-duplication is needed.
+    """
+    return (df.groupBy(key).agg(F.max(value).alias("__max"))
+            .where(F.col("__max") < limit).select(key))
+
+
+def between_pair(src: Column, dst: Column, a: str, b: str) -> Column:
+    """Edges a to b or b to a."""
+    return ((src == a) & (dst == b)) | ((src == b) & (dst == a))
+
+
+def pairs_within(df: DataFrame, group: Sequence[str], suffixes: tuple[str, str] = ("_a", "_b"),
+                 columns: Sequence[str] = ()) -> DataFrame:
+    """All ordered pairs of rows sharing ``group``, self pairs included.
+
+    An equi-join on the group: rows of different groups never meet.  With
+    adaptive execution a hot group's partition is split into blocks on both
+    sides, so one large group spreads over many tasks.
+    """
+    left = df.select(*group, *[F.col(c).alias(c + suffixes[0]) for c in columns])
+    right = df.select(*group, *[F.col(c).alias(c + suffixes[1]) for c in columns])
+    return left.join(right, list(group))
+
+
+def top_k(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int,
+          rank: str = "rank") -> DataFrame:
+    """The first ``k`` rows of each group in ``order``, numbered 1..k.
+
+    ``row_number() <= k`` is planned with a per-task group limit before the
+    shuffle, so at most ``k`` rows per group and task are exchanged.
+    """
+    numbered = df.withColumn(rank, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+    return numbered.where(F.col(rank) <= k)

@@ -24,6 +24,7 @@ from quarry.functions.bits import (
     bit_slice, bit_slice_sum, jaccard, pack_bits, rule_score, valid_bits,
 )
 from quarry.functions.text import format_label
+from quarry.operators.relational import pairs_within, top_k
 from quarry.sources.tables import read_table
 
 WIDTH = 20
@@ -105,11 +106,8 @@ def fittest_individuals(spark: SparkSession, data_dir: str, k: int = 50) -> Data
     ``row_number() <= k`` lets Spark apply a per-partition group limit before
     the shuffle, so at most ``k`` rows per group per task are exchanged.
     """
-    order = Window.partitionBy(*GROUP).orderBy(
-        F.col("fitness").desc(), F.col("slot").asc(), F.col("individual_id").asc())
-    return (scored(spark, data_dir)
-            .withColumn("rank", F.row_number().over(order))
-            .where(F.col("rank") <= k)
+    order = [F.col("fitness").desc(), F.col("slot").asc(), F.col("individual_id").asc()]
+    return (top_k(scored(spark, data_dir), GROUP, order, k)
             .select("run_id", "gen", F.col("rank").cast("int"), "individual_id", "fitness"))
 
 
@@ -212,10 +210,8 @@ def gene_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     The result itself is all pairs, so the join is an equi-join on the group;
     adaptive execution splits a hot group's partition across tasks.
     """
-    base = individuals(spark, data_dir).select(*GROUP, "individual_id", "bits")
-    a = base.select(*GROUP, F.col("individual_id").alias("id_a"), F.col("bits").alias("bits_a"))
-    b = base.select(*GROUP, F.col("individual_id").alias("id_b"), F.col("bits").alias("bits_b"))
-    return (a.join(b, GROUP)
+    base = individuals(spark, data_dir).withColumnRenamed("individual_id", "id")
+    return (pairs_within(base, GROUP, columns=["id", "bits"])
             .select(*GROUP, "id_a", "id_b", jaccard(F.col("bits_a"), F.col("bits_b")).alias("jaccard")))
 
 
@@ -274,12 +270,10 @@ def gene_similarity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     base = individuals(spark, data_dir)
     sizes = base.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("individuals"))
     patterns = base.groupBy(*GROUP, "bits").agg(F.count(F.lit(1)).alias("copies"))
-    a = patterns.select(*GROUP, F.col("bits").alias("bits_a"), F.col("copies").alias("copies_a"))
-    b = patterns.select(*GROUP, F.col("bits").alias("bits_b"), F.col("copies").alias("copies_b"))
     same = F.col("bits_a") == F.col("bits_b")
     weight = F.when(same, F.col("copies_a") * (F.col("copies_a") - 1) / 2).otherwise(
         F.col("copies_a") * F.col("copies_b")).cast("long")
-    pairs = (a.join(b, GROUP)
+    pairs = (pairs_within(patterns, GROUP, columns=["bits", "copies"])
              .where(F.col("bits_a") <= F.col("bits_b"))
              .select(*GROUP, weight.alias("w"),
                      jaccard(F.col("bits_a"), F.col("bits_b")).alias("j"))

@@ -21,7 +21,7 @@ from quarry.functions.nested import (
     first_entry_key, first_entry_value, first_nested, map_list,
 )
 from quarry.functions.text import fill_text, is_missing, tokenize
-from quarry.operators.relational import flag_membership, two_hop
+from quarry.operators.relational import attach_aggregate, flag_membership, lookup_mean, two_hop
 from quarry.operators.stats import (
     approx_quantile, categorical_profile_exprs, numeric_profile_exprs,
 )
@@ -55,12 +55,9 @@ def product_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     Products without ratings keep NULL in both columns (never a count of 0);
     reviews of unknown products are ignored.
     """
-    ratings = (distinct_reviews(spark, data_dir)
-               .where(F.col("overall").isNotNull())
-               .groupBy("asin")
-               .agg(F.avg("overall").alias("meanRating"),
-                    F.count("overall").alias("countRating")))
-    return _asins(spark, data_dir).join(ratings, "asin", "left")
+    rated = distinct_reviews(spark, data_dir).where(F.col("overall").isNotNull())
+    return attach_aggregate(_asins(spark, data_dir), rated, "asin", [
+        F.avg("overall").alias("meanRating"), F.count("overall").alias("countRating")])
 
 
 def product_sales_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,15 +79,8 @@ def related_price_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     products = catalogue(spark, data_dir).select(
         "asin", "price", map_list(F.col("related"), "also_viewed").alias("viewed"))
-    edges = products.select("asin", F.explode("viewed").alias("related_asin"))
-    prices = products.select(F.col("asin").alias("related_asin"),
-                             F.col("price").cast("double").alias("related_price"))
-    means = (edges.join(prices, "related_asin")
-             .groupBy("asin")
-             .agg(F.avg("related_price").alias("meanPriceAlsoViewed")))
-    counts = products.select("asin", F.array_size("viewed").alias("countAlsoViewed"))
-    return counts.join(means, "asin", "left").select(
-        "asin", "meanPriceAlsoViewed", "countAlsoViewed")
+    return lookup_mean(products, "asin", "viewed", "price", "meanPriceAlsoViewed").select(
+        "asin", "meanPriceAlsoViewed", F.array_size("viewed").alias("countAlsoViewed"))
 
 
 def price_fill_values(products: DataFrame) -> DataFrame:

@@ -10,9 +10,11 @@ reduced by partial aggregation before any self-join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from quarry.operators.relational import not_in, two_hop
+from quarry.operators.relational import (
+    between_pair, groups_all_below, not_in, rows_at_group_max, two_hop,
+)
 from quarry.operators.stats import conditional_percent
 from quarry.session import ensure_checkpoint_dir
 from quarry.sources.tables import read_table
@@ -67,9 +69,7 @@ def longest_flights(spark: SparkSession, data_dir: str) -> DataFrame:
                  .where(F.col("actual_time").isNotNull())
                  .groupBy("origin_city", "dest_city")
                  .agg(F.max("actual_time").alias("actual_time")))
-    origin_max = F.max("actual_time").over(Window.partitionBy("origin_city"))
-    return (per_route.withColumn("origin_max", origin_max)
-            .where(F.col("actual_time") == F.col("origin_max"))
+    return (rows_at_group_max(per_route, ["origin_city"], "actual_time")
             .select("origin_city", "dest_city", "actual_time")
             .orderBy("origin_city", "dest_city"))
 
@@ -85,11 +85,8 @@ ORDER BY f.origin_city, f.dest_city
 
 def short_haul_origins(spark: SparkSession, data_dir: str, limit: int = SHORT_MINUTES) -> DataFrame:
     """Cities whose every departure with a known time is under ``limit`` minutes."""
-    return (flight_log(spark, data_dir)
-            .groupBy("origin_city")
-            .agg(F.max("actual_time").alias("longest"))
-            .where(F.col("longest") < limit)
-            .select(F.col("origin_city").alias("city")))
+    return groups_all_below(flight_log(spark, data_dir), "origin_city", "actual_time", limit).select(
+        F.col("origin_city").alias("city"))
 
 
 SHORT_HAUL_ORIGINS_SQL = """
@@ -159,9 +156,8 @@ SELECT DISTINCT * FROM flights WHERE origin_city = 'San Diego CA'
 def city_pair_flights(spark: SparkSession, data_dir: str, a: str = HUB,
                       b: str = SECOND_CITY) -> DataFrame:
     """Destinations of every distinct flight between ``a`` and ``b`` either way."""
-    o, d = F.col("origin_city"), F.col("dest_city")
     return (flight_log(spark, data_dir)
-            .where(((o == a) & (d == b)) | ((o == b) & (d == a)))
+            .where(between_pair(F.col("origin_city"), F.col("dest_city"), a, b))
             .dropDuplicates(["fid"])
             .select("fid", "dest_city"))
 
