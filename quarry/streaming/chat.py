@@ -279,8 +279,11 @@ def moderation_job(spark: SparkSession, data_dir: str, root: str | None = None,
     """
     base = job_root(spark, "moderation_job", data_dir, pattern, root)
     terms = M.watch_terms(spark, terms_dir or data_dir)
-    for start in (start_actions, start_offences, start_running_offences):
-        _run(start(spark, data_dir, base, terms, pattern, None, max_files_per_trigger))
+    # The three queries are independent; they run side by side.
+    running = [start(spark, data_dir, base, terms, pattern, None, max_files_per_trigger)
+               for start in (start_actions, start_offences, start_running_offences)]
+    for query in running:
+        _run(query)
     return (_read_or_empty(spark, posixpath.join(base, "deletions"), DELETION_SCHEMA)
             .select("msg_id", "room_id", "tick_start", "username", "text"))
 
