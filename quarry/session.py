@@ -44,18 +44,22 @@ def build_session(app_name: str = "quarry", master: str | None = None,
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+
+    Spark registers that folder with the context at start-up (adding a
+    per-application sub-folder); a folder set later through
+    ``SparkContext.setCheckpointDir`` replaces it.  The parent of the
+    context's current folder is used, then the setting itself.
+    """
+    sc_dir = spark.sparkContext.getCheckpointDir()
+    root = posixpath.dirname(sc_dir.rstrip("/")) if sc_dir else None
     if not root:
-        sc_dir = spark.sparkContext.getCheckpointDir()
-        if sc_dir:
-            # SparkContext appends a per-application folder; use its parent.
-            root = posixpath.dirname(sc_dir.rstrip("/"))
+        root = spark.conf.get("spark.checkpoint.dir", None)
     if not root and spark.sparkContext.master.startswith("local"):
         # A single-machine session has no cluster folder; a fresh scratch
-        # folder serves, and is recorded so the whole session shares it.
-        root = tempfile.mkdtemp(prefix="quarry-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        # folder serves and is registered so the whole session shares it.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="quarry-"))
+        root = posixpath.dirname(spark.sparkContext.getCheckpointDir().rstrip("/"))
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: name a folder shared by all "
