@@ -25,6 +25,7 @@ from quarry.operators.relational import attach_aggregate, flag_membership, looku
 from quarry.operators.stats import (
     approx_quantile, categorical_profile_exprs, numeric_profile_exprs,
 )
+from quarry.session import ensure_checkpoint_dir
 from quarry.sources.sinks import merge_by_key, results_root, save_result
 from quarry.sources.tables import read_table
 
@@ -60,9 +61,9 @@ def product_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg("overall").alias("meanRating"), F.count("overall").alias("countRating")])
 
 
-def product_sales_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per product: first flattened category and first sales-rank entry."""
-    return catalogue(spark, data_dir).select(
+def sales_category_of(products: DataFrame) -> DataFrame:
+    """First flattened category and first sales-rank entry of distinct products."""
+    return products.select(
         "asin",
         first_nested(F.col("categories")).alias("category"),
         first_entry_key(F.col("salesRank")).alias("bestSalesCategory"),
@@ -70,6 +71,11 @@ def product_sales_category(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def product_sales_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product: first flattened category and first sales-rank entry."""
+    return sales_category_of(catalogue(spark, data_dir))
+
+
 def related_price_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product: mean price over its also-viewed list and the list length.
 
@@ -77,9 +83,14 @@ def related_price_features(spark: SparkSession, data_dir: str) -> DataFrame:
     product and products without a price are skipped by the mean, while the
     length counts every entry.
     """
-    products = catalogue(spark, data_dir).select(
+    return related_price_of(catalogue(spark, data_dir))
+
+
+def related_price_of(products: DataFrame) -> DataFrame:
+    """Also-viewed mean price and list length of distinct products."""
+    viewed = products.select(
         "asin", "price", map_list(F.col("related"), "also_viewed").alias("viewed"))
-    return lookup_mean(products, "asin", "viewed", "price", "meanPriceAlsoViewed").select(
+    return lookup_mean(viewed, "asin", "viewed", "price", "meanPriceAlsoViewed").select(
         "asin", "meanPriceAlsoViewed", F.array_size("viewed").alias("countAlsoViewed"))
 
 
@@ -97,7 +108,12 @@ def imputed_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     The two fill values come from one scalar subquery over the catalogue, so
     every row shares the same mean and median.  Only NULL prices are filled.
     """
-    products = catalogue(spark, data_dir).select("asin", "price", "title")
+    return imputed_prices_of(catalogue(spark, data_dir))
+
+
+def imputed_prices_of(products: DataFrame) -> DataFrame:
+    """Mean- and median-filled prices and filled titles of distinct products."""
+    products = products.select("asin", "price", "title")
     fills = price_fill_values(products).select(
         F.struct("mean_price", "median_price")).scalar()
     price = F.col("price").cast("double")
@@ -159,11 +175,23 @@ def imputation_report(spark: SparkSession, data_dir: str, out_root: str | None =
 
 
 def product_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The per-product feature table behind the four product reports."""
-    return (product_ratings(spark, data_dir)
-            .join(product_sales_category(spark, data_dir), "asin")
-            .join(related_price_features(spark, data_dir), "asin")
-            .join(imputed_prices(spark, data_dir).drop("was_imputed_title"), "asin")
+    """The per-product feature table behind the four product reports.
+
+    The catalogue is de-duplicated once and checkpointed to the shared
+    folder; every feature is derived from that copy, so the de-duplicating
+    shuffle runs once instead of once per feature.  Ratings arrive already
+    reduced to one row per product.
+    """
+    ensure_checkpoint_dir(spark)
+    products = catalogue(spark, data_dir).select(
+        "asin", "title", "price", "categories", "salesRank", "related").checkpoint()
+    rated = distinct_reviews(spark, data_dir).where(F.col("overall").isNotNull())
+    ratings = attach_aggregate(products.select("asin"), rated, "asin", [
+        F.avg("overall").alias("meanRating"), F.count("overall").alias("countRating")])
+    return (ratings
+            .join(sales_category_of(products), "asin")
+            .join(related_price_of(products), "asin")
+            .join(imputed_prices_of(products).drop("was_imputed_title"), "asin")
             .select("asin", "meanRating", "countRating", "category",
                     "bestSalesCategory", "bestSalesRank", "meanPriceAlsoViewed",
                     "countAlsoViewed", "meanImputedPrice", "medianImputedPrice",
