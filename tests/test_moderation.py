@@ -30,18 +30,21 @@ def test_moderation_job_matches_sql(spark, sf001, name, sql, ordered):
 
 
 def test_literal_substring_matching(spark):
+    # Message texts made up for the test.
     df = spark.createDataFrame([("HELPFUL",), ("why?",), ("hel p",), (None,)], "text string")
     got = [r.m for r in df.select(contains_any(F.col("text"), ["help", "?"]).alias("m")).collect()]
     assert got == [True, True, False, False]
 
 
 def test_outer_whitespace_strip(spark):
+    # Handles made up for the test.
     df = spark.createDataFrame([("\tlobby_mod ",), ("Lobby_mod",)], "u string")
     got = [r.s for r in df.select(strip_outer(F.col("u")).alias("s")).collect()]
     assert got == ["lobby_mod", "Lobby_mod"]
 
 
 def _msgs(spark, rows):
+    """Chat messages made up for the test."""
     return spark.createDataFrame(rows, "msg_id long, room_id long, arrived_at timestamp, "
                                        "username string, text string, can_delete boolean")
 

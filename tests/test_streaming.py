@@ -43,7 +43,11 @@ def _split_log(sf_dir: str, out_dir: str, parts: int) -> list[str]:
 
 
 def _redelivery(sf_dir: str, out_dir: str, index: int) -> str:
-    """A late file repeating (as exact copies) the first 50 messages of the log."""
+    """A late file repeating (as exact copies) the first 50 messages of the log.
+
+    The redelivery is made up for the test: it simulates a source resending
+    messages it already delivered.
+    """
     table = pq.read_table(os.path.join(sf_dir, "chat_messages.parquet")).sort_by("arrived_at")
     path = os.path.join(out_dir, f"part-{index:03d}.parquet")
     pq.write_table(table.slice(0, 50), path)
