@@ -8,9 +8,11 @@ matches a term list when its lower-cased text contains a lower-cased term as
 a literal substring.  Alerts skip the moderator and the backlog; deletions
 skip the moderator and messages that may not be deleted, backlog included.
 
-Term lists are small configuration tables.  They are read once, checked
-against a size bound, and compiled into native ``contains`` predicates, so
-matching stays inside generated code with no Python in the per-row path.
+Term lists are configuration tables.  They are read once and checked
+against a size bound.  Up to a few hundred terms they compile into native
+``contains`` predicates inside generated code; longer lists switch to one
+Aho-Corasick pass per text in an Arrow-batched pandas UDF, so the cost per
+message stays linear in its length rather than in the number of terms.
 
 Scale notes: all outputs are aggregations keyed by room, tick and user, with
 partial aggregation before the shuffle; the busiest room is one key among
@@ -30,7 +32,7 @@ from quarry.sources.tables import read_table
 MODERATOR = "lobby_mod"
 LIVE_FROM = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
 TICK_SECONDS = 3
-MAX_TERMS = 1000
+MAX_TERMS = 100_000
 GREETING = "Please watch your language "
 
 

@@ -69,3 +69,19 @@ def test_backlog_message_is_flagged_not_alerted(spark):
     msgs = _msgs(spark, [(1, 1, old, "u", "help, darn", True)])
     row = M.flag_messages(msgs, [("help", "alert"), ("darn", "block")]).first()
     assert row.to_delete and not row.is_alert
+
+
+def test_large_term_lists_match_like_small_ones(spark, sf001, monkeypatch):
+    """The Aho-Corasick path gives the same hits as native predicates."""
+    from quarry.functions import text as T
+    from quarry.sources.tables import read_table
+
+    # Extra terms made up for the test, plus the real watch terms.
+    terms = [t for t, _ in M.watch_terms(spark, sf001)] + [f"filler{i}" for i in range(300)] + ["E", "the"]
+    texts = read_table(spark, sf001, "chat_messages").select("msg_id", "text")
+    native = texts.select("msg_id", T.matched_term_ids(F.col("text"), terms).alias("ids"))
+    monkeypatch.setattr(T, "NATIVE_TERM_LIMIT", 0)
+    automaton = texts.select("msg_id", T.matched_term_ids(F.col("text"), terms).alias("ids"))
+    joined = native.join(automaton.withColumnRenamed("ids", "ac_ids"), "msg_id")
+    assert joined.where(F.col("ids") != F.col("ac_ids")).count() == 0
+    assert joined.where(F.size("ids") > 0).count() > 0
