@@ -1,0 +1,124 @@
+"""Exact pair statistics of bit-vector sets without enumerating pairs.
+
+For sets encoded as ``width``-bit integers with multiplicities ``c[x]``, the
+Jaccard similarity of a pair depends only on ``i = |x and y|`` and
+``u = |x or y|``.  Writing ``s = |x| + |y|`` and ``d = |x xor y|`` gives
+``i = (s - d) / 2`` and ``u = (s + d) / 2``, so it suffices to count ordered
+pairs by ``(s, d)``:
+
+* split the counts by popcount, ``c_p``, and take their Walsh-Hadamard
+  transforms ``F_p`` (exact integers);
+* the XOR self-convolution of the popcount-weighted counts has transform
+  ``sum_{p+q=s} F_p * F_q`` for each ``s``;
+* summing the inverse transform over all ``z`` with ``|z| = d`` needs only
+  the Krawtchouk polynomial ``K_d(|k|)``, so no inverse transform is formed:
+  ``G[s][d] = 2^-width * sum_w K_d(w) * sum_{|k|=w} sum_{p+q=s} F_p[k] F_q[k]``.
+
+The work is a fixed function of ``width`` (about ``width**2 * 2**width``
+integer operations), independent of how many vectors there are, and all
+sums are exact.  It is used per group through ``applyInPandas`` on the
+distinct patterns of a group, whose number is bounded by ``2**width``.
+"""
+
+from __future__ import annotations
+
+from math import comb
+
+import numpy as np
+
+_CHUNK = 1 << 15
+
+
+def _popcounts(width: int) -> np.ndarray:
+    values = np.arange(1 << width, dtype=np.int64)
+    counts = np.zeros(1 << width, dtype=np.int64)
+    for bit in range(width):
+        counts += (values >> bit) & 1
+    return counts
+
+
+def _walsh_hadamard(v: np.ndarray) -> np.ndarray:
+    """Unnormalised Walsh-Hadamard transform of an integer vector."""
+    v = v.copy()
+    n, h = v.shape[0], 1
+    while h < n:
+        blocks = v.reshape(-1, 2, h)
+        a, b = blocks[:, 0, :].copy(), blocks[:, 1, :].copy()
+        blocks[:, 0, :] = a + b
+        blocks[:, 1, :] = a - b
+        h *= 2
+    return v
+
+
+def _exact_dot(a: np.ndarray, b: np.ndarray) -> int:
+    """Sum of products as a Python integer, in int64 chunks that cannot overflow
+    for vectors whose entries are bounded by 2**31."""
+    total = 0
+    for start in range(0, a.shape[0], _CHUNK):
+        total += int(np.dot(a[start:start + _CHUNK], b[start:start + _CHUNK]))
+    return total
+
+
+def krawtchouk(d: int, w: int, width: int) -> int:
+    """Sum of (-1)^|k and z| over all z with |z| = d, for any k with |k| = w."""
+    return sum((-1) ** j * comb(w, j) * comb(width - w, d - j) for j in range(0, min(w, d) + 1))
+
+
+def ordered_pair_histogram(patterns: np.ndarray, copies: np.ndarray,
+                           width: int) -> dict[tuple[int, int], int]:
+    """Ordered pairs (self pairs included) of weighted patterns by (|x and y|, |x or y|)."""
+    size = 1 << width
+    counts = np.zeros(size, dtype=np.int64)
+    np.add.at(counts, patterns.astype(np.int64), copies.astype(np.int64))
+    pop = _popcounts(width)
+    # Transform positions ordered by popcount, so each weight class |k| = w
+    # is one contiguous slice.
+    order = np.argsort(pop, kind="stable")
+    bounds = np.searchsorted(pop[order], np.arange(width + 2))
+    layers = {p: _walsh_hadamard(np.where(pop == p, counts, 0))[order]
+              for p in range(width + 1) if counts[pop == p].any()}
+    # A[s][w] = sum over |k| = w of sum_{p+q=s} F_p[k] F_q[k]
+    a = [[0] * (width + 1) for _ in range(2 * width + 1)]
+    keys = sorted(layers)
+    for x, p in enumerate(keys):
+        for q in keys[x:]:
+            factor = 1 if p == q else 2
+            for w in range(width + 1):
+                lo, hi = bounds[w], bounds[w + 1]
+                value = _exact_dot(layers[p][lo:hi], layers[q][lo:hi])
+                if value:
+                    a[p + q][w] += factor * value
+    histogram: dict[tuple[int, int], int] = {}
+    for s in range(2 * width + 1):
+        if not any(a[s]):
+            continue
+        for d in range(0, width + 1):
+            if (s - d) % 2 or d > s:
+                continue
+            total = sum(krawtchouk(d, w, width) * a[s][w] for w in range(width + 1))
+            if total:
+                count, rest = divmod(total, size)
+                if rest:
+                    raise ArithmeticError("inexact pair count")
+                histogram[((s - d) // 2, (s + d) // 2)] = count
+    return histogram
+
+
+def similarity_summary(patterns: np.ndarray, copies: np.ndarray, width: int) -> dict:
+    """Pairs of distinct members, scored pairs and mean / min / max Jaccard."""
+    n = int(copies.sum())
+    histogram = ordered_pair_histogram(patterns, copies, width)
+    pop = _popcounts(width)[patterns.astype(np.int64)]
+    for p in np.unique(pop):
+        key = (int(p), int(p))
+        histogram[key] = histogram.get(key, 0) - int(copies[pop == p].sum())
+    scored = sum(v for (i, u), v in histogram.items() if u > 0) // 2
+    cells = [(i / u, v // 2) for (i, u), v in histogram.items() if u > 0 and v > 0]
+    return {
+        "individuals": n,
+        "pairs": n * (n - 1) // 2,
+        "scored_pairs": scored,
+        "mean_jaccard": (sum(j * v for j, v in cells) / scored) if scored else None,
+        "min_jaccard": min(j for j, _ in cells) if cells else None,
+        "max_jaccard": max(j for j, _ in cells) if cells else None,
+    }

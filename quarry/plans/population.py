@@ -18,12 +18,14 @@ that provably keeps every qualifying pair) instead of all pairs.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from quarry.functions.bits import (
     bit_slice, bit_slice_sum, jaccard, pack_bits, rule_score, valid_bits,
 )
 from quarry.functions.text import format_label
+from quarry.operators.bitset_pairs import similarity_summary
 from quarry.operators.relational import pairs_within, top_k
 from quarry.sources.tables import read_table
 
@@ -258,22 +260,44 @@ def similar_gene_pairs(spark: SparkSession, data_dir: str, min_score: float = 0.
             .select(*GROUP, "id_a", "id_b", "jaccard"))
 
 
-def gene_similarity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+SPECTRAL_MIN_PATTERNS = 4096
+
+SUMMARY_SCHEMA = ("run_id long, gen int, individuals long, pairs long, scored_pairs long, "
+                  "mean_jaccard double, min_jaccard double, max_jaccard double")
+
+
+def _spectral_group_summary(group: pd.DataFrame) -> pd.DataFrame:
+    """Summary of one generation from its distinct patterns and their copies."""
+    stats = similarity_summary(group["bits"].to_numpy(), group["copies"].to_numpy(), WIDTH)
+    return pd.DataFrame([{"run_id": int(group["run_id"].iloc[0]),
+                          "gen": int(group["gen"].iloc[0]), **stats}])
+
+
+def gene_similarity_summary(spark: SparkSession, data_dir: str,
+                            spectral_min_patterns: int = SPECTRAL_MIN_PATTERNS) -> DataFrame:
     """Per group: individuals, unordered pairs of different individuals, pairs
     with a defined Jaccard, and mean / min / max Jaccard over those.
 
     Individuals with identical genes are first collapsed into one pattern
-    with a multiplicity, and pattern pairs are weighted by the number of
-    individual pairs they stand for; converged generations thus shrink to a
-    handful of patterns before any pairing.
+    with a multiplicity.  Groups with fewer than ``spectral_min_patterns``
+    distinct patterns pair their patterns (weighted by the individual pairs
+    each pattern pair stands for).  Larger groups never form pairs: their
+    pattern counts (at most 2^20 rows, whatever the group size) go to one
+    task that counts pairs by overlap and union size exactly with
+    Walsh-Hadamard transforms (``quarry.operators.bitset_pairs``).
     """
     base = individuals(spark, data_dir)
-    sizes = base.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("individuals"))
     patterns = base.groupBy(*GROUP, "bits").agg(F.count(F.lit(1)).alias("copies"))
+    groups = patterns.groupBy(*GROUP).agg(
+        F.count(F.lit(1)).alias("distinct_patterns"),
+        F.sum("copies").alias("individuals"))
+    routed = patterns.join(groups.select(*GROUP, "distinct_patterns"), GROUP)
+    large = F.col("distinct_patterns") >= spectral_min_patterns
+
     same = F.col("bits_a") == F.col("bits_b")
     weight = F.when(same, F.col("copies_a") * (F.col("copies_a") - 1) / 2).otherwise(
         F.col("copies_a") * F.col("copies_b")).cast("long")
-    pairs = (pairs_within(patterns, GROUP, columns=["bits", "copies"])
+    pairs = (pairs_within(routed.where(~large), GROUP, columns=["bits", "copies"])
              .where(F.col("bits_a") <= F.col("bits_b"))
              .select(*GROUP, weight.alias("w"),
                      jaccard(F.col("bits_a"), F.col("bits_b")).alias("j"))
@@ -284,11 +308,14 @@ def gene_similarity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.sum(F.col("w") * F.col("j")) / F.sum(scored_w)).alias("mean_jaccard"),
         F.min("j").alias("min_jaccard"),
         F.max("j").alias("max_jaccard"))
-    return (sizes.join(stats, GROUP, "left")
-            .select(*GROUP, "individuals",
-                    (F.col("individuals") * (F.col("individuals") - 1) / 2).cast("long").alias("pairs"),
-                    F.coalesce(F.col("scored_pairs"), F.lit(0)).cast("long").alias("scored_pairs"),
-                    "mean_jaccard", "min_jaccard", "max_jaccard"))
+    paired = (groups.where(~large).join(stats, GROUP, "left")
+              .select(*GROUP, "individuals",
+                      (F.col("individuals") * (F.col("individuals") - 1) / 2).cast("long").alias("pairs"),
+                      F.coalesce(F.col("scored_pairs"), F.lit(0)).cast("long").alias("scored_pairs"),
+                      "mean_jaccard", "min_jaccard", "max_jaccard"))
+    spectral = (routed.where(large).select(*GROUP, "bits", "copies")
+                .groupBy(*GROUP).applyInPandas(_spectral_group_summary, SUMMARY_SCHEMA))
+    return paired.unionByName(spectral.withColumn("gen", F.col("gen").cast("int")))
 
 
 # ------------------------------------------------------------------------

@@ -1,0 +1,41 @@
+"""Exact pair statistics without pairs, against brute force."""
+
+import itertools
+
+import numpy as np
+import pytest
+
+from quarry.operators.bitset_pairs import ordered_pair_histogram, similarity_summary
+
+
+def _brute(patterns, copies):
+    members = [p for p, c in zip(patterns, copies) for _ in range(c)]
+    hist = {}
+    for x, y in itertools.product(members, repeat=2):
+        key = (bin(x & y).count("1"), bin(x | y).count("1"))
+        hist[key] = hist.get(key, 0) + 1
+    return members, hist
+
+
+@pytest.mark.parametrize("seed,width", [(0, 6), (1, 8), (2, 10)])
+def test_histogram_equals_brute_force(seed, width):
+    rng = np.random.default_rng(seed)
+    patterns = np.unique(rng.integers(0, 1 << width, 40))
+    copies = rng.integers(1, 4, patterns.shape[0])
+    patterns = np.append(patterns, 0) if 0 not in patterns else patterns
+    copies = np.append(copies, 2) if copies.shape[0] < patterns.shape[0] else copies
+    members, want = _brute(patterns.tolist(), copies.tolist())
+    assert ordered_pair_histogram(patterns, copies, width) == want
+
+    summary = similarity_summary(patterns, copies, width)
+    scores = [bin(x & y).count("1") / bin(x | y).count("1")
+              for x, y in itertools.combinations(members, 2) if x | y]
+    assert summary["pairs"] == len(members) * (len(members) - 1) // 2
+    assert summary["scored_pairs"] == len(scores)
+    assert summary["mean_jaccard"] == pytest.approx(sum(scores) / len(scores))
+    assert summary["min_jaccard"] == min(scores) and summary["max_jaccard"] == max(scores)
+
+
+def test_all_empty_sets_have_no_scored_pairs():
+    summary = similarity_summary(np.array([0]), np.array([3]), 4)
+    assert summary["pairs"] == 3 and summary["scored_pairs"] == 0 and summary["mean_jaccard"] is None

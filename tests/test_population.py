@@ -55,3 +55,9 @@ def test_history_bands_close_at_group_size(spark, sf001):
     tops = hist.where(F.col("species") == 15).select("run_id", "gen", F.col("y1").alias("top"))
     sizes = G.individuals(spark, sf001).groupBy("run_id", "gen").count()
     assert tops.join(sizes, ["run_id", "gen"]).where(F.col("top") != F.col("count")).count() == 0
+
+
+def test_summary_without_pairs_matches_sql(spark, sf0001):
+    """Every group through the pair-free path, against the all-pairs statement."""
+    df = G.gene_similarity_summary(spark, sf0001, spectral_min_patterns=0)
+    assert_same(df, sf0001, G.GENE_SIMILARITY_SUMMARY_SQL)
