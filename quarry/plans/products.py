@@ -25,7 +25,7 @@ from quarry.operators.relational import attach_aggregate, flag_membership, looku
 from quarry.operators.stats import (
     approx_quantile, categorical_profile_exprs, numeric_profile_exprs,
 )
-from quarry.session import ensure_checkpoint_dir
+from quarry.session import ensure_checkpoint_dir, input_tag
 from quarry.sources.sinks import merge_by_key, results_root, save_result
 from quarry.sources.tables import read_table
 
@@ -204,8 +204,10 @@ def product_feature_table(spark: SparkSession, data_dir: str,
 
     Rows with an ``asin`` already stored are replaced and new ones inserted,
     so re-running never duplicates a product.  Returns the stored table.
+    Without ``table_path`` the table lives in the shared folder under a tag
+    of the input folder, so catalogues from different inputs never mix.
     """
-    path = table_path or f"{results_root(spark)}/product_feature_table"
+    path = table_path or f"{results_root(spark)}/product_feature_table/{input_tag(data_dir)}"
     return merge_by_key(product_features(spark, data_dir), path, "asin")
 
 
