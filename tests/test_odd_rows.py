@@ -51,3 +51,25 @@ def test_job_on_odd_rows(spark, data_root, module, name, sql):
     if not os.path.isdir(odd):
         pytest.skip("no odd-row tables next to the scale folders")
     assert_same(getattr(module, name)(spark, odd), odd, sql)
+
+
+def test_streams_on_odd_rows(spark, data_root, tmp_path):
+    from quarry.streaming import chat as C
+    odd = os.path.join(data_root, "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd-row tables next to the scale folders")
+    assert_same(C.alert_job(spark, odd, root=str(tmp_path / "a")), odd, M.ALERT_JOB_SQL)
+    assert_same(C.moderation_job(spark, odd, root=str(tmp_path / "m")), odd, M.DELETIONS_SQL)
+    assert_same(C.ingest_chat_stream(spark, odd, root=str(tmp_path / "i")), odd,
+                C.INGEST_CHAT_STREAM_SQL)
+
+
+def test_models_on_odd_rows(spark, data_root, tmp_path):
+    from quarry.plans import product_ml as ML
+    odd = os.path.join(data_root, "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd-row tables next to the scale folders")
+    assert_same(ML.train_valid_split(spark, odd), odd, ML.TRAIN_VALID_SPLIT_SQL)
+    assert_same(ML.category_index_one_hot(spark, odd), odd, ML.CATEGORY_INDEX_ONE_HOT_SQL)
+    row = ML.tree_tuning_report(spark, odd, out_root=str(tmp_path)).first()
+    assert row.test_rmse >= 0 and row.best_depth in (5, 7, 9, 12)
