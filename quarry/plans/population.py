@@ -18,6 +18,8 @@ that provably keeps every qualifying pair) instead of all pairs.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
@@ -225,21 +227,25 @@ def _hamming_bound(min_score: float, width: int = WIDTH) -> int:
     return int((1.0 - min_score) * width + 1e-9)
 
 
-def similar_gene_pairs(spark: SparkSession, data_dir: str, min_score: float = 0.8) -> DataFrame:
-    """Unordered pairs of different individuals of a group with Jaccard >= ``min_score``.
+PROBE_MIN_PATTERNS = 4096
 
-    Candidates come from an equi-join on (group, block number, block value):
-    the 20 bits are cut into ``h + 1`` blocks where ``h`` bounds the Hamming
-    distance of any qualifying pair, so by the pigeonhole principle every
-    qualifying pair agrees exactly on at least one block.  A pair is kept only
-    at the first block on which it agrees, so no deduplication is needed.
-    A hot group is spread over ``blocks * 2^block_width`` join keys.
-    """
-    if not 0.0 < min_score <= 1.0:
-        raise ValueError("min_score must lie in (0, 1]")
+
+def _flip_masks(max_flips: int, width: int = WIDTH) -> tuple[list[int], list[int]]:
+    """All ``width``-bit masks with at most ``max_flips`` bits set, ordered by
+    weight, and the number of masks of weight <= k for each k (a rule, so the
+    table is generated rather than listed)."""
+    masks: list[int] = []
+    upto: list[int] = []
+    for weight in range(max_flips + 1):
+        masks += [sum(1 << b for b in combo) for combo in combinations(range(width), weight)]
+        upto.append(len(masks))
+    return masks, upto
+
+
+def _block_candidates(base: DataFrame, min_score: float) -> DataFrame:
+    """Pattern-free candidate pairs: equi-join on exact-match bit blocks."""
     blocks = min(_hamming_bound(min_score) + 1, WIDTH)
     bounds = [(i * WIDTH // blocks, (i + 1) * WIDTH // blocks) for i in range(blocks)]
-    base = individuals(spark, data_dir).select(*GROUP, "individual_id", "bits")
     keyed = base.select(*GROUP, "individual_id", "bits", F.inline(F.array(*[
         F.struct(F.lit(i).alias("block"),
                  bit_slice(F.col("bits"), lo, hi - lo, WIDTH).alias("block_value"))
@@ -252,10 +258,71 @@ def similar_gene_pairs(spark: SparkSession, data_dir: str, min_score: float = 0.
     first_equal = F.coalesce(*[
         F.when(bit_slice(diff, lo, hi - lo, WIDTH) == 0, F.lit(i))
         for i, (lo, hi) in enumerate(bounds)])
-    score = jaccard(F.col("bits_a"), F.col("bits_b"))
     return (a.join(b, [*GROUP, "block", "block_value"])
             .where((F.col("id_a") < F.col("id_b")) & (first_equal == F.col("block")))
-            .withColumn("jaccard", score)
+            .select(*GROUP, "id_a", "id_b", "bits_a", "bits_b"))
+
+
+def _probe_candidates(base: DataFrame, min_score: float) -> DataFrame:
+    """Candidate pairs found by probing each distinct pattern's neighbours.
+
+    A pair with Jaccard >= t differs in r set and s unset bits of the first
+    pattern (popcount p) with r + t*s <= (1 - t)*p, hence in at most
+    (1 - t)*p/t bits, and in at most the Hamming bound.  Each distinct
+    pattern probes exactly the patterns within that many flips through an
+    equi-join, so the work is linear in the number of distinct patterns.
+    """
+    max_flips = _hamming_bound(min_score)
+    masks, upto = _flip_masks(max_flips)
+    mask_array = F.array(*[F.lit(m).cast("long") for m in masks])
+    upto_array = F.array(*[F.lit(n) for n in upto])
+    patterns = base.select(*GROUP, "bits").distinct()
+    popcount = F.bit_count(F.col("bits")).cast("double")
+    flips = F.least(F.lit(max_flips),
+                    F.floor(popcount * (1.0 - min_score) / min_score + 1e-9).cast("int"))
+    probes = patterns.select(
+        *GROUP, F.col("bits").alias("bits_a"),
+        F.explode(F.slice(mask_array, 1, F.element_at(upto_array, flips + 1))).alias("mask"))
+    found = (probes.withColumn("bits_b", F.col("bits_a").bitwiseXOR(F.col("mask")))
+             .join(patterns.withColumnRenamed("bits", "bits_b"), [*GROUP, "bits_b"])
+             .where(F.col("bits_a") <= F.col("bits_b"))
+             .select(*GROUP, "bits_a", "bits_b"))
+    ids_a = base.select(*GROUP, F.col("bits").alias("bits_a"), F.col("individual_id").alias("x"))
+    ids_b = base.select(*GROUP, F.col("bits").alias("bits_b"), F.col("individual_id").alias("y"))
+    return (found.join(ids_a, [*GROUP, "bits_a"]).join(ids_b, [*GROUP, "bits_b"])
+            .where(F.col("x") != F.col("y"))
+            .where((F.col("bits_a") < F.col("bits_b")) | (F.col("x") < F.col("y")))
+            .select(*GROUP,
+                    F.least("x", "y").alias("id_a"), F.greatest("x", "y").alias("id_b"),
+                    F.when(F.col("x") < F.col("y"), F.col("bits_a")).otherwise(F.col("bits_b")).alias("bits_a"),
+                    F.when(F.col("x") < F.col("y"), F.col("bits_b")).otherwise(F.col("bits_a")).alias("bits_b")))
+
+
+def similar_gene_pairs(spark: SparkSession, data_dir: str, min_score: float = 0.8,
+                       probe_min_patterns: int = PROBE_MIN_PATTERNS) -> DataFrame:
+    """Unordered pairs of different individuals of a group with Jaccard >= ``min_score``.
+
+    Both candidate generators are exact (every qualifying pair is found once)
+    and only candidates are scored:
+
+    * ordinary groups join on (group, block number, block value): the 20 bits
+      are cut into ``h + 1`` blocks, ``h`` bounding the Hamming distance of a
+      qualifying pair, so by the pigeonhole principle such a pair agrees on at
+      least one block; a pair is kept only at its first agreeing block;
+    * groups with at least ``probe_min_patterns`` distinct gene patterns probe
+      each pattern's few neighbours instead, so a huge generation costs work
+      linear in its distinct patterns rather than quadratic.
+    """
+    if not 0.0 < min_score <= 1.0:
+        raise ValueError("min_score must lie in (0, 1]")
+    base = individuals(spark, data_dir).select(*GROUP, "individual_id", "bits")
+    sizes = base.groupBy(*GROUP).agg(F.count_distinct("bits").alias("distinct_patterns"))
+    routed = base.join(sizes, GROUP)
+    large = F.col("distinct_patterns") >= probe_min_patterns
+    candidates = (_block_candidates(routed.where(~large).drop("distinct_patterns"), min_score)
+                  .unionByName(_probe_candidates(routed.where(large).drop("distinct_patterns"),
+                                                 min_score)))
+    return (candidates.withColumn("jaccard", jaccard(F.col("bits_a"), F.col("bits_b")))
             .where(F.col("jaccard") >= min_score)
             .select(*GROUP, "id_a", "id_b", "jaccard"))
 

@@ -61,3 +61,9 @@ def test_summary_without_pairs_matches_sql(spark, sf0001):
     """Every group through the pair-free path, against the all-pairs statement."""
     df = G.gene_similarity_summary(spark, sf0001, spectral_min_patterns=0)
     assert_same(df, sf0001, G.GENE_SIMILARITY_SUMMARY_SQL)
+
+
+def test_similar_pairs_by_probing_match_sql(spark, sf001):
+    """Every group through the neighbour-probing path, against brute force SQL."""
+    df = G.similar_gene_pairs(spark, sf001, probe_min_patterns=0)
+    assert_same(df, sf001, G.SIMILAR_GENE_PAIRS_SQL)
