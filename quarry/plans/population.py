@@ -18,7 +18,7 @@ that provably keeps every qualifying pair) instead of all pairs.
 
 from __future__ import annotations
 
-from itertools import combinations
+from math import comb
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
@@ -230,18 +230,6 @@ def _hamming_bound(min_score: float, width: int = WIDTH) -> int:
 PROBE_MIN_PATTERNS = 4096
 
 
-def _flip_masks(max_flips: int, width: int = WIDTH) -> tuple[list[int], list[int]]:
-    """All ``width``-bit masks with at most ``max_flips`` bits set, ordered by
-    weight, and the number of masks of weight <= k for each k (a rule, so the
-    table is generated rather than listed)."""
-    masks: list[int] = []
-    upto: list[int] = []
-    for weight in range(max_flips + 1):
-        masks += [sum(1 << b for b in combo) for combo in combinations(range(width), weight)]
-        upto.append(len(masks))
-    return masks, upto
-
-
 def _block_candidates(base: DataFrame, min_score: float) -> DataFrame:
     """Pattern-free candidate pairs: equi-join on exact-match bit blocks."""
     blocks = min(_hamming_bound(min_score) + 1, WIDTH)
@@ -273,9 +261,14 @@ def _probe_candidates(base: DataFrame, min_score: float) -> DataFrame:
     equi-join, so the work is linear in the number of distinct patterns.
     """
     max_flips = _hamming_bound(min_score)
-    masks, upto = _flip_masks(max_flips)
-    mask_array = F.array(*[F.lit(m).cast("long") for m in masks])
-    upto_array = F.array(*[F.lit(n) for n in upto])
+    # All masks with at most max_flips bits, ordered by weight, as one value
+    # (a scalar subquery evaluated once), and how many have weight <= k.
+    ordered = F.sort_array(F.collect_list(F.struct(F.bit_count("id").alias("w"), F.col("id").alias("m"))))
+    mask_array = (base.sparkSession.range(1 << WIDTH)
+                  .where(F.bit_count("id") <= max_flips)
+                  .select(F.transform(ordered, lambda e: e["m"])).scalar())
+    upto_array = F.array(*[F.lit(sum(comb(WIDTH, w) for w in range(k + 1)))
+                           for k in range(max_flips + 1)])
     patterns = base.select(*GROUP, "bits").distinct()
     popcount = F.bit_count(F.col("bits")).cast("double")
     flips = F.least(F.lit(max_flips),
