@@ -194,6 +194,30 @@ def species_presence_changes(spark: SparkSession, data_dir: str,
                     "prev_n", "n"))
 
 
+def species_set_overlap(spark: SparkSession, data_dir: str,
+                        generations: int = GENERATIONS) -> DataFrame:
+    """Per run and generation 2..30: Jaccard of the species present in the
+    generation and in the one before (NULL when neither has any).
+
+    Presence per generation is one 16-bit mask (``bit_or`` of 1 << species),
+    so the comparison is a ``lag`` over 30 small rows per run.
+    """
+    masks = (scored(spark, data_dir)
+             .groupBy(*GROUP)
+             .agg(F.bit_or(F.expr("shiftleft(CAST(1 AS BIGINT), species)")).alias("present")))
+    runs = masks.select("run_id").distinct().select(
+        "run_id", F.explode(F.sequence(F.lit(1), F.lit(generations))).alias("gen"))
+    series = (runs.join(masks, GROUP, "left")
+              .withColumn("present", F.coalesce(F.col("present"), F.lit(0).cast("long"))))
+    prev = F.lag("present").over(Window.partitionBy("run_id").orderBy("gen"))
+    return (series.withColumn("before", prev).where(F.col("gen") >= 2)
+            .select("run_id", "gen",
+                    F.bit_count(F.col("before")).cast("int").alias("species_before"),
+                    F.bit_count(F.col("present")).cast("int").alias("species_now"),
+                    F.bit_count(F.col("before").bitwiseAND(F.col("present"))).cast("int").alias("shared"),
+                    jaccard(F.col("before"), F.col("present")).alias("jaccard")))
+
+
 def species_trait_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Head count, mean traits and fitness per species of each group."""
     return (scored(spark, data_dir)
@@ -461,6 +485,25 @@ SELECT run_id, species, gen, CASE WHEN n = 0 THEN 'vanished' ELSE 'returned' END
 FROM l WHERE gen >= 2 AND (prev_n > 0) <> (n > 0)
 """
 
+SPECIES_SET_OVERLAP_SQL = f"""
+WITH {_SCORED},
+g AS (SELECT DISTINCT run_id, gen, species FROM s),
+r AS (SELECT DISTINCT run_id FROM s),
+gg AS (SELECT r.run_id, CAST(k.range AS INTEGER) AS gen FROM r CROSS JOIN range(1, 31) k),
+pairs AS (SELECT gg.run_id, gg.gen,
+                 (SELECT count(*) FROM g WHERE g.run_id = gg.run_id AND g.gen = gg.gen - 1) AS species_before,
+                 (SELECT count(*) FROM g WHERE g.run_id = gg.run_id AND g.gen = gg.gen) AS species_now,
+                 (SELECT count(*) FROM g a JOIN g b ON a.species = b.species
+                   WHERE a.run_id = gg.run_id AND b.run_id = gg.run_id
+                     AND a.gen = gg.gen - 1 AND b.gen = gg.gen) AS shared
+          FROM gg WHERE gg.gen >= 2)
+SELECT run_id, gen, CAST(species_before AS INTEGER) AS species_before,
+       CAST(species_now AS INTEGER) AS species_now, CAST(shared AS INTEGER) AS shared,
+       CASE WHEN species_before + species_now - shared = 0 THEN NULL
+            ELSE shared / (species_before + species_now - shared) END AS jaccard
+FROM pairs
+"""
+
 SPECIES_TRAIT_SUMMARY_SQL = f"""
 WITH {_SCORED}
 SELECT run_id, gen, species, count(*) AS n, avg(strength) AS mean_strength, avg(size) AS mean_size,

@@ -246,6 +246,25 @@ def related_two_hop(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("start").alias("asin"), F.col("end").alias("other"), "via_count")
 
 
+def related_reciprocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product with also-viewed links: distinct linked products, how many
+    of them link back, and that share.
+
+    Links are distinct (product, listed id) pairs; a link is reciprocated when
+    the listed product's own list names the product.  Expressed as one
+    equi-join of the links with their reversal.
+    """
+    links = _also_viewed_edges(spark, data_dir).where(
+        F.col("related_asin").isNotNull()).distinct()
+    back = links.select(F.col("related_asin").alias("asin"), F.col("asin").alias("related_asin"),
+                        F.lit(True).alias("links_back"))
+    marked = links.join(back, ["asin", "related_asin"], "left")
+    return marked.groupBy("asin").agg(
+        F.count(F.lit(1)).alias("links"),
+        F.count("links_back").alias("reciprocated"),
+        (F.count("links_back") / F.count(F.lit(1))).alias("reciprocal_share"))
+
+
 def dangling_related_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids in any related list that name no product, with where they occur."""
     edges = catalogue(spark, data_dir).select(
@@ -486,6 +505,18 @@ WHERE y.q <> x.asin
 GROUP BY x.asin, y.q
 """
 
+RELATED_RECIPROCITY_SQL = f"""
+WITH {_DISTINCT_PRODUCTS},
+e AS (SELECT DISTINCT asin, q FROM (SELECT asin, unnest(related['also_viewed']) AS q FROM p)
+      WHERE q IS NOT NULL)
+SELECT x.asin, count(*) AS links,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM e y WHERE y.asin = x.q AND y.q = x.asin))
+         AS reciprocated,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM e y WHERE y.asin = x.q AND y.q = x.asin))
+         / count(*) AS reciprocal_share
+FROM e x GROUP BY x.asin
+"""
+
 DANGLING_RELATED_IDS_SQL = f"""
 WITH {_DISTINCT_PRODUCTS},
 a AS (SELECT DISTINCT asin FROM products),

@@ -215,6 +215,24 @@ FROM f GROUP BY carrier_id, origin_city, dest_city
 """
 
 
+def flight_day_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per flight date and origin: flights, cancellations and mean time."""
+    t = F.col("actual_time")
+    return (distinct_flights(spark, data_dir)
+            .groupBy("flight_date", "origin_city")
+            .agg(F.count(F.lit(1)).alias("flights"),
+                 F.count_if(t.isNull()).alias("cancelled"),
+                 F.avg(t).alias("mean_time")))
+
+
+FLIGHT_DAY_SUMMARY_SQL = """
+WITH f AS (SELECT DISTINCT ON (fid) * FROM flights)
+SELECT flight_date, origin_city, count(*) AS flights, count_if(actual_time IS NULL) AS cancelled,
+       avg(actual_time) AS mean_time
+FROM f GROUP BY flight_date, origin_city
+"""
+
+
 def all_origin_one_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every origin, cities reachable with exactly one stop but not
     directly, with the number of distinct stops."""

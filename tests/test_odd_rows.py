@@ -23,6 +23,7 @@ CASES = [
     (P, "rating_counts", P.RATING_COUNTS_SQL),
     (P, "category_rating_summary", P.CATEGORY_RATING_SUMMARY_SQL),
     (P, "reviewer_activity", P.REVIEWER_ACTIVITY_SQL),
+    (P, "related_reciprocity", P.RELATED_RECIPROCITY_SQL),
     (P, "title_vocabulary", P.TITLE_VOCABULARY_SQL),
     (R, "route_max_time", R.ROUTE_MAX_TIME_SQL),
     (R, "longest_flights", R.LONGEST_FLIGHTS_SQL),
@@ -35,6 +36,7 @@ CASES = [
     (R, "all_origin_one_stop", R.ALL_ORIGIN_ONE_STOP_SQL),
     (R, "hub_min_legs", R.HUB_MIN_LEGS_SQL),
     (R, "carrier_route_stats", R.CARRIER_ROUTE_STATS_SQL),
+    (R, "flight_day_summary", R.FLIGHT_DAY_SUMMARY_SQL),
     (M, "message_flags", M.MESSAGE_FLAGS_SQL),
     (M, "message_term_hits", M.MESSAGE_TERM_HITS_SQL),
     (M, "deletions", M.DELETIONS_SQL),

@@ -18,6 +18,7 @@ CASES = [
     ("habitat_density", G.HABITAT_DENSITY_SQL),
     ("species_presence_changes", G.SPECIES_PRESENCE_CHANGES_SQL),
     ("species_trait_summary", G.SPECIES_TRAIT_SUMMARY_SQL),
+    ("species_set_overlap", G.SPECIES_SET_OVERLAP_SQL),
     ("gene_similarity", G.GENE_SIMILARITY_SQL),
     ("similar_gene_pairs", G.SIMILAR_GENE_PAIRS_SQL),
     ("gene_similarity_summary", G.GENE_SIMILARITY_SUMMARY_SQL),

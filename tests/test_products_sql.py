@@ -24,6 +24,7 @@ CASES = [
     ("median_price_by_category", P.MEDIAN_PRICE_BY_CATEGORY_SQL),
     ("title_vocabulary", P.TITLE_VOCABULARY_SQL),
     ("reviewer_activity", P.REVIEWER_ACTIVITY_SQL),
+    ("related_reciprocity", P.RELATED_RECIPROCITY_SQL),
 ]
 
 

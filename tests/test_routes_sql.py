@@ -18,6 +18,7 @@ CASES = [
     ("all_origin_one_stop", R.ALL_ORIGIN_ONE_STOP_SQL, False),
     ("hub_min_legs", R.HUB_MIN_LEGS_SQL, False),
     ("carrier_route_stats", R.CARRIER_ROUTE_STATS_SQL, False),
+    ("flight_day_summary", R.FLIGHT_DAY_SUMMARY_SQL, False),
 ]
 
 
