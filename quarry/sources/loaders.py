@@ -5,8 +5,8 @@ rows by the table's key, marks every remaining row clean or quarantined with
 a reason, and writes both in one pass: the output is partitioned by
 ``status`` (``clean`` / ``quarantine``), so a single scan and a single
 shuffle produce the table and its quarantine.  ``clean_table`` and
-``quarantine_table`` read the two parts back.  Re-running replaces the
-previous output.
+``quarantine_table`` read the two parts back.  Re-running replaces the whole
+previous output, quarantine included (static partition overwrite).
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ def _load(df: DataFrame, key: str, reason: Column, path: str,
               .withColumn("reason", reason)
               .withColumn("status", F.when(F.col("reason").isNull(), F.lit("clean"))
                           .otherwise(F.lit("quarantine"))))
-    (marked.write.mode("overwrite")
+    (marked.write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("status", *extra_partitions).parquet(path))
 
 
@@ -61,7 +61,8 @@ def load_products(spark: SparkSession, data_dir: str, out_root: str | None = Non
      .withColumn("reason", reason).withColumn("status", F.lit("clean"))
      .unionByName(unkeyed.withColumn("reason", F.lit("missing asin"))
                   .withColumn("status", F.lit("quarantine")))
-     .write.mode("overwrite").partitionBy("status").parquet(path))
+     .write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("status").parquet(path))
     return clean_table(spark, path, "products")
 
 

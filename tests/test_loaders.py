@@ -33,3 +33,14 @@ def test_loader(spark, data_root, scratch_dir, folder, job, table, key, sql):
     keys = read_table(spark, data, table).where(F.col(key).isNotNull()).select(key).distinct().count()
     quarantined = stored.where("status = 'quarantine'").where(F.col(key).isNotNull()).count()
     assert stored.where("status = 'clean'").count() + quarantined == keys
+
+
+def test_rerun_replaces_stale_quarantine(spark, data_root, scratch_dir):
+    """A rerun whose input has no bad rows leaves no quarantine behind."""
+    odd = os.path.join(data_root, "odd")
+    clean_dir = os.path.join(data_root, "sf0.001")
+    L.load_reviews(spark, odd, out_root=scratch_dir)
+    L.load_reviews(spark, clean_dir, out_root=scratch_dir)
+    stored = spark.read.parquet(f"{scratch_dir}/tables/reviews")
+    expected = read_table(spark, clean_dir, "reviews").select("review_id").distinct().count()
+    assert stored.count() == expected
