@@ -12,7 +12,9 @@ Outputs are idempotent under replay:
 * append-only tables use the file sink, whose commit log makes every
   micro-batch land exactly once;
 * ``foreachBatch`` outputs are written under ``batch_id=<n>`` with dynamic
-  partition overwrite, so a replayed micro-batch replaces its own files.
+  partition overwrite, so a replayed micro-batch replaces its own files;
+* downstream moderation queries read the actions table through its sink
+  log, so they see each committed action exactly once.
 
 ``start_*`` functions return the running query (use a processing-time
 trigger such as ``"3 seconds"`` in production); ``*_job`` functions process
@@ -148,11 +150,17 @@ def alert_job(spark: SparkSession, data_dir: str, root: str | None = None, terms
 
 
 # ------------------------------------------------------------ moderation
+#
+# The moderation pipeline reads the chat log once.  One query de-duplicates
+# and flags messages and appends the actionable ones (alerts and deletions)
+# to an exactly-once file-sink table; per-tick offences, warning lines and
+# lifetime counts stream from that small table instead of the whole log.
 
-DELETION_SCHEMA = T.StructType([
+ACTION_SCHEMA = T.StructType([
     T.StructField("msg_id", T.LongType()), T.StructField("room_id", T.LongType()),
-    T.StructField("tick_start", T.TimestampType()), T.StructField("username", T.StringType()),
-    T.StructField("text", T.StringType()), T.StructField("batch_id", T.LongType()),
+    T.StructField("arrived_at", T.TimestampType()), T.StructField("tick_start", T.TimestampType()),
+    T.StructField("username", T.StringType()), T.StructField("text", T.StringType()),
+    T.StructField("is_alert", T.BooleanType()), T.StructField("to_delete", T.BooleanType()),
 ])
 
 OFFENCE_SCHEMA = T.StructType([
@@ -184,38 +192,42 @@ def start_actions(spark: SparkSession, source_dir: str, root: str, terms: list[t
                   pattern: str = "*.parquet", processing_time: str | None = None,
                   max_files_per_trigger: int | None = None, moderator: str = M.MODERATOR,
                   live_from: dt.datetime = M.LIVE_FROM, delay: str = DEDUP_DELAY) -> StreamingQuery:
-    """Per micro-batch: the alert table and one delete action per deleted message."""
+    """Append every alert and every delete action, once each, to ``<root>/actions``."""
     flagged = _flagged_stream(spark, source_dir, terms, pattern, max_files_per_trigger,
                               moderator, live_from, delay)
-    actions = flagged.where(F.col("is_alert") | F.col("to_delete"))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        _write_batch(batch.where(F.col("is_alert")).select(*ALERT_COLUMNS),
-                     posixpath.join(root, "alerts"), batch_id)
-        _write_batch(M.deletion_rows(batch).drop("arrived_at"),
-                     posixpath.join(root, "deletions"), batch_id)
-        batch.unpersist()
-
-    writer = (actions.writeStream.foreachBatch(write)
+    actions = (flagged.where(F.col("is_alert") | F.col("to_delete"))
+               .withColumn("tick_start", M.tick_start(F.col("arrived_at")))
+               .select(*[f.name for f in ACTION_SCHEMA.fields]))
+    writer = (actions.writeStream.format("parquet").outputMode("append")
+              .option("path", posixpath.join(root, "actions"))
               .option("checkpointLocation", posixpath.join(root, "_checkpoints", "actions")))
     return _trigger(writer, processing_time).start()
 
 
-def start_offences(spark: SparkSession, source_dir: str, root: str, terms: list[tuple[str, str]],
-                   pattern: str = "*.parquet", processing_time: str | None = None,
-                   max_files_per_trigger: int | None = None, moderator: str = M.MODERATOR,
-                   live_from: dt.datetime = M.LIVE_FROM, delay: str = DEDUP_DELAY) -> StreamingQuery:
-    """Per-tick offence groups and warning lines.
+def deletion_stream(spark: SparkSession, root: str, delay: str = DEDUP_DELAY,
+                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """Delete actions read back as a stream from the actions table.
+
+    The watermark is taken over all actions (alerts too) before filtering,
+    so every action moves event time forward and closes earlier ticks.
+    """
+    reader = spark.readStream.schema(ACTION_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return (reader.parquet(posixpath.join(root, "actions"))
+            .withWatermark("arrived_at", delay)
+            .where(F.col("to_delete")))
+
+
+def start_offences(deleted: DataFrame, root: str,
+                   processing_time: str | None = None) -> StreamingQuery:
+    """Per-tick offence groups and warning lines from a stream of deletions.
 
     Deletions are aggregated over 3-second event-time windows in append mode:
     a tick is emitted once, complete, when the watermark passes its end.  All
     groups of one (room, tick) close together, so each micro-batch holds
     whole ticks and can write their warning lines directly.
     """
-    flagged = _flagged_stream(spark, source_dir, terms, pattern, max_files_per_trigger,
-                              moderator, live_from, delay)
-    deleted = flagged.where(F.col("to_delete"))
     offences = (deleted.groupBy(F.window("arrived_at", TICK).alias("tick"), "room_id", "username")
                 .agg(*M.offence_aggregates())
                 .withColumn("tick_start", F.col("tick.start")))
@@ -233,20 +245,14 @@ def start_offences(spark: SparkSession, source_dir: str, root: str, terms: list[
     return _trigger(writer, processing_time).start()
 
 
-def start_running_offences(spark: SparkSession, source_dir: str, root: str,
-                           terms: list[tuple[str, str]], pattern: str = "*.parquet",
-                           processing_time: str | None = None,
-                           max_files_per_trigger: int | None = None,
-                           moderator: str = M.MODERATOR, live_from: dt.datetime = M.LIVE_FROM,
-                           delay: str = DEDUP_DELAY) -> StreamingQuery:
+def start_running_offences(deleted: DataFrame, root: str,
+                           processing_time: str | None = None) -> StreamingQuery:
     """Lifetime deletions per room and user, kept in checkpointed state.
 
     Update mode emits the changed counts of each micro-batch; the grouping has
     no event-time key, so counts never expire.
     """
-    flagged = _flagged_stream(spark, source_dir, terms, pattern, max_files_per_trigger,
-                              moderator, live_from, delay)
-    counts = M.lifetime_offences(flagged.where(F.col("to_delete")))
+    counts = M.lifetime_offences(deleted)
     writer = (counts.writeStream.outputMode("update")
               .foreachBatch(lambda batch, batch_id: _write_batch(
                   batch, posixpath.join(root, "running"), batch_id))
@@ -261,40 +267,44 @@ def latest_running_offences(spark: SparkSession, root: str) -> DataFrame:
         F.max("offences").alias("offences"), F.max("last_arrival").alias("last_arrival"))
 
 
-def running_offences(spark: SparkSession, data_dir: str, root: str | None = None, terms_dir: str | None = None,
-                     pattern: str = LOG_TABLE, max_files_per_trigger: int | None = None) -> DataFrame:
+def running_offences(spark: SparkSession, data_dir: str, root: str | None = None,
+                     terms_dir: str | None = None, pattern: str = LOG_TABLE,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream lifetime offence counts over the log; return the current counts."""
     base = job_root(spark, "running_offences", data_dir, pattern, root)
     terms = M.watch_terms(spark, terms_dir or data_dir)
-    _run(start_running_offences(spark, data_dir, base, terms, pattern, None, max_files_per_trigger))
+    deleted = _flagged_stream(spark, data_dir, terms, pattern, max_files_per_trigger,
+                              M.MODERATOR, M.LIVE_FROM, DEDUP_DELAY).where(F.col("to_delete"))
+    _run(start_running_offences(deleted, base))
     return latest_running_offences(spark, base)
 
 
-def moderation_job(spark: SparkSession, data_dir: str, root: str | None = None, terms_dir: str | None = None,
-                   pattern: str = LOG_TABLE, max_files_per_trigger: int | None = None) -> DataFrame:
+def moderation_job(spark: SparkSession, data_dir: str, root: str | None = None,
+                   terms_dir: str | None = None, pattern: str = LOG_TABLE,
+                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the whole moderation pipeline over the available log.
 
-    Writes alerts, delete actions, per-tick offences, warning lines and
-    lifetime counts under the job folder; returns the deletions.
+    Writes the actions table (alerts and deletions), per-tick offences,
+    warning lines and lifetime counts under the job folder; returns the
+    deletions.  The log is read by the actions query only.
     """
     base = job_root(spark, "moderation_job", data_dir, pattern, root)
     terms = M.watch_terms(spark, terms_dir or data_dir)
-    # The three queries are independent; they run side by side.
-    running = [start(spark, data_dir, base, terms, pattern, None, max_files_per_trigger)
-               for start in (start_actions, start_offences, start_running_offences)]
+    _run(start_actions(spark, data_dir, base, terms, pattern, None, max_files_per_trigger))
+    running = [start_offences(deletion_stream(spark, base), base),
+               start_running_offences(deletion_stream(spark, base), base)]
     for query in running:
         _run(query)
-    return (_read_or_empty(spark, posixpath.join(base, "deletions"), DELETION_SCHEMA)
-            .select("msg_id", "room_id", "tick_start", "username", "text"))
+    return moderation_outputs(spark, base)["deletions"]
 
 
 def moderation_outputs(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The tables a moderation run wrote under ``root``."""
+    actions = _read_or_empty(spark, posixpath.join(root, "actions"), ACTION_SCHEMA)
     return {
-        "alerts": _read_or_empty(spark, posixpath.join(root, "alerts"),
-                                 T.StructType([CHAT_MESSAGES[c] for c in ALERT_COLUMNS]
-                                              + [T.StructField("batch_id", T.LongType())])),
-        "deletions": _read_or_empty(spark, posixpath.join(root, "deletions"), DELETION_SCHEMA),
+        "alerts": actions.where(F.col("is_alert")).select(*ALERT_COLUMNS),
+        "deletions": actions.where(F.col("to_delete")).select(
+            "msg_id", "room_id", "tick_start", "username", "text"),
         "offences": _read_or_empty(spark, posixpath.join(root, "offences"), OFFENCE_SCHEMA),
         "warnings": _read_or_empty(spark, posixpath.join(root, "warnings"), WARNING_SCHEMA),
         "running": latest_running_offences(spark, root),

@@ -100,12 +100,12 @@ def test_moderation_stream_equals_batch_across_restart(spark, sf001, staged_log,
     assert_same(deleted, sf001, M.DELETIONS_SQL)
     out = C.moderation_outputs(spark, root)
     assert_same(out["running"], sf001, M.RUNNING_OFFENCES_SQL)
-    assert_same(out["alerts"].drop("batch_id"), sf001, M.ALERT_JOB_SQL)
+    assert_same(out["alerts"], sf001, M.ALERT_JOB_SQL)
 
-    # Ticks are emitted once the watermark has passed them: every emitted
-    # tick equals its batch definition, and only the last ticks may be open.
-    last = spark.read.parquet(os.path.join(sf001, "chat_messages.parquet")).agg(
-        F.max("arrived_at")).first()[0]
+    # Ticks are emitted once the watermark of the action stream has passed
+    # them: every emitted tick equals its batch definition, and only ticks
+    # near the last action may still be open.
+    last = spark.read.parquet(os.path.join(root, "actions")).agg(F.max("arrived_at")).first()[0]
     closed_before = last - dt.timedelta(seconds=60)
     streamed = out["offences"].drop("batch_id")
     assert streamed.groupBy("room_id", "tick_start", "username").count().where("count > 1").count() == 0
