@@ -11,9 +11,11 @@ strength 3-5 (bit 3 is shared with species), size 6-8, habitat 9-10; bits
 Scale notes: all per-group reports are single aggregations keyed by
 (run_id, gen[, species...]) with partial aggregation before the shuffle.
 Dense grids are generated with ``explode(sequence(...))`` per group rather
-than cross joins.  Pairwise similarity joins only within a generation; the
+than cross joins.  Pairwise similarity joins only within a generation.  The
 thresholded variant joins on exact-match bit blocks (a pigeonhole filter
-that provably keeps every qualifying pair) instead of all pairs.
+that provably keeps every qualifying pair) or, for very large generations,
+probes each gene pattern's few neighbours; the similarity summary of a very
+large generation is computed exactly from pattern counts without any pairs.
 """
 
 from __future__ import annotations
