@@ -53,3 +53,30 @@ def test_one_stop_is_legs_two_of_bfs(spark, sf001):
     legs = {r.city: r.legs for r in R.hub_min_legs(spark, sf001).collect()}
     one_stop = {r.city for r in R.one_stop_destinations(spark, sf001).collect()}
     assert one_stop == {c for c, k in legs.items() if k == 2}
+
+
+def _flights(spark, folder, legs):
+    """A flight table made up for the test, written where the jobs read it."""
+    from quarry.sources.schemas import FLIGHTS
+    import datetime as dt
+    rows = [(i, dt.date(2026, 1, 1), "XX", o, d, t) for i, (o, d, t) in enumerate(legs)]
+    spark.createDataFrame(rows, FLIGHTS).write.mode("overwrite").parquet(f"{folder}/flights.parquet")
+    return folder
+
+
+def test_reachability_on_a_small_graph(spark, scratch_dir):
+    legs = [("H", "A", 60), ("H", "B", 70), ("A", "B", 80), ("A", "C", None), ("A", "H", 90),
+            ("C", "D", 100), ("D", "C", 100), ("E", "F", 50), ("H", "A", 65)]
+    folder = _flights(spark, scratch_dir, legs)
+    legs_to = {r.city: r.legs for r in R.hub_min_legs(spark, folder, hub="H").collect()}
+    assert legs_to == {"A": 1, "B": 1, "C": 2, "D": 3}
+    assert [r.city for r in R.one_stop_destinations(spark, folder, hub="H").collect()] == ["C"]
+    pairs = {(r.origin_city, r.city, r.via_count) for r in R.all_origin_one_stop(spark, folder).collect()}
+    assert ("H", "C", 1) in pairs and ("A", "D", 1) in pairs and ("H", "B", 1) not in pairs
+
+
+def test_one_stop_is_empty_when_hub_has_null_destination(spark, scratch_dir):
+    legs = [("H", "A", 60), ("H", "B", 70), ("A", "B", 80), ("A", "C", 90), ("A", "H", 90),
+            ("H", None, 10)]
+    folder = _flights(spark, scratch_dir, legs)
+    assert R.one_stop_destinations(spark, folder, hub="H").count() == 0
