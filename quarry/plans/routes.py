@@ -264,17 +264,19 @@ def hub_min_legs(spark: SparkSession, data_dir: str, hub: str = HUB) -> DataFram
     frontier = (pairs.where(F.col("origin_city") == hub)
                 .select(F.col("dest_city").alias("city"))
                 .where(F.col("city") != hub).distinct()).checkpoint()
+    # Every round's new cities are checkpointed, so the reached set is a
+    # union of checkpointed parts: its lineage never reaches back through
+    # earlier joins.
     reached = frontier.withColumn("legs", F.lit(1))
     legs = 1
     while not frontier.isEmpty():
         legs += 1
-        step = (frontier.join(pairs, frontier.city == pairs.origin_city)
-                .select(F.col("dest_city").alias("city"))
-                .where(F.col("city") != hub)
-                .distinct()
-                .join(reached, "city", "left_anti")).checkpoint()
-        reached = reached.unionByName(step.withColumn("legs", F.lit(legs))).checkpoint()
-        frontier = step
+        frontier = (frontier.join(pairs, frontier.city == pairs.origin_city)
+                    .select(F.col("dest_city").alias("city"))
+                    .where(F.col("city") != hub)
+                    .distinct()
+                    .join(reached.select("city"), "city", "left_anti")).checkpoint()
+        reached = reached.unionByName(frontier.withColumn("legs", F.lit(legs)))
     return reached.select("city", F.col("legs").cast("int"))
 
 
