@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from quarry.session import work_path
@@ -182,7 +182,24 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
     Later steps read the files, so a lost executor costs no recomputation.
     """
-    spark = df.sparkSession
-    path = work_path(spark, "llm", f"{name}-{uuid.uuid4().hex}")
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return Scratch(df.sparkSession).store(df, name)
+
+
+class Scratch:
+    """Tables that an operator writes on its way and removes once they are used up."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.made: dict[str, str] = {}
+
+    def store(self, df: DataFrame, name: str) -> DataFrame:
+        path = work_path(self.spark, "llm", f"{name}-{uuid.uuid4().hex}")
+        df.write.parquet(path)
+        self.made[name] = path
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def remove(self, *names: str) -> None:
+        """Delete tables that this object stored; nothing may read them later."""
+        for name in names:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(self.made.pop(name))
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)

@@ -218,6 +218,9 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` without the contaminated documents; rows without an id stay."""
-    index = batches.stored(build_index(docs), "postings")
+    scratch = batches.Scratch(docs.sparkSession)
+    index = scratch.store(build_index(docs), "postings")
     found = search_index(index, items).where(contaminated()).select("doc_id").distinct()
+    found = batches.stored(found, "contaminated")  # its size is known to the join below
+    scratch.remove("postings")
     return docs.join(found, "doc_id", "left_anti")
