@@ -11,7 +11,7 @@ from quarry.functions.nested import (
 )
 from quarry.functions.text import (
     contains_any, fill_text, format_label, is_missing, matching_terms,
-    normalize_text, strip_outer, tokenize,
+    strip_outer, tokenize,
 )
 
 __all__ = [
@@ -19,5 +19,5 @@ __all__ = [
     "first_entry_key", "first_entry_value", "first_nested", "first_path_label",
     "map_list", "nested_size",
     "contains_any", "fill_text", "format_label", "is_missing", "matching_terms",
-    "normalize_text", "strip_outer", "tokenize",
+    "strip_outer", "tokenize",
 ]

@@ -4,16 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, functions as F
 
 # Leading or trailing whitespace of any kind (spaces, tabs, newlines).
 _OUTER_WS = r"^\s+|\s+$"
 
-# Up to this many terms, matching compiles to native ``contains`` predicates;
-# longer lists use one Aho-Corasick pass per text instead of one scan per term.
-NATIVE_TERM_LIMIT = 256
-
 
 def is_missing(col: Column, blank: bool = True) -> Column:
     """NULL, or (when ``blank``) exactly ``''``.  Whitespace is not blank."""
@@ -39,70 +34,19 @@ def strip_outer(col: Column) -> Column:
     return F.regexp_replace(col, _OUTER_WS, "")
 
 
-def normalize_text(col: Column) -> Column:
-    """Lower-case and strip outer whitespace."""
-    return F.lower(strip_outer(col))
-
-
-_AUTOMATA: dict[tuple[str, ...], object] = {}
-
-
-def _automaton(needles: tuple[str, ...]):
-    """An Aho-Corasick automaton over ``needles``, built once per worker."""
-    found = _AUTOMATA.get(needles)
-    if found is None:
-        import ahocorasick
-        found = ahocorasick.Automaton()
-        positions: dict[str, list[int]] = {}
-        for i, needle in enumerate(needles):
-            positions.setdefault(needle, []).append(i)
-        for needle, ids in positions.items():
-            found.add_word(needle, ids)
-        found.make_automaton()
-        _AUTOMATA[needles] = found
-    return found
-
-
-def _term_ids_udf(needles: tuple[str, ...]):
-    @F.pandas_udf("array<int>")
-    def term_ids(texts: pd.Series) -> pd.Series:
-        automaton = _automaton(needles)
-        out = []
-        for text in texts:
-            if text is None:
-                out.append([])
-                continue
-            hits: set[int] = set()
-            for _, ids in automaton.iter(text):
-                hits.update(ids)
-            out.append(sorted(hits))
-        return pd.Series(out)
-    return term_ids
-
-
-def _spark_lower(terms: Sequence[str]) -> tuple[str, ...]:
-    """Lower-case a (configuration-sized) term list with Spark's own ``lower``."""
-    from pyspark.sql import SparkSession
-    spark = SparkSession.getActiveSession()
-    rows = spark.createDataFrame([(i, t) for i, t in enumerate(terms)], "i int, t string") \
-        .select("i", F.lower("t").alias("t")).collect()
-    return tuple(t for _, t in sorted((r.i, r.t) for r in rows))
+def _lowered(terms: Sequence[str]) -> Column:
+    """The terms as an array literal, lower-cased by Spark like the text."""
+    return F.array(*[F.lower(F.lit(term)) for term in terms]).cast("array<string>")
 
 
 def matched_term_ids(col: Column, terms: Sequence[str]) -> Column:
     """Sorted positions in ``terms`` of every term the text contains.
 
-    Text and terms are lower-cased by Spark on both paths, so the native and
-    the Aho-Corasick matcher agree exactly.  NULL text gives no positions.
+    NULL text gives no positions; an empty term is in every text.
     """
     lowered = F.lower(col)
-    if len(terms) <= NATIVE_TERM_LIMIT:
-        hits = [F.when(F.coalesce(lowered.contains(F.lower(F.lit(t))), F.lit(False)), F.lit(i))
-                for i, t in enumerate(terms)]
-        if not hits:
-            return F.array().cast("array<int>")
-        return F.array_compact(F.array(*hits))
-    return _term_ids_udf(_spark_lower(terms))(lowered)
+    hits = F.transform(_lowered(terms), lambda term, i: F.when(F.contains(lowered, term), i))
+    return F.array_compact(hits)
 
 
 def contains_any(col: Column, terms: Sequence[str]) -> Column:
@@ -111,13 +55,9 @@ def contains_any(col: Column, terms: Sequence[str]) -> Column:
     Terms are never regular expressions: ``?`` and phrases match literally.
     NULL text and an empty term list give ``False``.
     """
-    if len(terms) > NATIVE_TERM_LIMIT:
-        return F.size(matched_term_ids(col, terms)) > 0
     lowered = F.lower(col)
-    cond = F.lit(False)
-    for term in terms:
-        cond = cond | lowered.contains(F.lower(F.lit(term)))
-    return F.coalesce(cond, F.lit(False))
+    return F.coalesce(F.exists(_lowered(terms), lambda term: F.contains(lowered, term)), F.lit(False))
+
 
 
 def matching_terms(col: Column, terms: Sequence[tuple[str, str]]) -> Column:

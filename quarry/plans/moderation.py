@@ -32,17 +32,14 @@ from quarry.sources.tables import read_table
 MODERATOR = "lobby_mod"
 LIVE_FROM = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
 TICK_SECONDS = 3
-MAX_TERMS = 100_000
 GREETING = "Please watch your language "
 
 
-def watch_terms(spark: SparkSession, data_dir: str, max_terms: int = MAX_TERMS) -> list[tuple[str, str]]:
-    """The (term, list) pairs of the watch-term table, at most ``max_terms``."""
+def watch_terms(spark: SparkSession, data_dir: str) -> list[tuple[str, str]]:
+    """The (term, list) pairs of the watch-term table."""
     rows = (read_table(spark, data_dir, "watch_terms")
             .where(F.col("term").isNotNull() & F.col("list").isNotNull())
-            .select("term", "list").limit(max_terms + 1).collect())
-    if len(rows) > max_terms:
-        raise ValueError(f"watch_terms holds more than {max_terms} terms")
+            .select("term", "list").collect())
     return [(r.term, r.list) for r in rows]
 
 

@@ -75,11 +75,12 @@ def longest_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LONGEST_FLIGHTS_SQL = """
-SELECT DISTINCT f.origin_city, f.dest_city, f.actual_time
-FROM flights f
-JOIN (SELECT origin_city, max(actual_time) AS m FROM flights GROUP BY origin_city) g
-  ON f.origin_city = g.origin_city AND f.actual_time = g.m
-ORDER BY f.origin_city, f.dest_city
+SELECT origin_city, dest_city, longest AS actual_time
+FROM (SELECT origin_city, dest_city, max(actual_time) AS longest,
+             rank() OVER (PARTITION BY origin_city ORDER BY max(actual_time) DESC) AS place
+      FROM flights WHERE actual_time IS NOT NULL GROUP BY origin_city, dest_city) AS routes
+WHERE place = 1
+ORDER BY origin_city, dest_city
 """
 
 

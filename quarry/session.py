@@ -83,6 +83,19 @@ def input_tag(*paths: str) -> str:
     return digest[:12]
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there; errors of the file system are raised."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, for example a table of several part files."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.exists(place) and files.getFileStatus(place).isDirectory()
+
+
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path inside the shared folder."""
     return posixpath.join(shared_root(spark), "quarry", *parts)

@@ -6,7 +6,7 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from quarry.session import ensure_checkpoint_dir, work_path
+from quarry.session import ensure_checkpoint_dir, path_exists, work_path
 
 
 def results_root(spark: SparkSession, out_root: str | None = None) -> str:
@@ -46,18 +46,16 @@ def merge_by_key(df: DataFrame, path: str, key: str, buckets: int = 64) -> DataF
     spark = df.sparkSession
     bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
     incoming = df.withColumn("key_bucket", bucket)
-    try:
-        stored = spark.read.parquet(path)
-    except Exception:  # first run: no table yet
-        stored = None
-    if stored is None:
+    ensure_checkpoint_dir(spark)
+    incoming = incoming.checkpoint(eager=True)  # used several times below
+    if not path_exists(spark, path):
         merged = incoming
     else:
+        stored = spark.read.parquet(path)
         touched = incoming.select("key_bucket").distinct()
         kept = (stored.join(touched, "key_bucket", "left_semi")
                 .join(incoming.select(key), key, "left_anti"))
         merged = kept.unionByName(incoming.select(*kept.columns))
-        ensure_checkpoint_dir(spark)
         merged = merged.checkpoint(eager=True)
     (merged.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")

@@ -1,11 +1,10 @@
 """Chat-log streams: ingestion, alerts and moderation actions.
 
-Each job reads the log as a file stream with a declared schema and drops
-redelivered copies with ``dropDuplicatesWithinWatermark`` on ``msg_id``,
-watermarked on the server arrival time.  Copies are exact, so a copy that
-arrives after the watermark has passed is late and dropped by the same
-operator; the state holds only the ids of the last ``delay`` of the log.
-Late *client* times (``sent_at``) play no part, so late messages are kept.
+Each job reads the log, a file or a folder of part files, as a file stream with
+a declared schema.  Messages may arrive in any order and any lateness, and
+redelivered copies are dropped: alerts and deletions are filtered first and
+de-duplicated by ``msg_id`` among the few hits, ingestion compares each batch
+with the stored messages of the same arrival day.
 
 Outputs are idempotent under replay:
 
@@ -14,7 +13,9 @@ Outputs are idempotent under replay:
 * ``foreachBatch`` outputs are written under ``batch_id=<n>`` with dynamic
   partition overwrite, so a replayed micro-batch replaces its own files;
 * downstream moderation queries read the actions table through its sink
-  log, so they see each committed action exactly once.
+  log, so they see each committed action exactly once;
+* a tick is written whole each time that it changes, and readers take its
+  newest version.
 
 ``start_*`` functions return the running query (use a processing-time
 trigger such as ``"3 seconds"`` in production); ``*_job`` functions process
@@ -32,18 +33,22 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from quarry.plans import moderation as M
-from quarry.session import input_tag, work_path
+from quarry.operators.relational import rows_at_group_max
+from quarry.session import input_tag, is_folder, path_exists, work_path
 from quarry.sources.schemas import CHAT_MESSAGES
 
-DEDUP_DELAY = "30 seconds"
-TICK = f"{M.TICK_SECONDS} seconds"
 LOG_TABLE = "chat_messages.parquet"
 MESSAGE_COLUMNS = [f.name for f in CHAT_MESSAGES.fields]
 
 
 def message_stream(spark: SparkSession, source_dir: str, pattern: str = "*.parquet",
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """The chat log under ``source_dir`` as a stream (files matching ``pattern``)."""
+    """The chat log under ``source_dir`` as a stream (files matching ``pattern``).
+
+    A ``pattern`` that names a folder stands for all part files inside it.
+    """
+    if "*" not in pattern and is_folder(spark, posixpath.join(source_dir, pattern)):
+        source_dir, pattern = posixpath.join(source_dir, pattern), "*.parquet"
     reader = (spark.readStream.schema(CHAT_MESSAGES)
               .option("pathGlobFilter", pattern))
     if max_files_per_trigger:
@@ -51,10 +56,12 @@ def message_stream(spark: SparkSession, source_dir: str, pattern: str = "*.parqu
     return reader.parquet(source_dir)
 
 
-def once_only(stream: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Drop redelivered copies of a message (same ``msg_id``)."""
-    return (stream.withWatermark("arrived_at", delay)
-            .dropDuplicatesWithinWatermark(["msg_id"]))
+def once_only(stream: DataFrame) -> DataFrame:
+    """Drop redelivered copies of a message (same ``msg_id``), however late.
+
+    The state keeps every id that has passed, so filter the stream first.
+    """
+    return stream.dropDuplicates(["msg_id"])
 
 
 def job_root(spark: SparkSession, job: str, source_dir: str, pattern: str,
@@ -80,10 +87,10 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    try:
+    """The table at ``path``, or no rows if nothing was written yet."""
+    if path_exists(spark, path):
         return spark.read.schema(schema).parquet(path)
-    except Exception:  # nothing was written yet
-        return spark.createDataFrame([], schema)
+    return spark.createDataFrame([], schema)
 
 
 def _run(query: StreamingQuery) -> None:
@@ -94,17 +101,33 @@ def _run(query: StreamingQuery) -> None:
 
 # ------------------------------------------------------------- ingestion
 
+STORED_SCHEMA = T.StructType([*CHAT_MESSAGES.fields, T.StructField("arrival_day", T.StringType()),
+                              T.StructField("batch_id", T.LongType())])
+
+
 def start_ingest(spark: SparkSession, source_dir: str, root: str, pattern: str = "*.parquet",
-                 processing_time: str | None = None, max_files_per_trigger: int | None = None,
-                 delay: str = DEDUP_DELAY) -> StreamingQuery:
+                 processing_time: str | None = None,
+                 max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Append each distinct message once to ``<root>/messages``, partitioned by
-    arrival day (UTC)."""
-    messages = once_only(message_stream(spark, source_dir, pattern, max_files_per_trigger), delay)
-    day = F.date_format(F.col("arrived_at"), "yyyy-MM-dd")
-    writer = (messages.withColumn("arrival_day", day).writeStream
-              .format("parquet").outputMode("append")
-              .partitionBy("arrival_day")
-              .option("path", posixpath.join(root, "messages"))
+    arrival day (UTC) and micro-batch.
+
+    Copies are exact, so they share the arrival day; a batch is compared with
+    what other batches stored for its days.  A replay replaces its own files.
+    """
+    path = posixpath.join(root, "messages")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        fresh = batch.dropDuplicates(["msg_id"]).withColumn(
+            "arrival_day", F.date_format("arrived_at", "yyyy-MM-dd"))
+        stored = _read_or_empty(session, path, STORED_SCHEMA).where(F.col("batch_id") != batch_id)
+        fresh = fresh.join(stored.select("arrival_day", "msg_id"), ["arrival_day", "msg_id"], "left_anti")
+        (fresh.withColumn("batch_id", F.lit(batch_id).cast("long"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("arrival_day", "batch_id").parquet(path))
+
+    writer = (message_stream(spark, source_dir, pattern, max_files_per_trigger).writeStream
+              .foreachBatch(write)
               .option("checkpointLocation", posixpath.join(root, "_checkpoints", "ingest")))
     return _trigger(writer, processing_time).start()
 
@@ -114,9 +137,7 @@ def ingest_chat_stream(spark: SparkSession, data_dir: str, root: str | None = No
     """Ingest the chat log into a durable message table; return that table."""
     base = job_root(spark, "ingest_chat_stream", data_dir, pattern, root)
     _run(start_ingest(spark, data_dir, base, pattern, None, max_files_per_trigger))
-    stored = _read_or_empty(spark, posixpath.join(base, "messages"),
-                            T.StructType(CHAT_MESSAGES.fields
-                                         + [T.StructField("arrival_day", T.StringType())]))
+    stored = _read_or_empty(spark, posixpath.join(base, "messages"), STORED_SCHEMA)
     return stored.select(*MESSAGE_COLUMNS)
 
 
@@ -128,11 +149,11 @@ ALERT_COLUMNS = ["msg_id", "room_id", "arrived_at", "username", "text"]
 def start_alerts(spark: SparkSession, source_dir: str, root: str, terms: list[tuple[str, str]],
                  pattern: str = "*.parquet", processing_time: str | None = None,
                  max_files_per_trigger: int | None = None, moderator: str = M.MODERATOR,
-                 live_from: dt.datetime = M.LIVE_FROM, delay: str = DEDUP_DELAY) -> StreamingQuery:
+                 live_from: dt.datetime = M.LIVE_FROM) -> StreamingQuery:
     """Append one alert per live, non-moderator message with an alert term."""
-    messages = once_only(message_stream(spark, source_dir, pattern, max_files_per_trigger), delay)
-    alerts = (M.flag_messages(messages, terms, moderator, live_from)
-              .where(F.col("is_alert")).select(*ALERT_COLUMNS))
+    messages = message_stream(spark, source_dir, pattern, max_files_per_trigger)
+    alerts = once_only(M.flag_messages(messages, terms, moderator, live_from)
+                       .where(F.col("is_alert")).select(*ALERT_COLUMNS))
     writer = (alerts.writeStream.format("parquet").outputMode("append")
               .option("path", posixpath.join(root, "alerts"))
               .option("checkpointLocation", posixpath.join(root, "_checkpoints", "alerts")))
@@ -151,8 +172,8 @@ def alert_job(spark: SparkSession, data_dir: str, root: str | None = None, terms
 
 # ------------------------------------------------------------ moderation
 #
-# The moderation pipeline reads the chat log once.  One query de-duplicates
-# and flags messages and appends the actionable ones (alerts and deletions)
+# The moderation pipeline reads the chat log once.  One query flags
+# and de-duplicates messages and appends the actionable ones (alerts and deletions)
 # to an exactly-once file-sink table; per-tick offences, warning lines and
 # lifetime counts stream from that small table instead of the whole log.
 
@@ -183,68 +204,79 @@ RUNNING_SCHEMA = T.StructType([
 ])
 
 
-def _flagged_stream(spark, source_dir, terms, pattern, max_files, moderator, live_from, delay):
-    messages = once_only(message_stream(spark, source_dir, pattern, max_files), delay)
+def _flagged_stream(spark, source_dir, terms, pattern, max_files, moderator, live_from):
+    messages = message_stream(spark, source_dir, pattern, max_files)
     return M.flag_messages(messages, terms, moderator, live_from)
 
 
 def start_actions(spark: SparkSession, source_dir: str, root: str, terms: list[tuple[str, str]],
                   pattern: str = "*.parquet", processing_time: str | None = None,
                   max_files_per_trigger: int | None = None, moderator: str = M.MODERATOR,
-                  live_from: dt.datetime = M.LIVE_FROM, delay: str = DEDUP_DELAY) -> StreamingQuery:
+                  live_from: dt.datetime = M.LIVE_FROM) -> StreamingQuery:
     """Append every alert and every delete action, once each, to ``<root>/actions``."""
     flagged = _flagged_stream(spark, source_dir, terms, pattern, max_files_per_trigger,
-                              moderator, live_from, delay)
+                              moderator, live_from)
     actions = (flagged.where(F.col("is_alert") | F.col("to_delete"))
                .withColumn("tick_start", M.tick_start(F.col("arrived_at")))
                .select(*[f.name for f in ACTION_SCHEMA.fields]))
-    writer = (actions.writeStream.format("parquet").outputMode("append")
+    writer = (once_only(actions).writeStream.format("parquet").outputMode("append")
               .option("path", posixpath.join(root, "actions"))
               .option("checkpointLocation", posixpath.join(root, "_checkpoints", "actions")))
     return _trigger(writer, processing_time).start()
 
 
-def deletion_stream(spark: SparkSession, root: str, delay: str = DEDUP_DELAY,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Delete actions read back as a stream from the actions table.
-
-    The watermark is taken over all actions (alerts too) before filtering,
-    so every action moves event time forward and closes earlier ticks.
-    """
+def action_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Alerts and deletions read back as a stream from the actions table."""
     reader = spark.readStream.schema(ACTION_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return (reader.parquet(posixpath.join(root, "actions"))
-            .withWatermark("arrived_at", delay)
-            .where(F.col("to_delete")))
+    return reader.parquet(posixpath.join(root, "actions"))
+
+
+def deletion_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Delete actions read back as a stream from the actions table."""
+    return action_stream(spark, root, max_files_per_trigger).where(F.col("to_delete"))
+
+
+def start_alert_table(actions: DataFrame, root: str, processing_time: str | None = None) -> StreamingQuery:
+    """Append the alerts among a stream of actions to ``<root>/alerts``."""
+    writer = (actions.where(F.col("is_alert")).select(*ALERT_COLUMNS)
+              .writeStream.format("parquet").outputMode("append")
+              .option("path", posixpath.join(root, "alerts"))
+              .option("checkpointLocation", posixpath.join(root, "_checkpoints", "alert-table")))
+    return _trigger(writer, processing_time).start()
 
 
 def start_offences(deleted: DataFrame, root: str,
                    processing_time: str | None = None) -> StreamingQuery:
-    """Per-tick offence groups and warning lines from a stream of deletions.
+    """Offence groups and warning lines of every tick that receives deletions.
 
-    Deletions are aggregated over 3-second event-time windows in append mode:
-    a tick is emitted once, complete, when the watermark passes its end.  All
-    groups of one (room, tick) close together, so each micro-batch holds
-    whole ticks and can write their warning lines directly.
+    A batch names the (room, tick) pairs that changed; each of them is
+    aggregated anew from the actions table under ``root`` and written whole,
+    so warnings need not wait for later messages.
     """
-    offences = (deleted.groupBy(F.window("arrived_at", TICK).alias("tick"), "room_id", "username")
-                .agg(*M.offence_aggregates())
-                .withColumn("tick_start", F.col("tick.start")))
-
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        _write_batch(batch.select("room_id", "tick_start", "username", "offences", "msg_ids",
+        session = batch.sparkSession
+        changed = batch.select("room_id", "tick_start").distinct()
+        actions = _read_or_empty(session, posixpath.join(root, "actions"), ACTION_SCHEMA)
+        whole = (actions.where(F.col("to_delete")).join(changed, ["room_id", "tick_start"], "left_semi")
+                 .groupBy("room_id", "tick_start", "username").agg(*M.offence_aggregates()).persist())
+        _write_batch(whole.select("room_id", "tick_start", "username", "offences", "msg_ids",
                                   F.col("newest.text").alias("latest_text")),
                      posixpath.join(root, "offences"), batch_id)
-        _write_batch(M.warning_lines(batch), posixpath.join(root, "warnings"), batch_id)
-        batch.unpersist()
+        _write_batch(M.warning_lines(whole), posixpath.join(root, "warnings"), batch_id)
+        whole.unpersist()
 
-    writer = (offences.writeStream.outputMode("append").foreachBatch(write)
+    writer = (deleted.writeStream.foreachBatch(write)
               .option("checkpointLocation", posixpath.join(root, "_checkpoints", "offences")))
     return _trigger(writer, processing_time).start()
 
 
+def newest_ticks(versions: DataFrame) -> DataFrame:
+    """Of every room and tick, the rows that were written last."""
+    return rows_at_group_max(versions, ["room_id", "tick_start"], "batch_id")
+
+
 def start_running_offences(deleted: DataFrame, root: str,
                            processing_time: str | None = None) -> StreamingQuery:
     """Lifetime deletions per room and user, kept in checkpointed state.
@@ -274,8 +306,8 @@ def running_offences(spark: SparkSession, data_dir: str, root: str | None = None
     base = job_root(spark, "running_offences", data_dir, pattern, root)
     terms = M.watch_terms(spark, terms_dir or data_dir)
     deleted = _flagged_stream(spark, data_dir, terms, pattern, max_files_per_trigger,
-                              M.MODERATOR, M.LIVE_FROM, DEDUP_DELAY).where(F.col("to_delete"))
-    _run(start_running_offences(deleted, base))
+                              M.MODERATOR, M.LIVE_FROM).where(F.col("to_delete"))
+    _run(start_running_offences(once_only(deleted), base))
     return latest_running_offences(spark, base)
 
 
@@ -284,14 +316,15 @@ def moderation_job(spark: SparkSession, data_dir: str, root: str | None = None,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the whole moderation pipeline over the available log.
 
-    Writes the actions table (alerts and deletions), per-tick offences,
+    Writes the actions table (alerts and deletions), an alert table, per-tick offences,
     warning lines and lifetime counts under the job folder; returns the
     deletions.  The log is read by the actions query only.
     """
     base = job_root(spark, "moderation_job", data_dir, pattern, root)
     terms = M.watch_terms(spark, terms_dir or data_dir)
     _run(start_actions(spark, data_dir, base, terms, pattern, None, max_files_per_trigger))
-    running = [start_offences(deletion_stream(spark, base), base),
+    running = [start_alert_table(action_stream(spark, base), base),
+               start_offences(deletion_stream(spark, base), base),
                start_running_offences(deletion_stream(spark, base), base)]
     for query in running:
         _run(query)
@@ -302,11 +335,12 @@ def moderation_outputs(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The tables a moderation run wrote under ``root``."""
     actions = _read_or_empty(spark, posixpath.join(root, "actions"), ACTION_SCHEMA)
     return {
-        "alerts": actions.where(F.col("is_alert")).select(*ALERT_COLUMNS),
+        "alerts": _read_or_empty(spark, posixpath.join(root, "alerts"), T.StructType(
+            [CHAT_MESSAGES[c] for c in ALERT_COLUMNS])),
         "deletions": actions.where(F.col("to_delete")).select(
             "msg_id", "room_id", "tick_start", "username", "text"),
-        "offences": _read_or_empty(spark, posixpath.join(root, "offences"), OFFENCE_SCHEMA),
-        "warnings": _read_or_empty(spark, posixpath.join(root, "warnings"), WARNING_SCHEMA),
+        "offences": newest_ticks(_read_or_empty(spark, posixpath.join(root, "offences"), OFFENCE_SCHEMA)),
+        "warnings": newest_ticks(_read_or_empty(spark, posixpath.join(root, "warnings"), WARNING_SCHEMA)),
         "running": latest_running_offences(spark, root),
     }
 

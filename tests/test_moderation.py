@@ -71,17 +71,17 @@ def test_backlog_message_is_flagged_not_alerted(spark):
     assert row.to_delete and not row.is_alert
 
 
-def test_large_term_lists_match_like_small_ones(spark, sf001, monkeypatch):
-    """The Aho-Corasick path gives the same hits as native predicates."""
+def test_long_term_lists_match_like_short_ones(spark, sf001):
+    """A term's hits don't depend on how many others there are; blank terms are in every text."""
     from quarry.functions import text as T
     from quarry.sources.tables import read_table
 
-    # Extra terms made up for the test, plus the real watch terms.
-    terms = [t for t, _ in M.watch_terms(spark, sf001)] + [f"filler{i}" for i in range(300)] + ["E", "the"]
-    texts = read_table(spark, sf001, "chat_messages").select("msg_id", "text")
-    native = texts.select("msg_id", T.matched_term_ids(F.col("text"), terms).alias("ids"))
-    monkeypatch.setattr(T, "NATIVE_TERM_LIMIT", 0)
-    automaton = texts.select("msg_id", T.matched_term_ids(F.col("text"), terms).alias("ids"))
-    joined = native.join(automaton.withColumnRenamed("ids", "ac_ids"), "msg_id")
-    assert joined.where(F.col("ids") != F.col("ac_ids")).count() == 0
-    assert joined.where(F.size("ids") > 0).count() > 0
+    short = [t for t, _ in M.watch_terms(spark, sf001)] + ["E", ""]
+    long = short + [f"filler{i}" for i in range(300)]  # made up for the test
+    texts = read_table(spark, sf001, "chat_messages").select("text")
+    found = texts.select(*(f(F.col("text"), terms).alias(f"{name}_{size}")
+                           for size, terms in (("short", short), ("long", long))
+                           for name, f in (("ids", T.matched_term_ids), ("any", T.contains_any))), "text")
+    assert found.where("ids_short <> ids_long or any_short <> any_long").count() == 0
+    assert found.where("text is not null and not any_long").count() == 0
+    assert found.where("size(ids_short) > 2").count() > 0

@@ -1,15 +1,13 @@
 """Streaming jobs: equality with the batch definitions, restarts and redelivery."""
 
-import datetime as dt
 import os
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from quarry.plans import moderation as M
 from quarry.streaming import chat as C
-from tests.helpers import assert_same, duck_rows, normalized
+from tests.helpers import assert_same
 
 
 def test_alert_job_matches_sql(spark, sf001, scratch_dir):
@@ -102,19 +100,21 @@ def test_moderation_stream_equals_batch_across_restart(spark, sf001, staged_log,
     assert_same(out["running"], sf001, M.RUNNING_OFFENCES_SQL)
     assert_same(out["alerts"], sf001, M.ALERT_JOB_SQL)
 
-    # Ticks are emitted once the watermark of the action stream has passed
-    # them: every emitted tick equals its batch definition, and only ticks
-    # near the last action may still be open.
-    last = spark.read.parquet(os.path.join(root, "actions")).agg(F.max("arrived_at")).first()[0]
-    closed_before = last - dt.timedelta(seconds=60)
-    streamed = out["offences"].drop("batch_id")
-    assert streamed.groupBy("room_id", "tick_start", "username").count().where("count > 1").count() == 0
-    _, want = duck_rows(sf001, M.BATCH_OFFENCES_SQL)
-    got = normalized(streamed.collect())
-    want_all = normalized(want)
-    assert set(got) <= set(want_all)
-    cutoff = closed_before.replace(tzinfo=None).isoformat()
-    assert {w for w in want_all if w[1] < cutoff} <= set(got)
-    warnings = out["warnings"].drop("batch_id")
-    _, want_lines = duck_rows(sf001, M.WARNING_DIGEST_SQL)
-    assert set(normalized(warnings.collect())) <= set(normalized(want_lines))
+    assert_same(out["offences"].drop("batch_id"), sf001, M.BATCH_OFFENCES_SQL)
+    assert_same(out["warnings"].drop("batch_id"), sf001, M.WARNING_DIGEST_SQL)
+
+
+@pytest.mark.parametrize("job, sql", [
+    (C.alert_job, M.ALERT_JOB_SQL), (C.running_offences, M.RUNNING_OFFENCES_SQL),
+    (C.moderation_job, M.DELETIONS_SQL), (C.ingest_chat_stream, C.INGEST_CHAT_STREAM_SQL)])
+def test_folder_table_with_a_late_file(spark, sf001, staged_log, tmp_path, job, sql):
+    """The log is a folder of part files whose oldest messages arrive last."""
+    files, source = staged_log
+    table = os.path.join(source, "chat_messages.parquet")
+    os.mkdir(table)
+    _publish(files[1:], table)
+    _publish(files[:1], table)
+    os.utime(os.path.join(table, "part-000.parquet"), (2_000_000, 2_000_000))
+    terms = {} if job is C.ingest_chat_stream else {"terms_dir": sf001}
+    found = job(spark, source, root=str(tmp_path / "job"), max_files_per_trigger=1, **terms)
+    assert_same(found, sf001, sql)
