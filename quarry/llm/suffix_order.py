@@ -29,6 +29,23 @@ def suffix_order(text: np.ndarray) -> np.ndarray:
     end = n
     while end:
         low = group[order[end - 1]]
+        if end - low == 1:  # most groups have one member in the end
+            s = order[low]
+            p = s - 1
+            while p >= 0 and group[p] >= low:
+                p = before[p]
+            before[s] = p
+            end = low
+            if p >= 0 and sizes[group[p]] > 1:
+                old = group[p]
+                sizes[old] -= 1
+                stop = old + sizes[old]
+                other, at = order[stop], place[p]
+                order[stop], order[at] = p, other
+                place[p], place[other] = stop, at
+                group[p] = stop
+                sizes[stop] = 1
+            continue
         pointed = []
         members = order[low:end]
         members.sort()
