@@ -20,6 +20,8 @@ from pyspark.sql.types import StructField, StructType
 from quarry.session import work_path
 
 CHUNK_BYTES = 1 << 18
+#: Rows are handed on in slices of about this much text, which bounds a worker's memory.
+SLICE_BYTES = 1 << 20
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -160,6 +162,13 @@ def shingle_hashes(words: np.ndarray, rows: np.ndarray, size: int) -> tuple[np.n
     return mix(full[starts]), out
 
 
+def text_slices(batch: pa.RecordBatch, place: int) -> Iterator[pa.RecordBatch]:
+    """``batch`` in slices of about ``SLICE_BYTES`` of text in column ``place``, one row at least."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(place)), 0).to_numpy(zero_copy_only=False)
+    for low, high in row_ranges(np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)]), SLICE_BYTES):
+        yield batch.slice(low, high - low)
+
+
 def with_columns_of(df: DataFrame, text: str, fields: list[StructField],
                     compute: Callable[[pa.Array], list[pa.Array]]) -> DataFrame:
     """``df`` with new columns that ``compute`` derives from batches of ``text``.
@@ -170,9 +179,10 @@ def with_columns_of(df: DataFrame, text: str, fields: list[StructField],
 
     def run(batches):
         for batch in batches:
-            added = compute(batch.column(place))
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, *added], names=[*batch.schema.names, *(f.name for f in fields)])
+            for part in text_slices(batch, place):
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns, *compute(part.column(place))],
+                    names=[*part.schema.names, *(f.name for f in fields)])
 
     return df.mapInArrow(run, StructType([*df.schema.fields, *fields]))
 

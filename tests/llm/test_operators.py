@@ -6,11 +6,12 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
 from quarry.llm import (
-    byte_pairs, decontamination, fingerprints, licences, main_text, near_copies,
+    batches, byte_pairs, decontamination, fingerprints, licences, main_text, near_copies,
     private_data, repeats, toxicity, url_rules)
 from quarry.llm.suffix_order import suffix_order
 
@@ -186,3 +187,13 @@ def test_toxicity_on_held_out_rows(spark, data_root, docs):
     assert right >= 0.95 * len(rows)
     labels = spark.createDataFrame([(3, None), (None, 1)], "doc_id long, toxic int")
     assert toxicity.drop_toxic(docs, labels).count() == len(TEXTS)  # nothing to learn from: all stay
+
+
+def test_batches_are_handed_on_in_slices_of_bounded_text(monkeypatch):
+    monkeypatch.setattr(batches, "SLICE_BYTES", 10)
+    texts = ["abc", None, "", "x" * 50, "defghi", "jklm", "n"]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(7)), pa.array(texts)], names=["doc_id", "text"])
+    slices = list(batches.text_slices(batch, 1))
+    assert [t for s in slices for t in s.column("text").to_pylist()] == texts
+    assert [s.num_rows for s in slices] == [3, 1, 2, 1]
+    assert list(batches.text_slices(batch.slice(0, 0), 1)) == []
