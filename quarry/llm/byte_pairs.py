@@ -30,7 +30,7 @@ from quarry.sources.tables import table_path
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"""
                  r"""| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-CACHED_PIECES = 500_000
+CACHED_PIECES = 100_000
 PART_CHARS = 1 << 20
 NEVER = 1 << 62
 
