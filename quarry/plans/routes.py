@@ -125,7 +125,7 @@ def one_stop_destinations(spark: SparkSession, data_dir: str, hub: str = HUB) ->
               .select(F.col("dest_city").alias("city"))
               .where(F.col("city") != hub)
               .distinct())
-    direct = flight_log(spark, data_dir).where(F.col("origin_city") == hub)
+    direct = pairs.where(F.col("origin_city") == hub)
     return not_in(second, "city", direct, "dest_city").orderBy("city")
 
 
