@@ -7,8 +7,8 @@ Equal strings must meet before they can be compared.  Every string of ``SPAN``
 bytes is therefore filed under the least hashed ``GRAM``-byte piece inside it, a
 choice that depends on the string alone; neighbouring strings mostly share it.
 Only pieces that occur twice matter.  The strings filed under one piece are
-brought together, and where they differ a suffix order finds which of them occur
-earlier.
+brought together.  Where they differ, hashes rule out the strings that occur once,
+and a suffix order of what is left finds which of them occur earlier.
 """
 
 from __future__ import annotations
@@ -127,14 +127,48 @@ def _strings(docs: DataFrame, marks: DataFrame) -> DataFrame:
         run, "piece long, id long, start long, bytes binary")
 
 
+def recurring_parts(texts: list[bytes]) -> list[tuple[int, int, int]]:
+    """(text, first, end) of the parts whose strings all have a hash that occurs twice.
+
+    Equal strings have equal hashes, so no string outside these parts has an equal.
+    """
+    sizes = np.array([len(t) for t in texts])
+    ends = np.cumsum(sizes)
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    hashes = np.zeros(max(len(data) - SPAN + 1, 0), np.uint64)
+    for low in range(0, len(hashes), batches.CHUNK_BYTES):
+        sums = batches.prefix_sums(data[low:low + batches.CHUNK_BYTES + SPAN - 1], batches.BYTE_VALUE)
+        places = np.arange(len(sums) - SPAN)
+        hashes[low:low + len(places)] = batches.range_hashes(sums, places, places + SPAN)
+    owner = np.repeat(np.arange(len(texts)), sizes)[:len(hashes)]
+    starts = np.arange(len(hashes))
+    whole = starts + SPAN <= ends[owner]
+    hashes, starts, owner = hashes[whole], starts[whole], owner[whole]
+    order = np.argsort(hashes)
+    same = np.zeros(len(order) + 1, bool)
+    same[1:-1] = hashes[order[1:]] == hashes[order[:-1]]
+    twice = np.sort(order[same[1:] | same[:-1]])
+    if not len(twice):
+        return []
+    starts, owner = starts[twice], owner[twice]
+    breaks = np.flatnonzero((np.diff(starts) > 1) | (np.diff(owner) > 0))
+    low, high = np.append(0, breaks + 1), np.append(breaks, len(starts) - 1)
+    text = owner[low]
+    begins = (ends - sizes)[text]
+    return list(zip(text.tolist(), (starts[low] - begins).tolist(), (starts[high] + SPAN - begins).tolist()))
+
+
 def earlier_strings(texts: list[bytes]) -> list[tuple[int, int, int]]:
     """(text, first, end) of bytes in strings that also start in an earlier text or place."""
-    sizes = np.array([len(t) for t in texts])
+    parts = recurring_parts(texts)
+    if not parts:
+        return []
+    sizes = np.array([end - first for _, first, end in parts])
     begins = np.cumsum(sizes + 1) - sizes - 1
-    joined = np.zeros(int((sizes + 1).sum()), np.int64)  # zeros part the texts
-    for begin, text in zip(begins.tolist(), texts):
-        joined[begin:begin + len(text)] = np.frombuffer(text, np.uint8) + np.int64(1)
-    owner = np.repeat(np.arange(len(texts)), sizes + 1)
+    joined = np.zeros(int((sizes + 1).sum()), np.int64)  # zeros keep the parts apart
+    for begin, (text, first, end) in zip(begins.tolist(), parts):
+        joined[begin:begin + end - first] = np.frombuffer(texts[text], np.uint8)[first:end] + np.int64(1)
+    owner = np.repeat(np.arange(len(parts)), sizes + 1)
     whole = np.arange(len(joined)) + SPAN <= (begins + sizes)[owner]
     order = suffix_order(joined)
     order = order[whole[order]]
@@ -150,8 +184,10 @@ def earlier_strings(texts: list[bytes]) -> list[tuple[int, int, int]]:
         return []
     breaks = np.flatnonzero((np.diff(later) > 1) | (np.diff(owner[later]) > 0))
     low, high = later[np.append(0, breaks + 1)], later[np.append(breaks, len(later) - 1)]
-    text = owner[low]
-    return list(zip(text.tolist(), (low - begins[text]).tolist(), (high - begins[text] + SPAN).tolist()))
+    part = owner[low]
+    text, shift = np.array([(text, first) for text, first, _ in parts])[part].T
+    shift = shift - begins[part]
+    return list(zip(text.tolist(), (low + shift).tolist(), (high + shift + SPAN).tolist()))
 
 
 def _spans(strings: DataFrame) -> DataFrame:
