@@ -116,16 +116,20 @@ def between_pair(src: Column, dst: Column, a: str, b: str) -> Column:
 
 
 def pairs_within(df: DataFrame, group: Sequence[str], suffixes: tuple[str, str] = ("_a", "_b"),
-                 columns: Sequence[str] = ()) -> DataFrame:
+                 columns: Sequence[str] = (), block_rows: int = 1000) -> DataFrame:
     """All ordered pairs of rows sharing ``group``, self pairs included.
 
-    An equi-join on the group: rows of different groups never meet.  With
-    adaptive execution a hot group's partition is split into blocks on both
-    sides, so one large group spreads over many tasks.
+    An equi-join on the group and a block: the right side of a group is dealt
+    into blocks of about ``block_rows`` rows by the hash of its columns, and the
+    left side meets each block, so a large group spreads over many tasks.
     """
-    left = df.select(*group, *[F.col(c).alias(c + suffixes[0]) for c in columns])
-    right = df.select(*group, *[F.col(c).alias(c + suffixes[1]) for c in columns])
-    return left.join(right, list(group))
+    blocks = df.groupBy(*group).agg(F.ceil(F.count(F.lit(1)) / block_rows).cast("int").alias("__blocks"))
+    sized = df.select(*group, *columns).join(blocks, list(group))
+    left = sized.select(*group, *[F.col(c).alias(c + suffixes[0]) for c in columns],
+                        F.explode(F.sequence(F.lit(0), F.col("__blocks") - 1)).alias("__block"))
+    right = sized.select(*group, *[F.col(c).alias(c + suffixes[1]) for c in columns],
+                         F.pmod(F.hash(*columns), F.col("__blocks")).alias("__block"))
+    return left.join(right, [*group, "__block"]).drop("__block")
 
 
 def top_k(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int,

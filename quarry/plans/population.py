@@ -11,25 +11,21 @@ strength 3-5 (bit 3 is shared with species), size 6-8, habitat 9-10; bits
 Scale notes: all per-group reports are single aggregations keyed by
 (run_id, gen[, species...]) with partial aggregation before the shuffle.
 Dense grids are generated with ``explode(sequence(...))`` per group rather
-than cross joins.  Pairwise similarity joins only within a generation.  The
-thresholded variant joins on exact-match bit blocks (a pigeonhole filter
-that provably keeps every qualifying pair) or, for very large generations,
-probes each gene pattern's few neighbours; the similarity summary of a very
-large generation is computed exactly from pattern counts without any pairs.
+than cross joins.  Pairwise similarity joins only within a generation.
+Similar pairs are found by probing each distinct gene pattern's few
+neighbours, and the similarity summary pairs distinct patterns in blocks.
 """
 
 from __future__ import annotations
 
 from math import comb
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from quarry.functions.bits import (
     bit_slice, bit_slice_sum, jaccard, pack_bits, rule_score, valid_bits,
 )
 from quarry.functions.text import format_label
-from quarry.operators.bitset_pairs import similarity_summary
 from quarry.operators.relational import pairs_within, top_k
 from quarry.sources.tables import read_table
 
@@ -196,19 +192,18 @@ def species_presence_changes(spark: SparkSession, data_dir: str,
                     "prev_n", "n"))
 
 
-def species_set_overlap(spark: SparkSession, data_dir: str,
-                        generations: int = GENERATIONS) -> DataFrame:
-    """Per run and generation 2..30: Jaccard of the species present in the
+def species_set_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run and generation from 2 to the run's last: Jaccard of the species present in the
     generation and in the one before (NULL when neither has any).
 
     Presence per generation is one 16-bit mask (``bit_or`` of 1 << species),
-    so the comparison is a ``lag`` over 30 small rows per run.
+    so the comparison is a ``lag`` over one small row per generation.
     """
     masks = (scored(spark, data_dir)
              .groupBy(*GROUP)
              .agg(F.bit_or(F.expr("shiftleft(CAST(1 AS BIGINT), species)")).alias("present")))
-    runs = masks.select("run_id").distinct().select(
-        "run_id", F.explode(F.sequence(F.lit(1), F.lit(generations))).alias("gen"))
+    runs = masks.groupBy("run_id").agg(F.max("gen").alias("last")).select(
+        "run_id", F.explode(F.sequence(F.lit(1), F.col("last"))).alias("gen"))
     series = (runs.join(masks, GROUP, "left")
               .withColumn("present", F.coalesce(F.col("present"), F.lit(0).cast("long"))))
     prev = F.lag("present").over(Window.partitionBy("run_id").orderBy("gen"))
@@ -235,173 +230,121 @@ def species_trait_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gene_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Jaccard similarity of every ordered pair within a generation, self pairs
-    included (n*n rows per group).
-
-    The result itself is all pairs, so the join is an equi-join on the group;
-    adaptive execution splits a hot group's partition across tasks.
+    included (n*n rows per group, which is the result asked for).
     """
     base = individuals(spark, data_dir).withColumnRenamed("individual_id", "id")
     return (pairs_within(base, GROUP, columns=["id", "bits"])
             .select(*GROUP, "id_a", "id_b", jaccard(F.col("bits_a"), F.col("bits_b")).alias("jaccard")))
 
 
-def _hamming_bound(min_score: float, width: int = WIDTH) -> int:
-    """Largest Hamming distance two sets with Jaccard >= ``min_score`` can have.
+def gene_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct gene patterns (``bits``) of each group and how many individuals carry them."""
+    return (individuals(spark, data_dir).groupBy(*GROUP, "bits")
+            .agg(F.count(F.lit(1)).alias("copies")))
 
-    Hamming = |A or B| - |A and B| <= (1 - min_score) * |A or B| <= (1 - min_score) * width.
-    """
-    return int((1.0 - min_score) * width + 1e-9)
-
-
-PROBE_MIN_PATTERNS = 4096
-
-
-def _block_candidates(base: DataFrame, min_score: float) -> DataFrame:
-    """Pattern-free candidate pairs: equi-join on exact-match bit blocks."""
-    blocks = min(_hamming_bound(min_score) + 1, WIDTH)
-    bounds = [(i * WIDTH // blocks, (i + 1) * WIDTH // blocks) for i in range(blocks)]
-    keyed = base.select(*GROUP, "individual_id", "bits", F.inline(F.array(*[
-        F.struct(F.lit(i).alias("block"),
-                 bit_slice(F.col("bits"), lo, hi - lo, WIDTH).alias("block_value"))
-        for i, (lo, hi) in enumerate(bounds)])))
-    a = keyed.select(*GROUP, "block", "block_value",
-                     F.col("individual_id").alias("id_a"), F.col("bits").alias("bits_a"))
-    b = keyed.select(*GROUP, "block", "block_value",
-                     F.col("individual_id").alias("id_b"), F.col("bits").alias("bits_b"))
-    diff = F.col("bits_a").bitwiseXOR(F.col("bits_b"))
-    first_equal = F.coalesce(*[
-        F.when(bit_slice(diff, lo, hi - lo, WIDTH) == 0, F.lit(i))
-        for i, (lo, hi) in enumerate(bounds)])
-    return (a.join(b, [*GROUP, "block", "block_value"])
-            .where((F.col("id_a") < F.col("id_b")) & (first_equal == F.col("block")))
-            .select(*GROUP, "id_a", "id_b", "bits_a", "bits_b"))
-
-
-def _probe_candidates(base: DataFrame, min_score: float) -> DataFrame:
-    """Candidate pairs found by probing each distinct pattern's neighbours.
-
-    A pair with Jaccard >= t differs in r set and s unset bits of the first
-    pattern (popcount p) with r + t*s <= (1 - t)*p, hence in at most
-    (1 - t)*p/t bits, and in at most the Hamming bound.  Each distinct
-    pattern probes exactly the patterns within that many flips through an
-    equi-join, so the work is linear in the number of distinct patterns.
-    """
-    max_flips = _hamming_bound(min_score)
-    # All masks with at most max_flips bits, ordered by weight, as one value
-    # (a scalar subquery evaluated once), and how many have weight <= k.
-    ordered = F.sort_array(F.collect_list(F.struct(F.bit_count("id").alias("w"), F.col("id").alias("m"))))
-    mask_array = (base.sparkSession.range(1 << WIDTH)
-                  .where(F.bit_count("id") <= max_flips)
-                  .select(F.transform(ordered, lambda e: e["m"])).scalar())
-    upto_array = F.array(*[F.lit(sum(comb(WIDTH, w) for w in range(k + 1)))
-                           for k in range(max_flips + 1)])
-    patterns = base.select(*GROUP, "bits").distinct()
-    popcount = F.bit_count(F.col("bits")).cast("double")
-    flips = F.least(F.lit(max_flips),
-                    F.floor(popcount * (1.0 - min_score) / min_score + 1e-9).cast("int"))
-    probes = patterns.select(
-        *GROUP, F.col("bits").alias("bits_a"),
-        F.explode(F.slice(mask_array, 1, F.element_at(upto_array, flips + 1))).alias("mask"))
-    found = (probes.withColumn("bits_b", F.col("bits_a").bitwiseXOR(F.col("mask")))
-             .join(patterns.withColumnRenamed("bits", "bits_b"), [*GROUP, "bits_b"])
-             .where(F.col("bits_a") <= F.col("bits_b"))
-             .select(*GROUP, "bits_a", "bits_b"))
-    ids_a = base.select(*GROUP, F.col("bits").alias("bits_a"), F.col("individual_id").alias("x"))
-    ids_b = base.select(*GROUP, F.col("bits").alias("bits_b"), F.col("individual_id").alias("y"))
-    return (found.join(ids_a, [*GROUP, "bits_a"]).join(ids_b, [*GROUP, "bits_b"])
-            .where(F.col("x") != F.col("y"))
-            .where((F.col("bits_a") < F.col("bits_b")) | (F.col("x") < F.col("y")))
-            .select(*GROUP,
-                    F.least("x", "y").alias("id_a"), F.greatest("x", "y").alias("id_b"),
-                    F.when(F.col("x") < F.col("y"), F.col("bits_a")).otherwise(F.col("bits_b")).alias("bits_a"),
-                    F.when(F.col("x") < F.col("y"), F.col("bits_b")).otherwise(F.col("bits_a")).alias("bits_b")))
-
-
-def similar_gene_pairs(spark: SparkSession, data_dir: str, min_score: float = 0.8,
-                       probe_min_patterns: int = PROBE_MIN_PATTERNS) -> DataFrame:
-    """Unordered pairs of different individuals of a group with Jaccard >= ``min_score``.
 
-    Both candidate generators are exact (every qualifying pair is found once)
-    and only candidates are scored:
+def close_patterns(patterns: DataFrame, min_score: float) -> DataFrame:
+    """Pairs of different patterns of a group with Jaccard >= ``min_score``, each once.
 
-    * ordinary groups join on (group, block number, block value): the 20 bits
-      are cut into ``h + 1`` blocks, ``h`` bounding the Hamming distance of a
-      qualifying pair, so by the pigeonhole principle such a pair agrees on at
-      least one block; a pair is kept only at its first agreeing block;
-    * groups with at least ``probe_min_patterns`` distinct gene patterns probe
-      each pattern's few neighbours instead, so a huge generation costs work
-      linear in its distinct patterns rather than quadratic.
+    The pattern with more set bits (the greater one on ties) probes its
+    neighbours through an equi-join.  If it has q set bits and the pair differs
+    in k, at least half of these are set in it, and the pair qualifies only if
+    k - (1 - min_score) * floor(k / 2) <= (1 - min_score) * q.  The number of
+    probes depends on the pattern alone, so the work is linear in the number of
+    distinct patterns, whatever the size of a group.
     """
     if not 0.0 < min_score <= 1.0:
         raise ValueError("min_score must lie in (0, 1]")
-    base = individuals(spark, data_dir).select(*GROUP, "individual_id", "bits")
-    sizes = base.groupBy(*GROUP).agg(F.count_distinct("bits").alias("distinct_patterns"))
-    routed = base.join(sizes, GROUP)
-    large = F.col("distinct_patterns") >= probe_min_patterns
-    candidates = (_block_candidates(routed.where(~large).drop("distinct_patterns"), min_score)
-                  .unionByName(_probe_candidates(routed.where(large).drop("distinct_patterns"),
-                                                 min_score)))
-    return (candidates.withColumn("jaccard", jaccard(F.col("bits_a"), F.col("bits_b")))
+    spare = 1.0 - min_score
+    most = int(spare * WIDTH + 1e-9)
+    # All masks of at most ``most`` bits in order of weight, as one value that is
+    # computed once, and how many of them have each weight or less.
+    ordered = F.sort_array(F.collect_list(F.struct(F.bit_count("id").alias("w"), F.col("id").alias("m"))))
+    masks = (patterns.sparkSession.range(1 << WIDTH)
+             .where(F.bit_count("id").between(1, max(most, 1)))
+             .select(F.transform(ordered, lambda e: e["m"])).scalar())
+    size = F.bit_count(F.col("bits"))
+    probes = F.lit(0)
+    for k in range(1, most + 1):
+        reachable = size * spare + 1e-9 >= k - spare * (k // 2)
+        probes = probes + F.when(reachable, comb(WIDTH, k)).otherwise(0)
+    probing = patterns.select(
+        *GROUP, F.col("bits").alias("bits_x"), F.col("copies").alias("copies_x"),
+        F.explode(F.slice(masks, F.lit(1), probes)).alias("mask"))
+    found = patterns.select(*GROUP, F.col("bits").alias("bits_y"), F.col("copies").alias("copies_y"))
+    rank = lambda bits: F.struct(F.bit_count(bits), F.col(bits))
+    first = F.col("bits_x") < F.col("bits_y")
+    return (probing.withColumn("bits_y", F.col("bits_x").bitwiseXOR(F.col("mask")))
+            .join(found, [*GROUP, "bits_y"])
+            .where(rank("bits_x") > rank("bits_y"))
+            .withColumn("jaccard", jaccard(F.col("bits_x"), F.col("bits_y")))
             .where(F.col("jaccard") >= min_score)
-            .select(*GROUP, "id_a", "id_b", "jaccard"))
+            .select(*GROUP, F.least("bits_x", "bits_y").alias("bits_a"),
+                    F.greatest("bits_x", "bits_y").alias("bits_b"),
+                    F.when(first, F.col("copies_x")).otherwise(F.col("copies_y")).alias("copies_a"),
+                    F.when(first, F.col("copies_y")).otherwise(F.col("copies_x")).alias("copies_b"),
+                    "jaccard"))
 
 
-SPECTRAL_MIN_PATTERNS = 4096
+def similar_gene_patterns(spark: SparkSession, data_dir: str, min_score: float = 0.8) -> DataFrame:
+    """Pairs of different gene patterns of a group with Jaccard >= ``min_score``,
+    written as strings of 0 and 1, with the number of individuals of each."""
+    text = lambda bits: F.lpad(F.bin(bits), WIDTH, "0")
+    return close_patterns(gene_patterns(spark, data_dir), min_score).select(
+        *GROUP, text("bits_a").alias("pattern_a"), text("bits_b").alias("pattern_b"),
+        F.col("copies_a").alias("count_a"), F.col("copies_b").alias("count_b"), "jaccard")
 
-SUMMARY_SCHEMA = ("run_id long, gen int, individuals long, pairs long, scored_pairs long, "
-                  "mean_jaccard double, min_jaccard double, max_jaccard double")
 
+def similar_gene_pairs(spark: SparkSession, data_dir: str, min_score: float = 0.8) -> DataFrame:
+    """Unordered pairs of different individuals of a group with Jaccard >= ``min_score``.
 
-def _spectral_group_summary(group: pd.DataFrame) -> pd.DataFrame:
-    """Summary of one generation from its distinct patterns and their copies."""
-    stats = similarity_summary(group["bits"].to_numpy(), group["copies"].to_numpy(), WIDTH)
-    return pd.DataFrame([{"run_id": int(group["run_id"].iloc[0]),
-                          "gen": int(group["gen"].iloc[0]), **stats}])
+    Similar patterns are found first and then expanded into their individuals.
+    The result grows with the square of a pattern's copies;
+    ``similar_gene_patterns`` says the same in one row per pair of patterns.
+    """
+    base = individuals(spark, data_dir).select(*GROUP, "individual_id", "bits")
+    patterns = base.groupBy(*GROUP, "bits").agg(F.count(F.lit(1)).alias("copies"))
+    same = (patterns.where((F.col("bits") != 0) & (F.col("copies") > 1))
+            .select(*GROUP, F.col("bits").alias("bits_a"), F.col("bits").alias("bits_b"),
+                    F.lit(1.0).alias("jaccard")))
+    pairs = close_patterns(patterns, min_score).select(*GROUP, "bits_a", "bits_b", "jaccard").unionByName(same)
+    a = base.select(*GROUP, F.col("bits").alias("bits_a"), F.col("individual_id").alias("x"))
+    b = base.select(*GROUP, F.col("bits").alias("bits_b"), F.col("individual_id").alias("y"))
+    return (pairs.join(a, [*GROUP, "bits_a"]).join(b, [*GROUP, "bits_b"])
+            .where((F.col("bits_a") != F.col("bits_b")) | (F.col("x") < F.col("y")))
+            .select(*GROUP, F.least("x", "y").alias("id_a"), F.greatest("x", "y").alias("id_b"), "jaccard"))
+
+
+def gene_similarity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per group: individuals, unordered pairs of different individuals, pairs
+    with a defined Jaccard, and mean / min / max Jaccard over those."""
+    return similarity_summary(gene_patterns(spark, data_dir))
 
 
-def gene_similarity_summary(spark: SparkSession, data_dir: str,
-                            spectral_min_patterns: int = SPECTRAL_MIN_PATTERNS) -> DataFrame:
-    """Per group: individuals, unordered pairs of different individuals, pairs
-    with a defined Jaccard, and mean / min / max Jaccard over those.
-
-    Individuals with identical genes are first collapsed into one pattern
-    with a multiplicity.  Groups with fewer than ``spectral_min_patterns``
-    distinct patterns pair their patterns (weighted by the individual pairs
-    each pattern pair stands for).  Larger groups never form pairs: their
-    pattern counts (at most 2^20 rows, whatever the group size) go to one
-    task that counts pairs by overlap and union size exactly with
-    Walsh-Hadamard transforms (``quarry.operators.bitset_pairs``).
+def similarity_summary(patterns: DataFrame) -> DataFrame:
+    """Summary of all pairs of individuals from their patterns and ``copies``.
+
+    Each pair of patterns counts for all pairs of individuals it stands for, so
+    the work depends on the number of distinct patterns, at most 2^20 in a
+    group, and not on the number of individuals.  The pairs of a large group are
+    formed in blocks over many tasks and added up where they arise.
     """
-    base = individuals(spark, data_dir)
-    patterns = base.groupBy(*GROUP, "bits").agg(F.count(F.lit(1)).alias("copies"))
-    groups = patterns.groupBy(*GROUP).agg(
-        F.count(F.lit(1)).alias("distinct_patterns"),
-        F.sum("copies").alias("individuals"))
-    routed = patterns.join(groups.select(*GROUP, "distinct_patterns"), GROUP)
-    large = F.col("distinct_patterns") >= spectral_min_patterns
-
-    same = F.col("bits_a") == F.col("bits_b")
-    weight = F.when(same, F.col("copies_a") * (F.col("copies_a") - 1) / 2).otherwise(
-        F.col("copies_a") * F.col("copies_b")).cast("long")
-    pairs = (pairs_within(routed.where(~large), GROUP, columns=["bits", "copies"])
+    totals = patterns.groupBy(*GROUP).agg(F.sum("copies").alias("individuals"))
+    n, m = F.col("copies_a"), F.col("copies_b")
+    weight = F.when(F.col("bits_a") == F.col("bits_b"), F.expr("copies_a * (copies_a - 1) div 2")).otherwise(n * m)
+    pairs = (pairs_within(patterns, GROUP, columns=["bits", "copies"])
              .where(F.col("bits_a") <= F.col("bits_b"))
-             .select(*GROUP, weight.alias("w"),
-                     jaccard(F.col("bits_a"), F.col("bits_b")).alias("j"))
-             .where(F.col("w") > 0))
-    scored_w = F.when(F.col("j").isNotNull(), F.col("w"))
+             .select(*GROUP, weight.alias("w"), jaccard(F.col("bits_a"), F.col("bits_b")).alias("j"))
+             .where((F.col("w") > 0) & F.col("j").isNotNull()))
     stats = pairs.groupBy(*GROUP).agg(
-        F.sum(scored_w).alias("scored_pairs"),
-        (F.sum(F.col("w") * F.col("j")) / F.sum(scored_w)).alias("mean_jaccard"),
+        F.sum("w").alias("scored_pairs"),
+        (F.sum(F.col("w") * F.col("j")) / F.sum("w")).alias("mean_jaccard"),
         F.min("j").alias("min_jaccard"),
         F.max("j").alias("max_jaccard"))
-    paired = (groups.where(~large).join(stats, GROUP, "left")
-              .select(*GROUP, "individuals",
-                      (F.col("individuals") * (F.col("individuals") - 1) / 2).cast("long").alias("pairs"),
-                      F.coalesce(F.col("scored_pairs"), F.lit(0)).cast("long").alias("scored_pairs"),
-                      "mean_jaccard", "min_jaccard", "max_jaccard"))
-    spectral = (routed.where(large).select(*GROUP, "bits", "copies")
-                .groupBy(*GROUP).applyInPandas(_spectral_group_summary, SUMMARY_SCHEMA))
-    return paired.unionByName(spectral.withColumn("gen", F.col("gen").cast("int")))
+    return totals.join(stats, GROUP, "left").select(
+        *GROUP, "individuals", F.expr("individuals * (individuals - 1) div 2").alias("pairs"),
+        F.coalesce("scored_pairs", F.lit(0).cast("long")).alias("scored_pairs"),
+        "mean_jaccard", "min_jaccard", "max_jaccard")
 
 
 # ------------------------------------------------------------------------
@@ -490,8 +433,8 @@ FROM l WHERE gen >= 2 AND (prev_n > 0) <> (n > 0)
 SPECIES_SET_OVERLAP_SQL = f"""
 WITH {_SCORED},
 g AS (SELECT DISTINCT run_id, gen, species FROM s),
-r AS (SELECT DISTINCT run_id FROM s),
-gg AS (SELECT r.run_id, CAST(k.range AS INTEGER) AS gen FROM r CROSS JOIN range(1, 31) k),
+r AS (SELECT run_id, max(gen) AS last FROM s GROUP BY run_id),
+gg AS (SELECT run_id, CAST(unnest(range(1, last + 1)) AS INTEGER) AS gen FROM r),
 pairs AS (SELECT gg.run_id, gg.gen,
                  (SELECT count(*) FROM g WHERE g.run_id = gg.run_id AND g.gen = gg.gen - 1) AS species_before,
                  (SELECT count(*) FROM g WHERE g.run_id = gg.run_id AND g.gen = gg.gen) AS species_now,
@@ -533,6 +476,17 @@ WITH {_PAIRS}
 SELECT run_id, gen, id_a, id_b, jaccard FROM j WHERE id_a < id_b AND jaccard >= 0.8
 """
 
+SIMILAR_GENE_PATTERNS_SQL = f"""
+WITH {_SCORED},
+c AS (SELECT run_id, gen, array_to_string(genes, '') AS pattern, count(*) AS n FROM s GROUP BY ALL),
+p AS (SELECT a.run_id, a.gen, a.pattern AS pattern_a, b.pattern AS pattern_b, a.n AS count_a, b.n AS count_b,
+             len(list_filter(range(1, 21), lambda k: a.pattern[k] = '1' AND b.pattern[k] = '1')) AS both_set,
+             len(list_filter(range(1, 21), lambda k: a.pattern[k] = '1' OR b.pattern[k] = '1')) AS either_set
+      FROM c a JOIN c b ON a.run_id = b.run_id AND a.gen = b.gen AND a.pattern < b.pattern)
+SELECT run_id, gen, pattern_a, pattern_b, count_a, count_b, both_set / either_set AS jaccard
+FROM p WHERE both_set / either_set >= 0.8
+"""
+
 GENE_SIMILARITY_SUMMARY_SQL = f"""
 WITH {_PAIRS},
 n AS (SELECT run_id, gen, count(*) AS individuals FROM s GROUP BY ALL),

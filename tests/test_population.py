@@ -1,6 +1,7 @@
 """Population jobs against their SQL statements, plus hand-worked cases."""
 
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ CASES = [
     ("species_trait_summary", G.SPECIES_TRAIT_SUMMARY_SQL),
     ("species_set_overlap", G.SPECIES_SET_OVERLAP_SQL),
     ("gene_similarity", G.GENE_SIMILARITY_SQL),
+    ("similar_gene_patterns", G.SIMILAR_GENE_PATTERNS_SQL),
     ("similar_gene_pairs", G.SIMILAR_GENE_PAIRS_SQL),
     ("gene_similarity_summary", G.GENE_SIMILARITY_SUMMARY_SQL),
 ]
@@ -58,13 +60,26 @@ def test_history_bands_close_at_group_size(spark, sf001):
     assert tops.join(sizes, ["run_id", "gen"]).where(F.col("top") != F.col("count")).count() == 0
 
 
-def test_summary_without_pairs_matches_sql(spark, sf0001):
-    """Every group through the pair-free path, against the all-pairs statement."""
-    df = G.gene_similarity_summary(spark, sf0001, spectral_min_patterns=0)
-    assert_same(df, sf0001, G.GENE_SIMILARITY_SUMMARY_SQL)
-
-
-def test_similar_pairs_by_probing_match_sql(spark, sf001):
-    """Every group through the neighbour-probing path, against brute force SQL."""
-    df = G.similar_gene_pairs(spark, sf001, probe_min_patterns=0)
-    assert_same(df, sf001, G.SIMILAR_GENE_PAIRS_SQL)
+def test_summary_of_many_copies(spark):
+    """17 million copies of one pattern, 3 of another and 2 without any gene."""
+    n = 17_000_000
+    patterns = spark.createDataFrame([(1, 1, 0b0111, n), (1, 1, 0b0011, 3), (1, 1, 0, 2)],
+                                     "run_id long, gen int, bits long, copies long")
+    row = G.similarity_summary(patterns).first()
+    alike, cross, empty = n * (n - 1) // 2 + 3, 3 * n, 2 * (n + 3)
+    assert (row.individuals, row.pairs) == (n + 5, (n + 5) * (n + 4) // 2)
+    assert row.scored_pairs == alike + cross + empty
+    assert row.mean_jaccard == pytest.approx((alike + cross * 2 / 3) / row.scored_pairs, rel=1e-12)
+    assert (row.min_jaccard, row.max_jaccard) == (0, 1)
+
+
+@pytest.mark.parametrize("min_score", [0.5, 0.75, 0.8, 0.9, 1.0])
+def test_close_patterns_equal_brute_force(spark, min_score):
+    rng = random.Random(5)
+    bits = {rng.getrandbits(20) | rng.getrandbits(20) for _ in range(60)}
+    bits |= {b ^ (1 << rng.randrange(20)) ^ (1 << rng.randrange(20)) for b in bits} | {0, 1, 3, (1 << 20) - 1}
+    rows = [(1, 1, b, 1) for b in bits]
+    found = G.close_patterns(spark.createDataFrame(rows, "run_id long, gen int, bits long, copies long"), min_score)
+    want = sorted((a, b) for a in bits for b in bits
+                  if a < b and (a & b).bit_count() / (a | b).bit_count() >= min_score)
+    assert sorted((r.bits_a, r.bits_b) for r in found.collect()) == want
