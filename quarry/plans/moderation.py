@@ -8,11 +8,8 @@ matches a term list when its lower-cased text contains a lower-cased term as
 a literal substring.  Alerts skip the moderator and the backlog; deletions
 skip the moderator and messages that may not be deleted, backlog included.
 
-Term lists are configuration tables.  They are read once and checked
-against a size bound.  Up to a few hundred terms they compile into native
-``contains`` predicates inside generated code; longer lists switch to one
-Aho-Corasick pass per text in an Arrow-batched pandas UDF, so the cost per
-message stays linear in its length rather than in the number of terms.
+Term lists are configuration tables.  They are read once, and one native
+expression matches lists of any length.
 
 Scale notes: all outputs are aggregations keyed by room, tick and user, with
 partial aggregation before the shuffle; the busiest room is one key among
@@ -183,6 +180,32 @@ def lifetime_offences(deleted: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("offences"), F.max("arrived_at").alias("last_arrival"))
 
 
+def room_user_escalation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per room and user with deletions: how many ticks in a row had one.
+
+    Only ticks in which the user posted count.  A tick's number among all of
+    them less its number among those with deletions stays the same within a run.
+    Copies of a message change no tick, so none are removed.
+    """
+    ticks = (flagged_log(spark, data_dir)
+             .groupBy("room_id", "username", tick_start(F.col("arrived_at")).alias("tick_start"))
+             .agg(F.coalesce(F.bool_or("to_delete"), F.lit(False)).alias("offence")))
+    user = Window.partitionBy("room_id", "username")
+    in_time = user.orderBy("tick_start")
+    runs = (ticks.withColumn("number", F.row_number().over(in_time))
+            .withColumn("last_number", F.max("number").over(user))
+            .where("offence")
+            .withColumn("run", F.col("number") - F.row_number().over(in_time))
+            .groupBy("room_id", "username", "run")
+            .agg(F.count(F.lit(1)).alias("length"), F.min("tick_start").alias("start"),
+                 F.bool_or(F.col("number") == F.col("last_number")).alias("current")))
+    return runs.groupBy("room_id", "username").agg(
+        F.sum("length").alias("offence_ticks"),
+        F.max("length").alias("longest_run"),
+        F.min_by("start", F.struct(-F.col("length"), F.col("start"))).alias("longest_run_start"),
+        F.sum(F.when(F.col("current"), F.col("length")).otherwise(0)).alias("current_run"))
+
+
 def room_moderation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per room: volume, moderator messages, alerts, deletions and offenders."""
     flags = (flagged_log(spark, data_dir)
@@ -324,3 +347,17 @@ SELECT CAST(row_number() OVER (ORDER BY deletions DESC, "user" ASC) AS INTEGER)
        "user", deletions, rooms
 FROM u ORDER BY deletions DESC, "user" ASC LIMIT 10
 """
+
+ROOM_USER_ESCALATION_SQL = f"""
+WITH {_FLAGS},
+t AS (SELECT room_id, username, epoch_us(arrived_at) // 3000000 AS tick, coalesce(bool_or(to_delete), false) AS offence
+      FROM f GROUP BY ALL),
+b AS (SELECT *, count(*) FILTER (NOT offence) OVER (PARTITION BY room_id, username ORDER BY tick) AS breaks FROM t),
+e AS (SELECT room_id, username, max(breaks) AS last_breaks FROM b GROUP BY ALL),
+r AS (SELECT room_id, username, breaks, count(*) AS length, min(tick) AS start FROM b WHERE offence GROUP BY ALL)
+SELECT r.room_id, r.username, CAST(sum(length) AS BIGINT) AS offence_ticks, max(length) AS longest_run,
+       to_timestamp(first(start ORDER BY length DESC, start) * 3) AS longest_run_start,
+       CAST(coalesce(sum(length) FILTER (breaks = last_breaks), 0) AS BIGINT) AS current_run
+FROM r JOIN e ON r.room_id IS NOT DISTINCT FROM e.room_id AND r.username IS NOT DISTINCT FROM e.username
+GROUP BY r.room_id, r.username
+"""

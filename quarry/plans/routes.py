@@ -10,13 +10,14 @@ reduced by partial aggregation before any self-join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from quarry.operators.relational import (
     between_pair, groups_all_below, not_in, rows_at_group_max, two_hop,
 )
 from quarry.operators.stats import conditional_percent
 from quarry.session import ensure_checkpoint_dir
+from quarry.sources.loaders import flight_fault
 from quarry.sources.tables import read_table
 
 HUB = "San Diego CA"
@@ -303,3 +304,34 @@ def route_time_quantiles(spark: SparkSession, data_dir: str, rel_err: float = 0.
             .select("origin_city", "timed",
                     F.col("q")[0].cast("int").alias("p50"),
                     F.col("q")[1].cast("int").alias("p90")))
+
+
+def carrier_delay_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carriers by the mean of their flights' times relative to the route's median.
+
+    Flights are counted per route, carrier and minute before they meet, so a busy
+    route or carrier is combined map-side.  Only the ranking itself, one row per
+    carrier, is in a single task.
+    """
+    timed = (distinct_flights(spark, data_dir)
+             .where(F.col("actual_time").isNotNull() & flight_fault().isNull())
+             .groupBy("origin_city", "dest_city", "carrier_id", "actual_time").agg(F.count(F.lit(1)).alias("n")))
+    route = Window.partitionBy("origin_city", "dest_city")
+    typical = F.expr("percentile(actual_time, 0.5, n)").over(route)
+    carriers = (timed.withColumn("typical", typical).groupBy("carrier_id")
+                .agg(F.sum("n").alias("flights"),
+                     F.round(F.sum(F.col("n") * F.col("actual_time") / F.col("typical")) / F.sum("n"), 6)
+                     .alias("relative_time")))
+    return carriers.select(F.rank().over(Window.orderBy("relative_time")).alias("rank"),
+                           "carrier_id", "flights", "relative_time")
+
+
+CARRIER_DELAY_RANKING_SQL = r"""
+WITH f AS (SELECT DISTINCT ON (fid) * FROM flights),
+t AS (SELECT carrier_id, actual_time / median(actual_time) OVER (PARTITION BY origin_city, dest_city) AS relative
+      FROM f WHERE actual_time > 0
+        AND coalesce(regexp_replace(origin_city, '^\s+|\s+$', '', 'g')
+                     <> regexp_replace(dest_city, '^\s+|\s+$', '', 'g'), true)),
+c AS (SELECT carrier_id, count(*) AS flights, round(avg(relative), 6) AS relative_time FROM t GROUP BY carrier_id)
+SELECT CAST(rank() OVER (ORDER BY relative_time) AS INTEGER) AS rank, carrier_id, flights, relative_time FROM c
+"""

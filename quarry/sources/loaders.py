@@ -77,15 +77,19 @@ def load_reviews(spark: SparkSession, data_dir: str, out_root: str | None = None
     return clean_table(spark, path, "reviews")
 
 
+def flight_fault() -> Column:
+    """Why a flight is quarantined; NULL for clean ones."""
+    same_city = strip_outer(F.col("origin_city")) == strip_outer(F.col("dest_city"))
+    bad_time = F.col("actual_time").isNotNull() & (F.col("actual_time") <= 0)
+    return (F.when(F.coalesce(same_city, F.lit(False)), F.lit("origin equals destination"))
+            .when(bad_time, F.lit("non-positive time")))
+
+
 def load_flights(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Flights: one row per fid; legs returning to their origin or with a
     non-positive time are quarantined (a NULL time is a cancellation)."""
     path = _path(spark, out_root, "flights")
-    same_city = strip_outer(F.col("origin_city")) == strip_outer(F.col("dest_city"))
-    bad_time = F.col("actual_time").isNotNull() & (F.col("actual_time") <= 0)
-    reason = (F.when(F.coalesce(same_city, F.lit(False)), F.lit("origin equals destination"))
-              .when(bad_time, F.lit("non-positive time")))
-    _load(read_table(spark, data_dir, "flights"), "fid", reason, path)
+    _load(read_table(spark, data_dir, "flights"), "fid", flight_fault(), path)
     return clean_table(spark, path, "flights")
 
 

@@ -17,6 +17,7 @@ CASES = [
     ("warning_digest", M.WARNING_DIGEST_SQL, False),
     ("room_moderation_summary", M.ROOM_MODERATION_SUMMARY_SQL, False),
     ("room_tick_volume", M.ROOM_TICK_VOLUME_SQL, False),
+    ("room_user_escalation", M.ROOM_USER_ESCALATION_SQL, False),
     ("top_offenders", M.TOP_OFFENDERS_SQL, True),
 ]
 

@@ -19,6 +19,7 @@ CASES = [
     ("hub_min_legs", R.HUB_MIN_LEGS_SQL, False),
     ("carrier_route_stats", R.CARRIER_ROUTE_STATS_SQL, False),
     ("flight_day_summary", R.FLIGHT_DAY_SUMMARY_SQL, False),
+    ("carrier_delay_ranking", R.CARRIER_DELAY_RANKING_SQL, False),
 ]
 
 
