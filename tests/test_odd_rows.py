@@ -37,6 +37,7 @@ CASES = [
     (R, "hub_min_legs", R.HUB_MIN_LEGS_SQL),
     (R, "carrier_route_stats", R.CARRIER_ROUTE_STATS_SQL),
     (R, "flight_day_summary", R.FLIGHT_DAY_SUMMARY_SQL),
+    (R, "carrier_delay_ranking", R.CARRIER_DELAY_RANKING_SQL),
     (M, "message_flags", M.MESSAGE_FLAGS_SQL),
     (M, "message_term_hits", M.MESSAGE_TERM_HITS_SQL),
     (M, "deletions", M.DELETIONS_SQL),
@@ -44,6 +45,7 @@ CASES = [
     (M, "warning_digest", M.WARNING_DIGEST_SQL),
     (M, "room_moderation_summary", M.ROOM_MODERATION_SUMMARY_SQL),
     (M, "room_tick_volume", M.ROOM_TICK_VOLUME_SQL),
+    (M, "room_user_escalation", M.ROOM_USER_ESCALATION_SQL),
 ]
 
 
