@@ -24,7 +24,9 @@ from quarry.llm.main_text_examples import PAGES
 from quarry.sources.tables import table_path
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([A-Za-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
-ATTRIBUTE = re.compile(r"""(class|id|role|label|hidden|style)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+ATTRIBUTE = re.compile(r"""(class|id|role|hidden|style)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+#: Marks the elements of training pages; other pages are never searched for it.
+LABEL = re.compile(r'(?<!\S)main-text="([01])"')
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW = frozenset("script style noscript template textarea title svg iframe".split())
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby s samp "
@@ -46,8 +48,11 @@ class Element:
     linked: int = 0
 
 
-def parse(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
-    """The page's blocks in order, and its runs of text with the block they belong to."""
+def parse(page: str, labelled: bool = False) -> tuple[list[Element], list[tuple[int, str]]]:
+    """The page's blocks in order, and its runs of text with the block they belong to.
+
+    Labels are read from ``labelled`` pages only.
+    """
     elements, texts = [Element(-1, "page")], []
     stack, run, links, at = [("page", 0)], [], 0, 0
 
@@ -92,12 +97,10 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
         if stack[-1][0] == "p" or stack[-1][0] in CLOSED_BY.get(tag, ()):
             stack.pop()
         element = Element(stack[-1][1], tag)
-        for name, *values in ATTRIBUTE.findall(found.group(3)):
-            value, name = "".join(values), name.lower()
-            if name == "label":
-                element.label = int(value)
-            else:
-                element.names += re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", value).lower())
+        for _, *values in ATTRIBUTE.findall(found.group(3)):
+            element.names += re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", "".join(values)).lower())
+        if labelled and (label := LABEL.search(found.group(3))):
+            element.label = int(label.group(1))
         elements.append(element)
         if tag not in VOID:
             stack.append((tag, len(elements) - 1))
@@ -165,12 +168,12 @@ class Model:
 def train(pages=PAGES, steps: int = 150, decay: float = 0.03) -> Model:
     """Maximum likelihood: weights move until expected labels match the given ones.
 
-    In a labelled page, ``label="1"`` or ``label="0"`` on an element holds for
-    everything inside until another label.
+    In a labelled page, ``main-text="1"`` or ``main-text="0"`` on an element
+    holds for everything inside until another label.
     """
     trees = []
     for page in pages:
-        elements, _ = parse(page)
+        elements, _ = parse(page, labelled=True)
         own = []
         for e in elements:
             own.append(e.label if e.label is not None else own[e.parent] if e.parent >= 0 else 0)

@@ -1,6 +1,6 @@
 """Labelled pages from which the main-text model is trained.
 
-All pages are made up.  ``label`` says whether an element and what it holds are
+All pages are made up.  ``main-text`` says whether an element and what it holds are
 main text (1) or not (0).
 """
 
@@ -42,7 +42,7 @@ _HOLDERS = (
 
 
 def _element(tag: str, names: str, inside: str, label: int) -> str:
-    return f'<{tag} class="{names}" label="{label}">{inside}</{tag}>'
+    return f'<{tag} class="{names}" main-text="{label}">{inside}</{tag}>'
 
 
 def _page(turn: int) -> str:

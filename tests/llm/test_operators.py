@@ -161,6 +161,10 @@ def test_main_text_leaves_the_rest_out():
     model = main_text.train()
     assert model.main_text(page) == "Rain & wind\nIt rained all day in the hills.\nThen it stopped."
     assert [model.main_text(x) for x in ("", "<", "<p", "</p></p>")] == ["", "", "", ""]
+    named = page.replace("<nav>", '<nav aria-label="Main menu" main-text="x">').replace(
+        "<aside>", "<select><option label=x>One</select><aside label='7' main-text=\"1\">")
+    assert model.main_text(named).startswith("Rain & wind\nIt rained all day in the hills.\nThen it stopped.")
+    assert all(e.label is None for e in main_text.parse(named)[0])
 
 
 def test_longest_url_rule_decides(spark):
