@@ -82,6 +82,33 @@ def test_near_copies_equal_brute_force(spark, docs):
     assert {r.doc_id // 3 for r in kept.collect()} == set(classes)
 
 
+def test_edited_copies_stay_in_one_class(spark):
+    # made-up texts: copies are like their original, which has a middle id, but less so one another
+    original = [f"w{i}" for i in range(204)]
+    texts = []
+    for i in range(400):
+        text = list(original)
+        for at in RNG.sample(range(5, 199), 4) if i != 200 else ():
+            text[at] = f"edit{i}"
+        texts.append(text)
+    runs = [{tuple(text[i:i + 5]) for i in range(200)} for text in texts]
+    alike = {i for i, own in enumerate(runs) if len(own & runs[200]) >= 0.8 * len(own | runs[200])}
+    assert len(alike) > 300
+    docs = spark.createDataFrame([(i, " ".join(text)) for i, text in enumerate(texts)], "doc_id long, text string")
+    classes = {r.id: r.class_id for r in near_copies.groups(*near_copies.similar_pairs(docs)).collect()}
+    assert len({classes[i] for i in alike}) == 1
+
+
+def test_all_groups_with_a_similar_pair_are_joined():
+    # a chain: each set is similar to its neighbours only
+    sets = [np.arange(10 * i, 10 * i + 100, dtype=np.uint64) for i in range(30)] + [np.arange(9000, 9050, dtype=np.uint64)]
+    ids = np.arange(31)
+    for roots in (ids, ids // 3 * 3, np.where(ids < 20, 0, ids)):
+        links = near_copies.joining_links(ids, roots, sets, 0.8)
+        assert len(links) == len(set(roots.tolist())) - 2
+        assert all(a - b == 1 and abs(similarity - 90 / 110) < 1e-9 for a, b, similarity in links)
+
+
 def test_no_documents(spark, docs):
     none = docs.where("false")
     items = spark.createDataFrame([(1, "a b")], "item_id int, text string")
