@@ -1,11 +1,13 @@
 """Recognising licence texts and notices inside documents.
 
-Each line, each paragraph and each whole text is reduced to lower-case words and
+Each line, sentence, paragraph and whole text is reduced to lower-case words and
 compared with licence templates by the Dice coefficient of their word pairs: twice
-the number of distinct pairs in common, by the sum of both numbers of pairs.  It can only reach the threshold if these numbers are close, so most
-parts of a text are ruled out by their number of words, and most templates by
-their number of pairs; texts without any of the templates' telling words are
-passed over at once.  Everything is a chain of SQL functions over one row.
+the number of distinct pairs in common, by the sum of both numbers of distinct
+pairs.  So is each run of as many words as a template has that begins with one of
+its pairs, which finds notices inside longer sentences.  The coefficient can only
+reach the threshold if both numbers are close and the text has most of a
+template's pairs, which rules out most comparisons; texts without any of the
+templates' telling words are passed over at once.  Everything is a chain of SQL functions over one row.
 """
 
 from __future__ import annotations
@@ -52,9 +54,9 @@ TEMPLATES = (
 
 
 def template_pairs(text: str) -> list[str]:
-    """The word pairs of a template."""
+    """The distinct word pairs of a template."""
     words = re.findall(r"[^\W_]+", text.lower())
-    return [f"{a} {b}" for a, b in zip(words, words[1:])]
+    return list(dict.fromkeys(f"{a} {b}" for a, b in zip(words, words[1:])))
 
 
 def telling_words(text: str, threshold: float) -> set[str]:
@@ -74,9 +76,17 @@ def telling_words(text: str, threshold: float) -> set[str]:
 
 
 def parts_of(text: Column) -> Column:
-    """Distinct lines and paragraphs (between empty lines) of a text, and the text itself."""
+    """Distinct lines, sentences and paragraphs (between empty lines) of a text, and the text itself."""
     return F.array_distinct(F.concat(
-        F.split(text, r"[\r\n]+"), F.split(text, r"\r?\n[ \t]*\r?\n"), F.array(text)))
+        F.split(text, r"[\r\n]+"), F.split(text, r"(?<=[.!?:;])\s+"), F.split(text, r"\r?\n[ \t]*\r?\n"), F.array(text)))
+
+
+def word_pairs(text: Column) -> Column:
+    """All pairs of neighbouring words of a text, in order."""
+    words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda word: word != "")
+    return F.flatten(F.transform(F.array(words), lambda own: F.zip_with(  # the array has the words split only once
+        F.slice(own, 1, F.greatest(F.size(own) - 1, F.lit(0))), F.slice(own, 2, F.size(own)),
+        lambda a, b: F.concat_ws(" ", a, b))))
 
 
 def licence_matches(text: Column, templates=TEMPLATES, threshold: float = THRESHOLD) -> Column:
@@ -84,20 +94,36 @@ def licence_matches(text: Column, templates=TEMPLATES, threshold: float = THRESH
     pairs = [template_pairs(template) for _, template in templates]
     # 2 |A & B| / (|A| + |B|) >= t needs |A| between these multiples of |B|
     narrow, wide = threshold / (2 - threshold), (2 - threshold) / threshold
-    least, most = min(map(len, pairs)) * narrow, max(map(len, pairs)) * wide
+    least = min(map(len, pairs)) * narrow
     known = F.array(*(F.struct(
         F.lit(licence).alias("licence"), F.lit(i).alias("template"), F.lit(len(own)).alias("size"),
+        F.lit(len(re.findall(r"[^\W_]+", templates[i][1])) - 1).alias("run"),
         F.array(*map(F.lit, own)).alias("pairs")) for i, ((licence, _), own) in enumerate(zip(templates, pairs))))
-    words = F.transform(parts_of(text), lambda part: F.filter(
-        F.split(F.lower(part), r"[^\p{L}\p{N}]+"), lambda word: word != ""))
-    words = F.filter(words, lambda own: F.size(own).between(least + 1, most + 1))
-    sets = F.transform(words, lambda own: F.zip_with(
-        F.slice(own, 1, F.size(own) - 1), F.slice(own, 2, F.size(own) - 1), lambda a, b: F.concat_ws(" ", a, b)))
-    scored = F.transform(sets, lambda own: F.transform(
-        F.filter(known, lambda t: F.size(own).between(t["size"] * narrow, t["size"] * wide)),
-        lambda t: F.struct((2 * F.size(F.array_intersect(own, t["pairs"])) / (F.size(own) + t["size"])).alias("score"),
-                           t["licence"].alias("licence"), t["template"].alias("template"))))
-    found = F.filter(F.flatten(scored), lambda match: match["score"] >= threshold)
+
+    def match(own: Column, template: Column) -> Column:
+        common = F.size(F.array_intersect(own, template["pairs"]))
+        return F.struct((2 * common / (F.size(F.array_distinct(own)) + template["size"])).alias("score"),
+                        template["licence"].alias("licence"), template["template"].alias("template"))
+
+    def runs(own: Column, template: Column) -> Column:
+        begins = F.filter(F.sequence(F.lit(1), F.size(own)),
+                          lambda i: F.array_contains(template["pairs"], F.element_at(own, i)))
+        return F.transform(begins, lambda i: match(F.slice(own, i, template["run"]), template))
+
+    def matches(own: Column, likely: Column) -> Column:
+        inside = F.flatten(F.transform(likely, lambda t: runs(own, t)))
+        sets = F.filter(F.transform(parts_of(text), lambda part: F.array_distinct(word_pairs(part))),
+                        lambda part: F.size(part) >= least)
+        parts = F.flatten(F.transform(sets, lambda part: F.transform(
+            F.filter(likely, lambda t: F.size(part).between(t["size"] * narrow, t["size"] * wide)),
+            lambda t: match(part, t))))
+        return F.when(F.size(likely) > 0, F.concat(inside, parts))
+
+    # arrays of one item have the text's pairs, and the templates of which it has enough, found only once
+    scored = F.transform(F.array(word_pairs(text)), lambda own: F.transform(
+        F.array(F.filter(known, lambda t: F.size(F.array_intersect(own, t["pairs"])) >= t["size"] * narrow)),
+        lambda likely: matches(own, likely))[0])[0]
+    found = F.array_distinct(F.filter(scored, lambda found: found["score"] >= threshold))
     telling = sorted(set().union(*(telling_words(template, threshold) for _, template in templates)))
     return F.when(reduce(or_, (F.contains(F.lower(text), F.lit(word)) for word in telling)), found)
 

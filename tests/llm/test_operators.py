@@ -210,6 +210,16 @@ def test_licences_are_recognised(spark):
     assert [{m.licence for m in r.found or ()} for r in rows] == [{"MIT"}, {"MIT"}, set(), set(), set()]
 
 
+def test_licences_inside_longer_lines_and_with_repeated_pairs(spark):
+    tale = "the river rose in the night and by morning the lower fields were under water"
+    texts = [f"{tale} Licensed under the Apache License, Version 2.0, {tale}",
+             f"{tale}, {licences.TEMPLATES[2][1]} {tale}", licences.TEMPLATES[2][1], f"{tale} software license"]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select(
+        licences.licence_matches(licences.F.col("text")).alias("found")).collect()
+    assert [{m.licence for m in r.found or ()} for r in rows] == [{"Apache-2.0"}, {"MIT"}, {"MIT"}, set()]
+    assert [max(r.found).score for r in rows[:3]] == [1, 1, 1]
+
+
 def test_toxicity_on_held_out_rows(spark, data_root, docs):
     folder = os.path.join(data_root, "sf0.1")
     rows = toxicity.toxicity_scores(spark, folder).join(
