@@ -9,21 +9,19 @@ are; no (document, term) rows exist at any point.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from quarry.llm.batches import Scratch, text_slices
 from quarry.operators.relational import top_k
 from quarry.sources.tables import table_path
 
-#: Counts that a task holds before it hands its stripes on; about 50 MB.
-HELD_COUNTS = 250_000
+#: Counts that a task holds before it hands its stripes on; about 100 MB.
+HELD_COUNTS = 600_000
 #: Sources whose sums against all others one task adds up at a time.
 SOURCE_BLOCK = 256
-BILLION = 1_000_000_000
 
 # Maps A-Z to a-z and every other ASCII character that is no letter to a space.
 _LETTERS = bytes(b if chr(b).islower() or b > 127 else b + 32 if chr(b).isupper() else 32 for b in range(256))
@@ -31,90 +29,119 @@ _LETTERS = bytes(b if chr(b).islower() or b > 127 else b + 32 if chr(b).isupper(
 STRIPE = "lang string, term string, counts array<struct<source: string, n: long>>"
 
 
-def _stripes(counts: dict, documents: dict) -> pa.RecordBatch:
-    """One row per language and term; the entry without a source counts documents."""
-    rows = defaultdict(list)
-    for lang, found in documents.items():
-        for term, n in found.items():
-            rows[lang, term].append((None, n))
-    for (lang, source), found in counts.items():
-        for term, n in found.items():
-            rows[lang, term].append((source, n))
-    entries = [entry for row in rows.values() for entry in row]
-    values = pa.StructArray.from_arrays(
-        [pa.array([source for source, _ in entries], pa.string()), pa.array([n for _, n in entries], pa.int64())],
-        names=["source", "n"])
-    borders = pa.array([0, *accumulate(map(len, rows.values()))], pa.int32())
+def _stripes(lang: str, documents: Counter, sources: dict[str, Counter]) -> pa.RecordBatch:
+    """One row per term of a language; the entry without a source counts documents."""
+    place = dict(zip(documents, range(len(documents))))
+    counters = [documents, *sources.values()]
+    terms = np.concatenate([np.fromiter(map(place.__getitem__, c), np.int64, len(c)) for c in counters])
+    uses = np.concatenate([np.fromiter(c.values(), np.int64, len(c)) for c in counters])
+    source = np.repeat(np.arange(len(counters)), [len(c) for c in counters])
+    order = np.argsort(terms, kind="stable")
+    entries = pa.StructArray.from_arrays(
+        [pa.array([None, *sources], pa.string()).take(pa.array(source[order])), pa.array(uses[order])], names=["source", "n"])
+    borders = np.searchsorted(terms[order], np.arange(len(documents) + 1)).astype(np.int32)
     return pa.RecordBatch.from_arrays(
-        [pa.array([lang for lang, _ in rows], pa.string()), pa.array([term for _, term in rows], pa.binary()).cast(pa.string()),
-         pa.ListArray.from_arrays(borders, values)], names=["lang", "term", "counts"])
+        [pa.array([lang] * len(documents), pa.string()), pa.array([*documents], pa.binary()).cast(pa.string()),
+         pa.ListArray.from_arrays(pa.array(borders), entries)], names=["lang", "term", "counts"])
 
 
 def _fold(batches, held_counts: int):
     """Whole documents to stripes; columns are lang, source and text, without nulls."""
-    counts, documents = defaultdict(Counter), defaultdict(Counter)
+    documents, sources = defaultdict(Counter), defaultdict(lambda: defaultdict(Counter))
+
+    def handed_on():
+        for lang in documents:
+            yield _stripes(lang, documents[lang], sources[lang])
+        documents.clear()
+        sources.clear()
+
     for batch in batches:
         for part in text_slices(batch, 2):
             for lang, source, text in zip(part[0].to_pylist(), part[1].to_pylist(), part[2].cast(pa.binary()).to_pylist()):
                 terms = text.translate(_LETTERS).split()
-                counts[lang, source].update(terms)
+                sources[lang][source].update(terms)
                 documents[lang].update(set(terms))
-            if sum(map(len, counts.values())) > held_counts:
-                yield _stripes(counts, documents)
-                counts.clear()
-                documents.clear()
-    yield _stripes(counts, documents)
+            if sum(len(c) for own in sources.values() for c in own.values()) > held_counts:
+                yield from handed_on()
+    yield from handed_on()
 
 
-def merged_stripes(docs: DataFrame, held_counts: int = HELD_COUNTS) -> DataFrame:
-    """Per language and term: ``documents`` with it, and ``counts`` of its occurrences by source.
+def merged_stripes(docs: DataFrame, sources: DataFrame, held_counts: int = HELD_COUNTS) -> DataFrame:
+    """Per language and term: ``documents`` with it, and ``counts`` of its uses by source.
 
-    Stripes of a term meet after one shuffle; entries are then added up by source.
+    ``sources`` numbers the sources of each language.  Stripes of a term meet after
+    one shuffle; entries are then added up by source.
     """
-    entry = F.struct("source", "n")
     return (docs.mapInArrow(lambda stream: _fold(stream, held_counts), STRIPE).repartition("lang", "term")
             .select("lang", "term", F.inline("counts"))
             .groupBy("lang", "term", "source").agg(F.sum("n").alias("n"))
+            .join(sources.select("lang", "source", "i"), ["lang", "source"], "left")
             .groupBy("lang", "term").agg(
                 F.max(F.when(F.col("source").isNull(), F.col("n"))).alias("documents"),
-                F.collect_list(F.when(F.col("source").isNotNull(), entry)).alias("counts")))
+                F.collect_list(F.when(F.col("i").isNotNull(), F.struct("i", "n"))).alias("counts")))
 
 
-def smoothed_share(count: Column, total: Column, terms: Column) -> Column:
-    """Share of a term in parts per billion, each term counted once more than it occurs.
+def smoothed_share(uses: np.ndarray, total: np.ndarray) -> np.ndarray:
+    """One more than ``uses + 1`` of ``total`` in parts per billion, rounded down.
 
-    Decimals keep the product exact for any count.
+    Three digits at a time, so that no product overflows for totals below 9e15.
     """
-    wide = F.lit(BILLION).cast("decimal(10,0)") * (count + 1).cast("decimal(20,0)")
-    return F.expr("1L") + F.call_function("div", wide, (total + terms).cast("decimal(20,0)")).cast("long")
+    share, rest = 0, uses + 1
+    for _ in range(3):
+        rest = rest * 1000
+        share, rest = share * 1000 + rest // total, rest % total
+    return 1 + share
+
+
+PARTS = "lang string, i long, j long, term string, value long"
 
 
-def _pair_sums(batches, block: int):
-    """Adds up the divergence of a block of sources from all sources of their language."""
+def _divergences(batches, block: int, top_terms: int):
+    """Merged stripes to divergences: terms from their language, and sums between sources.
+
+    Columns are lang, term, counts, totals (by source) and low: each row stands for the
+    sources from ``low`` on, ``block`` at most.  Sums are added up over all batches.
+    """
     sums: dict[tuple[str, int], np.ndarray] = {}
 
+    def rows(lang, i, j, terms, values):
+        same = pa.array([lang] * len(values), pa.string())
+        return pa.RecordBatch.from_arrays(
+            [same, pa.array(i, pa.int64()), j, terms, pa.array(values)], names=["lang", "i", "j", "term", "value"])
+
     def handed_on():
         for (lang, low), own in sums.items():
             i, j = np.indices(own.shape)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * own.size, pa.string()), pa.array(i.ravel() + low), pa.array(j.ravel()), pa.array(own.ravel())],
-                names=["lang", "i", "j", "value"])
+            yield rows(lang, i.ravel() + low, pa.array(j.ravel()), pa.nulls(own.size, pa.string()), own.ravel())
         sums.clear()
 
     for batch in batches:
-        lists = batch.column(2)
-        shares, borders = lists.flatten().to_numpy(), np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
-        keys = np.array([*zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())], object)
-        for lang, low in set(map(tuple, keys)):
-            rows = np.flatnonzero((keys[:, 0] == lang) & (keys[:, 1] == low))
-            width = borders[rows[0] + 1] - borders[rows[0]]
-            step = max(1, (1 << 17) // width)
-            own = sums.setdefault((lang, low), np.zeros((min(block, width - low), width), np.int64))
-            for start in range(0, len(rows), step):
-                q = shares[borders[rows[start:start + step]][:, None] + np.arange(width)]
-                for i in range(len(own)):
-                    gap = q[:, low + i:low + i + 1] - q
-                    own[i] += (gap * gap // q).sum(axis=0)
+        keys = [*zip(batch.column("lang").to_pylist(), batch.column("low").to_pylist())]
+        for lang, low in dict.fromkeys(keys):
+            chosen = np.array([i for i, key in enumerate(keys) if key == (lang, low)])
+            totals = np.array(batch.column("totals")[chosen[0]].as_py(), np.int64)
+            width = len(totals)
+            for part in np.array_split(chosen, -(-len(chosen) * width // (1 << 18))):
+                own = batch.take(pa.array(part))
+                entries = own.column("counts")
+                uses = np.zeros((len(part), width), np.int64)
+                row = np.repeat(np.arange(len(part)), entries.value_lengths().to_numpy())
+                uses[row, entries.flatten().field("i").to_numpy()] = entries.flatten().field("n").to_numpy()
+                shares = smoothed_share(uses, totals)
+                q = smoothed_share(uses.sum(axis=1), own.column("total").to_numpy())
+                add = sums.setdefault((lang, low), np.zeros((min(block, width - low), width), np.int64))
+                for i in range(len(add)):
+                    gap = shares[:, low + i:low + i + 1] - shares
+                    add[i] += (gap * gap // shares).sum(axis=0)
+                    gap = shares[:, low + i] - q
+                    more = np.flatnonzero((uses[:, low + i] > 0) & (gap > 0))
+                    value = gap[more] ** 2 // q[more]
+                    if len(more) > top_terms:  # ties of the last one stay
+                        top = value >= np.partition(value, -top_terms)[-top_terms]
+                        more, value = more[top], value[top]
+                    if len(more):
+                        yield rows(lang, np.full(len(more), low + i), pa.nulls(len(more), pa.int64()),
+                                   own.column("term").take(pa.array(more)), value)
         if sum(own.size for own in sums.values()) > 1 << 21:
             yield from handed_on()
     yield from handed_on()
@@ -139,44 +166,34 @@ def source_divergence(docs: DataFrame, least_documents: int = 3, top_terms: int
     """
     docs = docs.select(*(F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")))
     scratch = Scratch(docs.sparkSession)
-    kept = scratch.store(merged_stripes(docs, held_counts).where(F.col("documents") >= least_documents), "stripes")
-
-    used = kept.select("lang", F.inline("counts")).groupBy("lang", "source").agg(F.sum("n").alias("total"))
-    sources = docs.select("lang", "source").distinct().join(used, ["lang", "source"], "left").groupBy("lang").agg(
-        F.sort_array(F.collect_list(F.struct("source", F.coalesce("total", F.lit(0)).alias("total")))).alias("sources"))
-    sizes = kept.groupBy("lang").agg(F.count(F.lit(1)).alias("terms"))
-    sources = scratch.store(sources.join(sizes, "lang", "left").fillna(0, "terms"), "sources")
-
-    by_source = F.map_from_entries("counts")
-    whole = lambda entries, field: F.aggregate(entries, F.lit(0).cast("long"), lambda total, x: total + x[field])
-    shares = kept.join(sources, "lang").withColumn("by_source", by_source).select(
-        "lang", "term", "counts", "sources",
-        smoothed_share(whole("counts", "n"), whole("sources", "total"), F.col("terms")).alias("q"),
-        F.transform("sources", lambda s: smoothed_share(
-            F.coalesce(F.try_element_at("by_source", s["source"]), F.lit(0)), s["total"], F.col("terms"))).alias("shares"))
-
-    p, q = F.col("x.p"), F.col("q")
-    own = F.transform("counts", lambda c: c["source"])
-    terms = (shares.select("lang", "term", "q", F.explode(F.filter(
-                F.arrays_zip(F.transform("sources", lambda s: s["source"]).alias("source"), F.col("shares").alias("p")),
-                lambda x: F.array_contains(own, x["source"]))).alias("x"))
-             .where(p > q)
-             .select("lang", F.col("x.source").alias("source"), F.lit("term").alias("part"), F.col("term").alias("item"),
-                     F.call_function("div", (p - q) * (p - q), q).alias("value")))
-    order = [F.desc("value"), F.asc("item")]
+    by_lang = docs.select("lang", "source").distinct().groupBy("lang").agg(F.sort_array(F.collect_list("source")).alias("names"))
+    sources = scratch.store(by_lang.select("lang", F.posexplode("names").alias("i", "source")), "sources")
+    kept = scratch.store(merged_stripes(docs, sources, held_counts).where(F.col("documents") >= least_documents), "stripes")
+
+    terms = kept.groupBy("lang").agg(F.count(F.lit(1)).alias("terms"))
+    uses = kept.select("lang", F.inline("counts")).groupBy("lang", "i").agg(F.sum("n").alias("uses"))
+    # What shares are taken of: all uses, and one more for each kept term.
+    totals = scratch.store(
+        sources.join(uses, ["lang", "i"], "left").join(terms, "lang").groupBy("lang", "terms").agg(
+            F.sum("uses").alias("all_uses"),
+            F.sort_array(F.collect_list(F.struct("i", F.coalesce("uses", F.lit(0)).alias("uses")))).alias("by_source"))
+        .select("lang", (F.coalesce("all_uses", F.lit(0)) + F.col("terms")).alias("total"),
+                F.transform("by_source", lambda s: s["uses"] + F.col("terms")).alias("totals")), "totals")
+    blocks = F.explode(F.sequence(F.lit(0), F.size("totals") - 1, F.lit(source_block)))
+    parts = scratch.store(
+        kept.join(totals, "lang").select("lang", "term", "counts", "total", "totals", blocks.alias("low"))
+        .mapInArrow(lambda stream: _divergences(stream, source_block, top_terms), PARTS), "parts")
 
-    blocks = F.explode(F.sequence(F.lit(0), F.size("shares") - 1, F.lit(source_block)))
-    sums = (shares.select("lang", blocks.alias("low"), "shares")
-            .mapInArrow(lambda stream: _pair_sums(stream, source_block), "lang string, i long, j long, value long")
-            .groupBy("lang", "i", "j").agg(F.sum("value").alias("value")))
-    names = sources.select("lang", F.posexplode(F.transform("sources", lambda s: s["source"])).alias("i", "source"), "sources")
-    pairs = (names.select("lang", "i", "source", F.posexplode(F.transform("sources", lambda s: s["source"])).alias("j", "item"))
-             .where(F.col("i") != F.col("j")).join(sums, ["lang", "i", "j"], "left")
+    order = [F.desc("value"), F.asc("item")]
+    own = parts.where("term is not null").join(sources, ["lang", "i"]).select(
+        "lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), "value")
+    sums = parts.where("term is null").groupBy("lang", "i", "j").agg(F.sum("value").alias("value"))
+    others = sources.select("lang", F.col("i").alias("j"), F.col("source").alias("item"))
+    pairs = (sources.join(others, "lang").where(F.col("i") != F.col("j")).join(sums, ["lang", "i", "j"], "left")
              .select("lang", "source", F.lit("pair").alias("part"), "item", F.coalesce("value", F.lit(0)).alias("value")))
-    ranked = top_k(terms, ["lang", "source"], order, top_terms).unionByName(
-        top_k(pairs, ["lang", "source"], order, 2**31 - 1))
-    result = scratch.store(ranked, "divergence")
-    scratch.remove("stripes", "sources")
+    result = scratch.store(top_k(own, ["lang", "source"], order, top_terms).unionByName(
+        top_k(pairs, ["lang", "source"], order, 2**31 - 1)), "divergence")
+    scratch.remove("sources", "stripes", "totals", "parts")
     return result
 
 

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from quarry.llm import source_audit as A
@@ -65,8 +66,6 @@ def test_no_rows(spark):
     assert A.source_divergence(spark.createDataFrame([], "lang string, source string, text string")).count() == 0
 
 
-@pytest.mark.parametrize("count,total,terms", [(0, 0, 1), (10**13, 3 * 10**13, 10**9), (8 * 10**15, 8 * 10**15, 1)])
-def test_shares_are_exact_for_large_counts(spark, count, total, terms):
-    table = spark.createDataFrame([(count, total, terms)], "count long, total long, terms long")
-    share = table.select(A.smoothed_share(table["count"], table.total, table.terms)).first()[0]
-    assert share == 1 + 10**9 * (count + 1) // (total + terms)
+@pytest.mark.parametrize("uses,total", [(0, 1), (10**13, 3 * 10**13), (8 * 10**15, 8 * 10**15 + 1)])
+def test_shares_are_exact_for_large_counts(uses, total):
+    assert A.smoothed_share(np.array([uses]), np.array([total]))[0] == 1 + 10**9 * (uses + 1) // total
