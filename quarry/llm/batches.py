@@ -22,6 +22,8 @@ from quarry.session import work_path
 CHUNK_BYTES = 1 << 18
 #: Rows are handed on in slices of about this much text, which bounds a worker's memory.
 SLICE_BYTES = 1 << 20
+#: Session setting that cuts the batches between Spark and its Python workers by size.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -169,6 +171,16 @@ def text_slices(batch: pa.RecordBatch, place: int) -> Iterator[pa.RecordBatch]:
         yield batch.slice(low, high - low)
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have batches end after ``BATCH_BYTES``, unless the session sets another size.
+
+    By rows alone, ten thousand long texts make a batch, which the executor and its
+    Python worker both hold.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def with_columns_of(df: DataFrame, text: str, fields: list[StructField],
                     compute: Callable[[pa.Array], list[pa.Array]]) -> DataFrame:
     """``df`` with new columns that ``compute`` derives from batches of ``text``.
@@ -176,6 +188,7 @@ def with_columns_of(df: DataFrame, text: str, fields: list[StructField],
     All other columns pass through as they are; the new fields come last.
     """
     place = df.columns.index(text)
+    bound_batches(df.sparkSession)
 
     def run(batches):
         for batch in batches:
@@ -201,6 +214,7 @@ class Scratch:
     def __init__(self, spark: SparkSession):
         self.spark = spark
         self.made: dict[str, str] = {}
+        bound_batches(spark)
 
     def store(self, df: DataFrame, name: str) -> DataFrame:
         path = work_path(self.spark, "llm", f"{name}-{uuid.uuid4().hex}")

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from quarry.llm.batches import text_bytes, text_slices
+from quarry.llm.batches import bound_batches, text_bytes, text_slices
 from quarry.sources.tables import table_path
 
 PREFIX, SUFFIX, MIDDLE = "<P>", "<S>", "<M>"
@@ -113,6 +113,7 @@ def with_infilling(df: DataFrame, text: str = "text", key: str = "doc_id", seed:
     and those that contain a marker stay plain.  A null text is empty, a null key
     counts as an empty one.
     """
+    bound_batches(df.sparkSession)
     df = df.drop(*(c for c in ADDED if c not in (text, key)))
     source = F.coalesce(text, F.lit(""))
     digest = F.sha2(F.concat(F.lit(f"{seed}:"), F.coalesce(F.col(key).cast("string"), F.lit(""))), 256)
