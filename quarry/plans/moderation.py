@@ -24,6 +24,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from quarry.functions.text import contains_any, matching_terms, strip_outer
+from quarry.operators.asof import next_event
 from quarry.sources.tables import read_table
 
 MODERATOR = "lobby_mod"
@@ -107,6 +108,22 @@ def message_term_hits(spark: SparkSession, data_dir: str) -> DataFrame:
             .dropDuplicates(["msg_id", "term"]))
 
 
+def alert_response_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per alert, the moderator's next message in the room and the seconds until then.
+
+    The reply is the earliest later one, the least ``msg_id`` at equal times; its
+    columns are NULL where none follows.  Only alerts and the moderator's messages
+    are shuffled.
+    """
+    flagged = flagged_log(spark, data_dir)
+    alerts = flagged.where("is_alert").select("msg_id", "room_id", "arrived_at").dropDuplicates(["msg_id"])
+    replies = flagged.where("is_moderator").select("msg_id", "room_id", "arrived_at")
+    answered = next_event(alerts, replies, ["room_id"], "arrived_at", "msg_id", "reply")
+    waited = F.unix_micros("reply.arrived_at") - F.unix_micros("arrived_at")
+    return answered.select("msg_id", "room_id", "arrived_at", F.col("reply.msg_id").alias("reply_id"),
+                           F.col("reply.arrived_at").alias("reply_at"), (waited / 1_000_000).alias("wait_seconds"))
+
+
 def deletion_rows(flagged: DataFrame) -> DataFrame:
     """Messages to delete with their tick (works on batch and stream input)."""
     return (flagged.where(F.col("to_delete"))
@@ -321,6 +338,16 @@ WITH {_FLAGS}
 SELECT msg_id, room_id, arrived_at, username, text FROM f WHERE is_alert
 """
 
+ALERT_RESPONSE_TIMES_SQL = f"""
+WITH {_FLAGS}
+SELECT a.msg_id, a.room_id, a.arrived_at, r.msg_id AS reply_id, r.arrived_at AS reply_at,
+       (epoch_us(r.arrived_at) - epoch_us(a.arrived_at)) / 1000000.0 AS wait_seconds
+FROM f a LEFT JOIN LATERAL (
+  SELECT msg_id, arrived_at FROM f WHERE is_moderator AND f.room_id = a.room_id AND f.arrived_at > a.arrived_at
+  ORDER BY arrived_at, msg_id LIMIT 1) r ON true
+WHERE a.is_alert
+"""
+
 ROOM_MODERATION_SUMMARY_SQL = f"""
 WITH {_FLAGS}
 SELECT room_id, count(*) AS messages, CAST(count_if(is_moderator) AS BIGINT) AS moderator_messages,

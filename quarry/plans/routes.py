@@ -294,6 +294,37 @@ SELECT city, CAST(min(legs) AS INTEGER) AS legs FROM bfs WHERE city <> 'San Dieg
 """
 
 
+def fastest_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pair of cities, the connection of least total time over any number of legs.
+
+    A leg takes the longest time recorded for it.  The log is reduced to one row per
+    route; every round then adds a leg to the connections that the last round found
+    or improved, and keeps the best of each pair.  Rounds end when nothing improves,
+    after as many as the best connections have legs.  Among equal totals the fewest
+    legs count, then the first path in order.
+    """
+    ensure_checkpoint_dir(spark)
+    legs = (flight_log(spark, data_dir).where(F.col("actual_time").isNotNull() & flight_fault().isNull())
+            .groupBy("origin_city", "dest_city").agg(F.max("actual_time").cast("long").alias("time"))
+            .where("origin_city <> dest_city").checkpoint())
+    step = legs.select(F.col("origin_city").alias("stop"), F.col("dest_city").alias("next"), "time")
+    best = legs.select("origin_city", "dest_city", F.struct(
+        F.col("time").alias("total_time"), F.lit(1).alias("legs"), F.array("origin_city", "dest_city").alias("path")).alias("way"))
+    better, known = F.struct("new.total_time", "new.legs"), F.struct("way.total_time", "way.legs")
+    changed = best
+    while not changed.isEmpty():
+        longer = (changed.join(step, changed.dest_city == step.stop).where("next <> origin_city")
+                  .select("origin_city", F.col("next").alias("dest_city"), F.struct(
+                      (F.col("way.total_time") + F.col("time")).alias("total_time"), (F.col("way.legs") + 1).alias("legs"),
+                      F.array_append("way.path", F.col("next")).alias("path")).alias("way")))
+        found = longer.groupBy("origin_city", "dest_city").agg(F.min("way").alias("new"))
+        best = (best.join(found, ["origin_city", "dest_city"], "full")
+                .select("origin_city", "dest_city", F.least("way", "new").alias("way"),
+                        (F.col("new").isNotNull() & (F.col("way").isNull() | (better < known))).alias("improved")).checkpoint())
+        changed, best = best.where("improved").drop("improved"), best.drop("improved")
+    return best.select("origin_city", "dest_city", "way.*")
+
+
 def route_time_quantiles(spark: SparkSession, data_dir: str, rel_err: float = 0.001) -> DataFrame:
     """Approximate median and 90th percentile time per origin (observed values)."""
     quantiles = F.percentile_approx("actual_time", [0.5, 0.9], int(round(1 / rel_err)))

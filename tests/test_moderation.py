@@ -18,6 +18,7 @@ CASES = [
     ("room_moderation_summary", M.ROOM_MODERATION_SUMMARY_SQL, False),
     ("room_tick_volume", M.ROOM_TICK_VOLUME_SQL, False),
     ("room_user_escalation", M.ROOM_USER_ESCALATION_SQL, False),
+    ("alert_response_times", M.ALERT_RESPONSE_TIMES_SQL, False),
     ("top_offenders", M.TOP_OFFENDERS_SQL, True),
 ]
 

@@ -45,6 +45,7 @@ CASES = [
     (M, "warning_digest", M.WARNING_DIGEST_SQL),
     (M, "room_moderation_summary", M.ROOM_MODERATION_SUMMARY_SQL),
     (M, "room_tick_volume", M.ROOM_TICK_VOLUME_SQL),
+    (M, "alert_response_times", M.ALERT_RESPONSE_TIMES_SQL),
     (M, "room_user_escalation", M.ROOM_USER_ESCALATION_SQL),
 ]
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.plans import routes as R
-from tests.helpers import assert_same
+from tests.helpers import assert_same, duck_rows
 
 CASES = [
     ("route_max_time", R.ROUTE_MAX_TIME_SQL, True),
@@ -81,3 +81,22 @@ def test_one_stop_is_empty_when_hub_has_null_destination(spark, scratch_dir):
             ("H", None, 10)]
     folder = _flights(spark, scratch_dir, legs)
     assert R.one_stop_destinations(spark, folder, hub="H").count() == 0
+
+
+def test_fastest_connections_equal_brute_force(spark, sf001):
+    _, rows = duck_rows(sf001, """SELECT origin_city, dest_city, max(actual_time) FROM flights
+                                  WHERE actual_time > 0 AND trim(origin_city) <> trim(dest_city) GROUP BY ALL""")
+    legs = {(a, b): t for a, b, t in rows}
+    cities = sorted({c for pair in legs for c in pair})
+    best = {pair: (t, 1) for pair, t in legs.items()}
+    for stop in cities:
+        for a in cities:
+            for b in cities:
+                if a != b and (a, stop) in best and (stop, b) in best:
+                    way = tuple(x + y for x, y in zip(best[a, stop], best[stop, b]))
+                    best[a, b] = min(best.get((a, b), way), way)
+    found = R.fastest_connections(spark, sf001).collect()
+    assert {(r.origin_city, r.dest_city): (r.total_time, r.legs) for r in found} == best and len(found) == len(best)
+    for r in found:
+        assert (r.path[0], r.path[-1], len(set(r.path))) == (r.origin_city, r.dest_city, r.legs + 1)
+        assert sum(legs[pair] for pair in zip(r.path, r.path[1:])) == r.total_time
