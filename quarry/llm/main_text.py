@@ -12,6 +12,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -23,7 +24,9 @@ from quarry.llm import batches
 from quarry.llm.main_text_examples import PAGES
 from quarry.sources.tables import table_path
 
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([A-Za-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
+MARKUP = re.compile("<(?:[!?]|/?[A-Za-z])")
+#: A quote opens a value only right after an equals sign; only there may a value hold ``>``.
+TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([A-Za-z][^\s/>]*)((?:=\s*(?:"[^"]*"|'[^']*')|[^>])*+)>""", re.S)
 ATTRIBUTE = re.compile(r"""(class|id|role|hidden|style)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 #: Marks the elements of training pages; other pages are never searched for it.
 LABEL = re.compile(r'(?<!\S)main-text="([01])"')
@@ -54,7 +57,7 @@ def parse(page: str, labelled: bool = False) -> tuple[list[Element], list[tuple[
     Labels are read from ``labelled`` pages only.
     """
     elements, texts = [Element(-1, "page")], []
-    stack, run, links, at = [("page", 0)], [], 0, 0
+    stack, opened, run, links, at = [("page", 0)], Counter(), [], 0, 0
 
     def add(text: str) -> None:
         if text:
@@ -70,7 +73,7 @@ def parse(page: str, labelled: bool = False) -> tuple[list[Element], list[tuple[
             texts.append((stack[-1][1], text))
         run.clear()
 
-    while found := TAG.search(page, at):
+    while (begin := MARKUP.search(page, at)) and (found := TAG.match(page, begin.start())):
         add(page[at:found.start()])
         at = found.end()
         closing, tag = found.group(1), (found.group(2) or "").lower()
@@ -90,12 +93,14 @@ def parse(page: str, labelled: bool = False) -> tuple[list[Element], list[tuple[
         flush()
         links = 0
         if closing:
-            place = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), None)
-            if place:
-                del stack[place:]
+            while opened[tag]:
+                last = stack.pop()[0]
+                opened[last] -= 1
+                if last == tag:
+                    break
             continue
         if stack[-1][0] == "p" or stack[-1][0] in CLOSED_BY.get(tag, ()):
-            stack.pop()
+            opened[stack.pop()[0]] -= 1
         element = Element(stack[-1][1], tag)
         for _, *values in ATTRIBUTE.findall(found.group(3)):
             element.names += re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", "".join(values)).lower())
@@ -104,6 +109,7 @@ def parse(page: str, labelled: bool = False) -> tuple[list[Element], list[tuple[
         elements.append(element)
         if tag not in VOID:
             stack.append((tag, len(elements) - 1))
+            opened[tag] += 1
     add(page[at:] if not page[at:].lstrip().startswith("<") else "")  # a tag cut off at the end is no text
     flush()
     return elements, texts

@@ -23,8 +23,9 @@ from quarry.llm import batches
 from quarry.llm.private_data_examples import EXAMPLES
 from quarry.sources.tables import table_path
 
-EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
+DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 KINDS = ("email", "ip", "card", "phone")
@@ -50,11 +51,22 @@ def luhn(number: str) -> bool:
     return (sum(digits[::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[1::2])) % 10 == 0
 
 
+def emails(text: str) -> list[Span]:
+    """Addresses from left to right, each looked for from its ``@`` so that long words take no longer."""
+    spans, end = [], 0
+    for sign in re.finditer("@", text):
+        start = sign.start()
+        while start > end and text[start - 1] in LOCAL_PART:
+            start -= 1
+        if end <= start < sign.start() and (domain := DOMAIN.match(text, sign.start())):
+            end = domain.end()
+            spans.append(("email", start, end))
+    return spans
+
+
 def pattern_spans(text: str) -> list[Span]:
     """Spans of the fixed patterns, by kind and then by start."""
-    spans = []
-    if "@" in text:
-        spans += [("email", *m.span()) for m in EMAIL.finditer(text)]
+    spans = emails(text)
     spans += [("ip", *m.span()) for m in IP.finditer(text) if all(map(is_octet, m.group().split(".")))]
     for m in CARD.finditer(text):
         number = digits_of(m.group())
@@ -66,19 +78,20 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 DIGIT = re.compile("[0-9]")
-SPACE = re.compile(r"\s")
+#: What ends a word: white space, and the separators of lists, tables and JSON.
+BREAK = re.compile(r"""[\s,;|{}\[\]"<>]""")
 
 
 def digit_runs(text: str) -> list[list[tuple[int, int]]]:
-    """Runs of neighbouring words (as spans) that all hold a digit."""
+    """Runs of words (as spans) that all hold a digit, with one space between them."""
     runs, at = [], 0
     while found := DIGIT.search(text, at):
         start = found.start()
-        while start > at and not text[start - 1].isspace():
+        while start > at and not BREAK.match(text, start - 1):
             start -= 1
-        space = SPACE.search(text, found.end())
+        space = BREAK.search(text, found.end())
         end = space.start() if space else len(text)
-        if runs and start == at + 1 and runs[-1][-1][1] == at:
+        if runs and start == at + 1 and runs[-1][-1][1] == at and text[at].isspace():
             runs[-1].append((start, end))
         else:
             runs.append([(start, end)])
