@@ -8,6 +8,7 @@ batch are hashed with a handful of NumPy calls.
 
 from __future__ import annotations
 
+import ctypes
 import uuid
 from collections.abc import Callable, Iterator
 
@@ -181,6 +182,16 @@ def bound_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_SETTING, BATCH_BYTES)
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system, which a long-lived process otherwise keeps.
+
+    Python workers and the driver outlive the step that needed it.
+    """
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # GNU systems only
+        trim(0)
+
+
 def with_columns_of(df: DataFrame, text: str, fields: list[StructField],
                     compute: Callable[[pa.Array], list[pa.Array]]) -> DataFrame:
     """``df`` with new columns that ``compute`` derives from batches of ``text``.

@@ -273,8 +273,11 @@ def fit(docs: DataFrame, labels: DataFrame, learn: Column | None = None,
     sample = sample.select("doc_id", "toxic", "features").toArrow().sort_by("doc_id")
     words = [np.frombuffer(x.as_buffer(), np.int32).reshape(-1, KINDS) for x in sample["features"]]
     at = np.cumsum([0, *map(len, words)])
-    return train(np.concatenate([np.zeros((0, KINDS), np.int32), *words]), at,
-                 sample["toxic"].to_numpy().astype(np.int64))
+    model = train(np.concatenate([np.zeros((0, KINDS), np.int32), *words]), at,
+                  sample["toxic"].to_numpy().astype(np.int64))
+    del sample, words
+    batches.give_back_memory()
+    return model
 
 
 def with_scores(docs: DataFrame, model: Model | None, text: str = "text",
