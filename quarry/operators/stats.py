@@ -25,11 +25,6 @@ def numeric_profile_exprs(cols: Sequence[str]) -> list[Column]:
     return exprs
 
 
-def numeric_profile(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """One row: ``count_total`` and the numeric profile of ``cols``."""
-    return df.agg(F.count(F.lit(1)).alias("count_total"), *numeric_profile_exprs(cols))
-
-
 def categorical_profile_exprs(col: str, blank: bool = True) -> list[Column]:
     """Missing count and exact distinct count of a text column.
 
@@ -44,14 +39,6 @@ def categorical_profile_exprs(col: str, blank: bool = True) -> list[Column]:
     ]
 
 
-def group_mean_count(df: DataFrame, keys: Sequence[str], value: str,
-                     mean_name: str = "mean", count_name: str = "count") -> DataFrame:
-    """Mean and non-NULL count of ``value`` per key (groups with no value are absent)."""
-    return (df.where(F.col(value).isNotNull())
-            .groupBy(*keys)
-            .agg(F.avg(value).alias(mean_name), F.count(value).alias(count_name)))
-
-
 def conditional_percent(cond: Column) -> Column:
     """100 * rows meeting ``cond`` / rows, NULL when none meet it (aggregate)."""
     hits = F.count_if(cond)

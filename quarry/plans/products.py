@@ -21,7 +21,7 @@ from quarry.functions.nested import (
     first_entry_key, first_entry_value, first_nested, map_list,
 )
 from quarry.functions.text import fill_text, is_missing, tokenize
-from quarry.operators.relational import attach_aggregate, flag_membership, lookup_mean, two_hop
+from quarry.operators.relational import attach_aggregate, flag_membership, lookup_mean, top_k, two_hop
 from quarry.operators.stats import (
     approx_quantile, categorical_profile_exprs, numeric_profile_exprs,
 )
@@ -355,6 +355,29 @@ def median_price_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- titles
 
+def complaint_words(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """Per category, the ``k`` words that set bad reviews (1 or 2 stars) apart from good ones.
+
+    The score is the log odds ratio of a bad review with and without the word, in standard
+    errors, so rare words don't lead by chance; only scores above 0 are listed, ties by word.
+    A word counts once per review.  Counts per category and word are combined map-side.
+    """
+    bad = F.col("overall") <= 2
+    reviews = (distinct_reviews(spark, data_dir).where(F.col("overall").isin(1.0, 2.0, 3.0, 4.0, 5.0))
+               .join(_category_key(spark, data_dir).select("asin", "category"), "asin"))
+    words = F.array_remove(F.array_distinct(tokenize(F.col("review_text"))), "")
+    counts = reviews.select("category", bad.alias("bad"), F.explode(words).alias("word")).groupBy("category", "word").agg(
+        F.count_if("bad").alias("bad_reviews"), F.count_if(~F.col("bad")).alias("good_reviews"))
+    totals = reviews.groupBy(F.col("category").alias("__category")).agg(
+        F.count_if(bad).alias("all_bad"), F.count_if(~bad).alias("all_good"))
+    a, c = F.col("bad_reviews") + 0.5, F.col("good_reviews") + 0.5
+    b, d = F.col("all_bad") - F.col("bad_reviews") + 0.5, F.col("all_good") - F.col("good_reviews") + 0.5
+    score = F.round(F.log(a * d / (b * c)) / F.sqrt(1 / a + 1 / b + 1 / c + 1 / d), 6)
+    scored = counts.join(totals, F.col("category").eqNullSafe(F.col("__category"))).withColumn("score", score)
+    return top_k(scored.where("score > 0"), ["category"], [F.desc("score"), F.asc("word")], k).select(
+        "category", "rank", "word", "bad_reviews", "good_reviews", "score")
+
+
 def title_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product: the filled title split into lower-case tokens."""
     return catalogue(spark, data_dir).select(
@@ -575,3 +598,18 @@ t AS (SELECT unnest(string_split(lower(CASE WHEN title IS NULL OR title = '' THE
                                          ELSE title END), ' ')) AS word FROM p)
 SELECT word, count(*) AS occurrences FROM t GROUP BY word HAVING count(*) >= 100
 """
+
+COMPLAINT_WORDS_SQL = f"""
+WITH {_DISTINCT_PRODUCTS}, {_DISTINCT_REVIEWS},
+v AS (SELECT r.review_id, r.overall <= 2 AS bad, nullif({_FIRST_CATEGORY}, '') AS category, r.review_text
+      FROM r JOIN p ON r.asin = p.asin WHERE r.overall IN (1, 2, 3, 4, 5)),
+t AS (SELECT category, count_if(bad) AS all_bad, count_if(NOT bad) AS all_good FROM v GROUP BY category),
+w AS (SELECT category, bad, unnest(list_distinct(string_split(lower(review_text), ' '))) AS word FROM v),
+n AS (SELECT category, word, count_if(bad) AS a, count_if(NOT bad) AS c FROM w WHERE word <> '' GROUP BY category, word),
+s AS (SELECT n.*, round(ln((a + 0.5) * (all_good - c + 0.5) / ((all_bad - a + 0.5) * (c + 0.5)))
+             / sqrt(1 / (a + 0.5) + 1 / (all_bad - a + 0.5) + 1 / (c + 0.5) + 1 / (all_good - c + 0.5)), 6) AS score
+      FROM n JOIN t ON n.category IS NOT DISTINCT FROM t.category)
+SELECT category, CAST(row_number() OVER (PARTITION BY category ORDER BY score DESC, word) AS INTEGER) AS rank,
+       word, CAST(a AS BIGINT) AS bad_reviews, CAST(c AS BIGINT) AS good_reviews, score
+FROM s WHERE score > 0 QUALIFY rank <= 20
+"""

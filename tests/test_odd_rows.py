@@ -24,6 +24,7 @@ CASES = [
     (P, "category_rating_summary", P.CATEGORY_RATING_SUMMARY_SQL),
     (P, "reviewer_activity", P.REVIEWER_ACTIVITY_SQL),
     (P, "related_reciprocity", P.RELATED_RECIPROCITY_SQL),
+    (P, "complaint_words", P.COMPLAINT_WORDS_SQL),
     (P, "title_vocabulary", P.TITLE_VOCABULARY_SQL),
     (R, "route_max_time", R.ROUTE_MAX_TIME_SQL),
     (R, "longest_flights", R.LONGEST_FLIGHTS_SQL),

@@ -25,6 +25,7 @@ CASES = [
     ("title_vocabulary", P.TITLE_VOCABULARY_SQL),
     ("reviewer_activity", P.REVIEWER_ACTIVITY_SQL),
     ("related_reciprocity", P.RELATED_RECIPROCITY_SQL),
+    ("complaint_words", P.COMPLAINT_WORDS_SQL),
 ]
 
 
