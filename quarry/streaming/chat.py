@@ -72,7 +72,7 @@ def job_root(spark: SparkSession, job: str, source_dir: str, pattern: str,
     return work_path(spark, "streams", job, input_tag(source_dir, pattern))
 
 
-def _trigger(writer, processing_time: str | None):
+def with_trigger(writer, processing_time: str | None):
     if processing_time:
         return writer.trigger(processingTime=processing_time)
     return writer.trigger(availableNow=True)
@@ -86,14 +86,23 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
      .partitionBy("batch_id").parquet(path))
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """The table at ``path``, or no rows if nothing was written yet."""
     if path_exists(spark, path):
         return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)
 
 
-def _run(query: StreamingQuery) -> None:
+def read_days(spark: SparkSession, path: str, column: str, days: set[str], schema: T.StructType) -> DataFrame:
+    """The rows of some ``days`` of a table partitioned by ``column`` first; other folders are not even listed."""
+    folders = [posixpath.join(path, f"{column}={day}") for day in sorted(days)]
+    folders = [folder for folder in folders if path_exists(spark, folder)]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders)
+
+
+def run_to_end(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -120,7 +129,8 @@ def start_ingest(spark: SparkSession, source_dir: str, root: str, pattern: str =
         session = batch.sparkSession
         fresh = batch.dropDuplicates(["msg_id"]).withColumn(
             "arrival_day", F.date_format("arrived_at", "yyyy-MM-dd"))
-        stored = _read_or_empty(session, path, STORED_SCHEMA).where(F.col("batch_id") != batch_id)
+        days = {row.arrival_day for row in fresh.select("arrival_day").distinct().collect()}
+        stored = read_days(session, path, "arrival_day", days, STORED_SCHEMA).where(F.col("batch_id") != batch_id)
         fresh = fresh.join(stored.select("arrival_day", "msg_id"), ["arrival_day", "msg_id"], "left_anti")
         (fresh.withColumn("batch_id", F.lit(batch_id).cast("long"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -129,15 +139,15 @@ def start_ingest(spark: SparkSession, source_dir: str, root: str, pattern: str =
     writer = (message_stream(spark, source_dir, pattern, max_files_per_trigger).writeStream
               .foreachBatch(write)
               .option("checkpointLocation", posixpath.join(root, "_checkpoints", "ingest")))
-    return _trigger(writer, processing_time).start()
+    return with_trigger(writer, processing_time).start()
 
 
 def ingest_chat_stream(spark: SparkSession, data_dir: str, root: str | None = None,
                        pattern: str = LOG_TABLE, max_files_per_trigger: int | None = None) -> DataFrame:
     """Ingest the chat log into a durable message table; return that table."""
     base = job_root(spark, "ingest_chat_stream", data_dir, pattern, root)
-    _run(start_ingest(spark, data_dir, base, pattern, None, max_files_per_trigger))
-    stored = _read_or_empty(spark, posixpath.join(base, "messages"), STORED_SCHEMA)
+    run_to_end(start_ingest(spark, data_dir, base, pattern, None, max_files_per_trigger))
+    stored = read_or_empty(spark, posixpath.join(base, "messages"), STORED_SCHEMA)
     return stored.select(*MESSAGE_COLUMNS)
 
 
@@ -157,7 +167,7 @@ def start_alerts(spark: SparkSession, source_dir: str, root: str, terms: list[tu
     writer = (alerts.writeStream.format("parquet").outputMode("append")
               .option("path", posixpath.join(root, "alerts"))
               .option("checkpointLocation", posixpath.join(root, "_checkpoints", "alerts")))
-    return _trigger(writer, processing_time).start()
+    return with_trigger(writer, processing_time).start()
 
 
 def alert_job(spark: SparkSession, data_dir: str, root: str | None = None, terms_dir: str | None = None,
@@ -165,9 +175,9 @@ def alert_job(spark: SparkSession, data_dir: str, root: str | None = None, terms
     """Raise alerts over the chat log; return the alert table."""
     base = job_root(spark, "alert_job", data_dir, pattern, root)
     terms = M.watch_terms(spark, terms_dir or data_dir)
-    _run(start_alerts(spark, data_dir, base, terms, pattern, None, max_files_per_trigger))
+    run_to_end(start_alerts(spark, data_dir, base, terms, pattern, None, max_files_per_trigger))
     schema = T.StructType([CHAT_MESSAGES[c] for c in ALERT_COLUMNS])
-    return _read_or_empty(spark, posixpath.join(base, "alerts"), schema).select(*ALERT_COLUMNS)
+    return read_or_empty(spark, posixpath.join(base, "alerts"), schema).select(*ALERT_COLUMNS)
 
 
 # ------------------------------------------------------------ moderation
@@ -182,6 +192,7 @@ ACTION_SCHEMA = T.StructType([
     T.StructField("arrived_at", T.TimestampType()), T.StructField("tick_start", T.TimestampType()),
     T.StructField("username", T.StringType()), T.StructField("text", T.StringType()),
     T.StructField("is_alert", T.BooleanType()), T.StructField("to_delete", T.BooleanType()),
+    T.StructField("tick_day", T.DateType()),
 ])
 
 OFFENCE_SCHEMA = T.StructType([
@@ -218,11 +229,12 @@ def start_actions(spark: SparkSession, source_dir: str, root: str, terms: list[t
                               moderator, live_from)
     actions = (flagged.where(F.col("is_alert") | F.col("to_delete"))
                .withColumn("tick_start", M.tick_start(F.col("arrived_at")))
+               .withColumn("tick_day", F.to_date("tick_start"))
                .select(*[f.name for f in ACTION_SCHEMA.fields]))
-    writer = (once_only(actions).writeStream.format("parquet").outputMode("append")
+    writer = (once_only(actions).writeStream.format("parquet").outputMode("append").partitionBy("tick_day")
               .option("path", posixpath.join(root, "actions"))
               .option("checkpointLocation", posixpath.join(root, "_checkpoints", "actions")))
-    return _trigger(writer, processing_time).start()
+    return with_trigger(writer, processing_time).start()
 
 
 def action_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -244,7 +256,7 @@ def start_alert_table(actions: DataFrame, root: str, processing_time: str | None
               .writeStream.format("parquet").outputMode("append")
               .option("path", posixpath.join(root, "alerts"))
               .option("checkpointLocation", posixpath.join(root, "_checkpoints", "alert-table")))
-    return _trigger(writer, processing_time).start()
+    return with_trigger(writer, processing_time).start()
 
 
 def start_offences(deleted: DataFrame, root: str,
@@ -252,13 +264,15 @@ def start_offences(deleted: DataFrame, root: str,
     """Offence groups and warning lines of every tick that receives deletions.
 
     A batch names the (room, tick) pairs that changed; each of them is
-    aggregated anew from the actions table under ``root`` and written whole,
-    so warnings need not wait for later messages.
+    aggregated anew from their days of the actions table under ``root`` and
+    written whole, so warnings need not wait for later messages.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         changed = batch.select("room_id", "tick_start").distinct()
-        actions = _read_or_empty(session, posixpath.join(root, "actions"), ACTION_SCHEMA)
+        days = [row.tick_day for row in batch.select("tick_day").distinct().collect()]
+        actions = read_or_empty(session, posixpath.join(root, "actions"), ACTION_SCHEMA).where(
+            F.col("tick_day").isin(days))
         whole = (actions.where(F.col("to_delete")).join(changed, ["room_id", "tick_start"], "left_semi")
                  .groupBy("room_id", "tick_start", "username").agg(*M.offence_aggregates()).persist())
         _write_batch(whole.select("room_id", "tick_start", "username", "offences", "msg_ids",
@@ -269,7 +283,7 @@ def start_offences(deleted: DataFrame, root: str,
 
     writer = (deleted.writeStream.foreachBatch(write)
               .option("checkpointLocation", posixpath.join(root, "_checkpoints", "offences")))
-    return _trigger(writer, processing_time).start()
+    return with_trigger(writer, processing_time).start()
 
 
 def newest_ticks(versions: DataFrame) -> DataFrame:
@@ -289,12 +303,12 @@ def start_running_offences(deleted: DataFrame, root: str,
               .foreachBatch(lambda batch, batch_id: _write_batch(
                   batch, posixpath.join(root, "running"), batch_id))
               .option("checkpointLocation", posixpath.join(root, "_checkpoints", "running")))
-    return _trigger(writer, processing_time).start()
+    return with_trigger(writer, processing_time).start()
 
 
 def latest_running_offences(spark: SparkSession, root: str) -> DataFrame:
     """Current lifetime counts from the update log (counts only grow)."""
-    updates = _read_or_empty(spark, posixpath.join(root, "running"), RUNNING_SCHEMA)
+    updates = read_or_empty(spark, posixpath.join(root, "running"), RUNNING_SCHEMA)
     return updates.groupBy("room_id", "username").agg(
         F.max("offences").alias("offences"), F.max("last_arrival").alias("last_arrival"))
 
@@ -307,7 +321,7 @@ def running_offences(spark: SparkSession, data_dir: str, root: str | None = None
     terms = M.watch_terms(spark, terms_dir or data_dir)
     deleted = _flagged_stream(spark, data_dir, terms, pattern, max_files_per_trigger,
                               M.MODERATOR, M.LIVE_FROM).where(F.col("to_delete"))
-    _run(start_running_offences(once_only(deleted), base))
+    run_to_end(start_running_offences(once_only(deleted), base))
     return latest_running_offences(spark, base)
 
 
@@ -322,25 +336,25 @@ def moderation_job(spark: SparkSession, data_dir: str, root: str | None = None,
     """
     base = job_root(spark, "moderation_job", data_dir, pattern, root)
     terms = M.watch_terms(spark, terms_dir or data_dir)
-    _run(start_actions(spark, data_dir, base, terms, pattern, None, max_files_per_trigger))
+    run_to_end(start_actions(spark, data_dir, base, terms, pattern, None, max_files_per_trigger))
     running = [start_alert_table(action_stream(spark, base), base),
                start_offences(deletion_stream(spark, base), base),
                start_running_offences(deletion_stream(spark, base), base)]
     for query in running:
-        _run(query)
+        run_to_end(query)
     return moderation_outputs(spark, base)["deletions"]
 
 
 def moderation_outputs(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The tables a moderation run wrote under ``root``."""
-    actions = _read_or_empty(spark, posixpath.join(root, "actions"), ACTION_SCHEMA)
+    actions = read_or_empty(spark, posixpath.join(root, "actions"), ACTION_SCHEMA)
     return {
-        "alerts": _read_or_empty(spark, posixpath.join(root, "alerts"), T.StructType(
+        "alerts": read_or_empty(spark, posixpath.join(root, "alerts"), T.StructType(
             [CHAT_MESSAGES[c] for c in ALERT_COLUMNS])),
         "deletions": actions.where(F.col("to_delete")).select(
             "msg_id", "room_id", "tick_start", "username", "text"),
-        "offences": newest_ticks(_read_or_empty(spark, posixpath.join(root, "offences"), OFFENCE_SCHEMA)),
-        "warnings": newest_ticks(_read_or_empty(spark, posixpath.join(root, "warnings"), WARNING_SCHEMA)),
+        "offences": newest_ticks(read_or_empty(spark, posixpath.join(root, "offences"), OFFENCE_SCHEMA)),
+        "warnings": newest_ticks(read_or_empty(spark, posixpath.join(root, "warnings"), WARNING_SCHEMA)),
         "running": latest_running_offences(spark, root),
     }
 
