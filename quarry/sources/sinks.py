@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -61,3 +62,25 @@ def merge_by_key(df: DataFrame, path: str, key: str, buckets: int = 64) -> DataF
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("key_bucket").parquet(path))
     return spark.read.parquet(path).drop("key_bucket")
+
+
+class Steps:
+    """Tables between the rounds of an iterative job, in a shared folder of their own.
+
+    A table read back has its true size.  A checkpoint keeps the estimate of the plan
+    behind it, and joins multiply estimates, so these explode after a few rounds.
+    """
+
+    def __init__(self, spark: SparkSession, job: str) -> None:
+        self.spark, self.folder, self.count = spark, work_path(spark, "steps", job, uuid.uuid4().hex), 0
+
+    def store(self, df: DataFrame) -> DataFrame:
+        self.count += 1
+        path = posixpath.join(self.folder, str(self.count))
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def remove(self) -> None:
+        """Delete all tables stored here; nothing may read them any more."""
+        place = self.spark._jvm.org.apache.hadoop.fs.Path(self.folder)
+        place.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(place, True)
