@@ -12,7 +12,8 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from quarry.llm import batches
 from quarry.sources.tables import table_path
@@ -95,7 +96,7 @@ def edited_likeness(docs: DataFrame) -> DataFrame:
 
     The edit needs the next document by id.  Texts are sorted across the
     cluster; every partition compares neighbours as they stream by, and its
-    first and last texts, two per partition, are linked in a second small step.
+    first text is joined to the last one of the partition before it.
     Null texts are empty; after the last document comes the first.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
@@ -105,7 +106,8 @@ def edited_likeness(docs: DataFrame) -> DataFrame:
         return pa.RecordBatch.from_arrays(
             [pa.array([doc_id], pa.int64()), *(pa.nulls(1, t) for t in (
                 pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64())),
-             pa.array([text]), pa.array([is_last])], names=[*names, "open_text", "is_last"])
+             pa.array([text]), pa.array([is_last]), pa.array([TaskContext.get().partitionId()], pa.int32())],
+            names=[*names, "open_text", "is_last", "part"])
 
     def neighbours(stream):
         held = None
@@ -119,30 +121,26 @@ def edited_likeness(docs: DataFrame) -> DataFrame:
                 high = min(low + 256, len(ids) - 1)
                 done = _compare(ids[low:high], own[low:high], own[low + 1:high + 1])
                 yield pa.RecordBatch.from_arrays(
-                    [*done, pa.nulls(high - low, pa.string()), pa.nulls(high - low, pa.bool_())],
-                    names=[*names, "open_text", "is_last"])
+                    [*done, *(pa.nulls(high - low, t) for t in (pa.string(), pa.bool_(), pa.int32()))],
+                    names=[*names, "open_text", "is_last", "part"])
             held = (ids[-1], own[-1]) if ids else held
         if held is not None:
             yield open_end(*held, True)
 
     def link(stream):
-        first = last = None
         for batch in stream:
-            for doc_id, text, is_last in zip(*(batch.column(i).to_pylist() for i in range(3))):
-                if is_last:
-                    last = (doc_id, text)
-                    continue
-                if last is not None:
-                    yield pa.RecordBatch.from_arrays(_compare([last[0]], [last[1]], [text]), names=names)
-                first = first or (doc_id, text)
-        if last is not None:
-            yield pa.RecordBatch.from_arrays(_compare([last[0]], [last[1]], [first[1]]), names=names)
+            yield pa.RecordBatch.from_arrays(_compare(*(batch.column(i).to_pylist() for i in range(3))), names=names)
 
     parts = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text").mapInArrow(
-        neighbours, RESULT + ", open_text string, is_last boolean")
+        neighbours, RESULT + ", open_text string, is_last boolean, part int")
     parts = batches.stored(parts, "fingerprints")
-    ends = parts.where("is_last is not null").select("doc_id", "open_text", "is_last")
-    linked = ends.repartition(1).sortWithinPartitions("doc_id", "is_last").mapInArrow(link, RESULT)
+    # One number per partition that has rows; the first one follows the last.
+    lasts = parts.where("is_last").select("doc_id", "open_text", "part")
+    numbers = lasts.select("part", F.coalesce(
+        F.lead("part").over(Window.orderBy("part")), F.min("part").over(Window.partitionBy())).alias("follower"))
+    firsts = parts.where("not is_last").select(F.col("part").alias("follower"), F.col("open_text").alias("next_text"))
+    linked = lasts.join(numbers, "part").join(firsts, "follower").select("doc_id", "open_text", "next_text").mapInArrow(
+        link, RESULT)
     return parts.where("is_last is null").select(*names).unionByName(linked)
 
 

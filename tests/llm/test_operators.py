@@ -238,3 +238,20 @@ def test_batches_are_handed_on_in_slices_of_bounded_text(monkeypatch):
     assert [t for s in slices for t in s.column("text").to_pylist()] == texts
     assert [s.num_rows for s in slices] == [3, 1, 2, 1]
     assert list(batches.text_slices(batch.slice(0, 0), 1)) == []
+
+
+def test_fingerprints_link_texts_across_partitions(spark):
+    """Every text meets its follower, the last one the first, however the documents are spread."""
+    texts = {i * 7: f"text {i} " * (i % 5) for i in range(40)}
+    order = sorted(texts)
+    expected = {i: hashlib.sha256(fingerprints.edited(texts[i], texts[after]).encode()).hexdigest()
+                for i, after in zip(order, [*order[1:], order[0]])}
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    try:
+        for merge in ("false", "true"):
+            spark.conf.set(name, merge)
+            docs = spark.createDataFrame([*texts.items()], "doc_id long, text string").repartition(5)
+            assert {r.doc_id: r.edited_sha256 for r in fingerprints.edited_likeness(docs).collect()} == expected
+    finally:
+        spark.conf.set(name, before)
