@@ -6,9 +6,11 @@ in a document of smaller id, or before it in the same one.
 Equal strings must meet before they can be compared.  Every string of ``SPAN``
 bytes is therefore filed under the least hashed ``GRAM``-byte piece inside it, a
 choice that depends on the string alone; neighbouring strings mostly share it.
-Only pieces that occur twice matter.  The strings filed under one piece are
-brought together.  Where they differ, hashes rule out the strings that occur once,
-and a suffix order of what is left finds which of them occur earlier.
+Only pieces that occur twice matter.  A short phrase that stands in very many texts
+would bring all its surroundings together, so strings with a frequent piece are filed
+under a longer one, which reaches beyond the phrase.  The strings filed under one piece
+are brought together.  Where they differ, hashes rule out the strings that occur
+once, and a suffix order of what is left finds which of them occur earlier.
 """
 
 from __future__ import annotations
@@ -25,8 +27,15 @@ from quarry.sources.tables import table_path
 
 SPAN = 100
 GRAM = 32
+#: Length of the pieces by which strings with a frequent piece are filed.
+LONG_GRAM = 84
 #: Text is gathered up to this size before its suffixes are ordered.
 SORTED_BYTES = 1 << 16
+#: A piece is frequent if more rows of neighbouring strings than this are filed under it.
+FREQUENT = 10_000
+#: Every task knows this many frequent pieces at most (1.6 MB), those with the most rows.
+#: Strings of further ones stay together, which gives the same result.
+KNOWN_FREQUENT = 200_000
 
 _PLACE = np.uint64((1 << 24) - 1)
 
@@ -79,52 +88,127 @@ def _marks(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "id long, start long, starts int, piece long")
 
 
-def _repeated(marks: DataFrame) -> DataFrame:
-    """The rows of ``marks`` whose piece occurs in another row too."""
+def _repeated(marks: DataFrame, frequent: int) -> DataFrame:
+    """The rows of ``marks`` whose piece occurs in another row too.
+
+    A piece with more than ``frequent`` rows has one more, with their number as
+    ``start`` and without an ``id``.
+    """
+    names = marks.columns
+
+    def counted(pieces, sizes):
+        many = sizes > frequent
+        return pa.RecordBatch.from_arrays([
+            pa.nulls(int(many.sum()), pa.int64()), pa.array(sizes[many], pa.int64()),
+            pa.array(np.zeros(many.sum()), pa.int32()), pa.array(pieces[many])], names=names)
 
     def run(stream):
-        held = None  # the last row so far, and whether its piece came before
+        held = None  # the last row so far, and how many rows of its piece came before it
         for batch in stream:
             if not batch.num_rows:
                 continue
             if held is not None:
                 batch = pa.concat_batches([held[0], batch])
             piece = batch.column(3).to_numpy()
-            same = piece[1:] == piece[:-1]
-            keep = np.concatenate([[held is not None and held[1]], same])
-            keep[:-1] |= same
-            held = batch.slice(batch.num_rows - 1), bool(keep[-1])
+            groups = np.flatnonzero(np.append(True, piece[1:] != piece[:-1]))
+            sizes = np.diff(np.append(groups, len(piece)))
+            earlier = held[1] if held is not None else 0
+            keep = np.repeat(sizes > 1, sizes)
+            keep[:sizes[0]] |= earlier > 0
+            sizes[0] += earlier
             yield batch.slice(0, batch.num_rows - 1).filter(pa.array(keep[:-1]))
+            yield counted(piece[groups[:-1]], sizes[:-1])
+            held = batch.slice(batch.num_rows - 1), int(sizes[-1]) - 1
         if held is not None and held[1]:
             yield held[0]
+            yield counted(held[0].column(3).to_numpy(), np.array([held[1] + 1]))
 
     return marks.repartition("piece").sortWithinPartitions("piece").mapInArrow(run, marks.schema)
 
 
-def _strings(docs: DataFrame, marks: DataFrame) -> DataFrame:
-    """The bytes that each row of ``marks`` covers."""
+def refiled(texts: list[bytes]):
+    """Yields (text, first start, number of starts, hash of the piece) of neighbouring strings.
+
+    Each text holds strings filed under one piece; they are filed by ``LONG_GRAM`` bytes.
+    """
+    longest, pieces = 2 * SPAN - GRAM, SPAN - LONG_GRAM + 1
+    step = batches.CHUNK_BYTES // longest
+    for low in range(0, len(texts), step):
+        part = texts[low:low + step]
+        data = np.frombuffer(b"".join(t.ljust(longest, b"\0") for t in part), np.uint8)
+        places = np.arange(longest - LONG_GRAM + 1)
+        begin = (np.arange(len(part))[:, None] * longest + places).ravel()
+        hashes = batches.range_hashes(batches.prefix_sums(data, batches.BYTE_VALUE), begin, begin + LONG_GRAM)
+        hashes = hashes.reshape(len(part), -1)
+        ranks = hashes & ~_PLACE | places.astype(np.uint64)
+        least = np.lib.stride_tricks.sliding_window_view(ranks, pieces, axis=1).min(axis=2) & _PLACE
+        starts = np.array([len(t) for t in part]) - SPAN + 1
+        row, start = np.nonzero(np.arange(least.shape[1]) < starts[:, None])
+        piece = least[row, start].astype(np.int64)
+        first = np.flatnonzero(np.append(True, (row[1:] != row[:-1]) | (piece[1:] != piece[:-1])))
+        yield (low + row[first], start[first], np.diff(np.append(first, len(row))),
+               hashes[row[first], piece[first]])
+
+
+def _strings(docs: DataFrame, marks: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """The bytes that each row of ``marks`` covers, by piece.
+
+    Of rows with equal bytes in one batch, only the first keeps them.  The others are
+    known to repeat it; they become joint spans without bytes, dealt by document.
+    ``frequent`` holds the hashes of frequent pieces, ascending.
+    """
     wanted = marks.groupBy("id").agg(F.collect_list(F.struct("start", "starts", "piece")).alias("wanted"))
+    names = ["piece", "id", "start", "end", "bytes"]
+
+    def rows(piece, ids, start, end, texts):
+        for low in range(0, len(ids), 20_000):
+            part = slice(low, low + 20_000)
+            yield pa.RecordBatch.from_arrays(
+                [*(pa.array(c[part], pa.int64()) for c in (piece, ids, start, end)), pa.array(texts[part], pa.binary())],
+                names=names)
 
     def run(stream):
         for batch in stream:
             data, offsets = batches.text_bytes(batch.column("text"))
             data, lists = data.tobytes(), batch.column("wanted")
             bounds, items = lists.offsets.to_numpy(), lists.values
-            start, starts = (items.field(i).to_numpy() for i in (0, 1))
+            start, starts, piece = (items.field(i).to_numpy()[bounds[0]:bounds[-1]] for i in range(3))
             row = np.repeat(np.arange(batch.num_rows), np.diff(bounds))
-            chosen = slice(bounds[0], bounds[-1])
-            begin = (offsets[row] + start[chosen]).tolist()
-            end = (offsets[row] + start[chosen] + starts[chosen] + SPAN - 1).tolist()
-            for low in range(0, len(row), 20_000):
-                part = slice(low, low + 20_000)
-                yield pa.RecordBatch.from_arrays([
-                    items.field(2)[chosen][part], batch.column("id").take(pa.array(row[part])),
-                    pa.array(start[chosen][part]),
-                    pa.array([data[b:e] for b, e in zip(begin[part], end[part])], pa.binary())],
-                    names=["piece", "id", "start", "bytes"])
+            ids = batch.column("id").to_numpy()[row]
+            order = np.lexsort((start, ids))
+            ids, start, piece, begin = (x[order] for x in (ids, start, piece, offsets[row]))
+            end = start + starts[order] + SPAN - 1
+
+            seen, texts, new = set(), [], np.ones(len(ids), bool)
+            for k, (b, e) in enumerate(zip((begin + start).tolist(), (begin + end).tolist())):
+                text = data[b:e]
+                if text in seen:
+                    new[k] = False
+                else:
+                    seen.add(text)
+                    texts.append(text)
+            known, first, last = ids[~new], start[~new], end[~new]
+            if len(known):
+                apart = (known[1:] != known[:-1]) | (first[1:] > last[:-1])
+                opens, closes = np.append(True, apart), np.append(apart, True)
+                yield from rows(known[opens], known[opens], first[opens], last[closes], [None] * int(opens.sum()))
+
+            ids, start, end, piece = ids[new], start[new], end[new], piece[new]
+            if len(frequent):
+                hashes = piece.view(np.uint64)
+                hot = frequent[np.minimum(np.searchsorted(frequent, hashes), len(frequent) - 1)] == hashes
+                places = np.flatnonzero(hot)
+                crowded = [texts[k] for k in places.tolist()]
+                for text, low, count, other in refiled(crowded):
+                    k, high = places[text], low + count + SPAN - 1
+                    yield from rows(other.view(np.int64), ids[k], start[k] + low, start[k] + high, [
+                        crowded[t][b:e] for t, b, e in zip(text.tolist(), low.tolist(), high.tolist())])
+                texts = [texts[k] for k in np.flatnonzero(~hot).tolist()]
+                ids, start, end, piece = (x[~hot] for x in (ids, start, end, piece))
+            yield from rows(piece, ids, start, end, texts)
 
     return docs.join(wanted, "id").select("id", "text", "wanted").mapInArrow(
-        run, "piece long, id long, start long, bytes binary")
+        run, "piece long, id long, start long, end long, bytes binary")
 
 
 def recurring_parts(texts: list[bytes]) -> list[tuple[int, int, int]]:
@@ -218,14 +302,17 @@ def _spans(strings: DataFrame) -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["id", "first", "end"])
 
         for batch in stream:
-            for key, i, start, text in zip(*(batch.column(c).to_pylist() for c in range(4))):
+            for key, i, start, end, text in zip(*(column.to_pylist() for column in batch.columns)):
+                if text is None:
+                    out.append((i, start, end))
+                    continue
                 if key != piece:
                     close()
                     piece = key
                     if size >= SORTED_BYTES:
                         sort()
                 if text in group:
-                    out.append((i, start, start + len(text)))
+                    out.append((i, start, end))
                 else:
                     group[text] = (i, start)
             yield result()
@@ -248,15 +335,20 @@ def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
+                   frequent: int = FREQUENT) -> DataFrame:
     """``id`` and ``spans`` (array of ``first``, ``end`` in bytes) of documents that repeat earlier text.
 
     Ids order the documents and must be unique; rows without one are left out.
+    ``frequent`` only decides how the work is dealt out; the result doesn't depend on it.
     """
     docs = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null")
     scratch = batches.Scratch(docs.sparkSession)
-    marks = scratch.store(_repeated(_marks(docs)), "repeated-pieces")
-    spans = batches.stored(_spans(_strings(docs, marks)).groupBy("id").agg(
+    marks = scratch.store(_repeated(_marks(docs), frequent), "repeated-pieces")
+    crowded = (marks.where("id is null").orderBy(F.desc("start")).select("piece").limit(KNOWN_FREQUENT)
+               .toArrow()["piece"].to_numpy())
+    strings = _strings(docs, marks.where("id is not null"), np.sort(crowded.view(np.uint64)))
+    spans = batches.stored(_spans(strings).groupBy("id").agg(
         F.collect_list(F.struct("first", "end")).alias("spans")), "repeats")
     scratch.remove("repeated-pieces")
     return spans

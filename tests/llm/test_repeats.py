@@ -1,0 +1,60 @@
+"""Repeated passages where phrases are common to many texts; all texts are made up here."""
+
+import random
+from collections import Counter, defaultdict
+
+import numpy as np
+import pytest
+
+from quarry.llm import repeats
+
+
+@pytest.fixture(scope="module")
+def texts():
+    draw = random.Random(5)
+    noise = lambda n: "".join(draw.choice("abcdefgh ") for _ in range(n))
+    phrases = [noise(n) for n in (40, 80, 99, 100, 160)]
+    texts = [noise(draw.randrange(150)) + draw.choice(phrases) + noise(draw.randrange(150)) + draw.choice(phrases)
+             for _ in range(150)]
+    return texts + texts[:40] + [phrases[4] * 5, "z" * 500, "z" * 400, None, ""]
+
+
+def removed(texts):
+    seen, out = set(), {}
+    for i, text in enumerate(texts):
+        data, spans = (text or "").encode(), []
+        for at in range(len(data) - 99):
+            if data[at:at + 100] in seen:
+                spans.append((at, at + 100))
+            seen.add(data[at:at + 100])
+        out[i] = repeats.merged(spans)
+    return out
+
+
+@pytest.mark.parametrize("frequent", [1, 5, 60, repeats.FREQUENT])
+def test_common_phrases_equal_brute_force(spark, texts, frequent):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.id: repeats.merged([(s["first"], s["end"]) for s in r.spans])
+             for r in repeats.repeated_spans(docs, frequent=frequent).collect()}
+    assert {i: found.get(i, []) for i in range(len(texts))} == removed(texts)
+
+
+def test_a_phrase_in_every_text_is_spread_over_many_pieces():
+    draw = random.Random(6)
+    noise = lambda: bytes(draw.randrange(97, 123) for _ in range(70))
+    phrase = noise()
+    texts = [noise() + phrase + noise() for _ in range(2000)]
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    offsets = np.arange(len(texts) + 1) * 210
+    filed = defaultdict(list)
+    for rows, starts, counts, pieces in repeats.filed_strings(data, offsets):
+        for row, start, count, piece in zip(*(x.tolist() for x in (rows, starts, counts, pieces))):
+            filed[piece].append(texts[row][start:start + count + 99])
+    crowded = max(filed.values(), key=len)
+    assert len(crowded) > 500
+    again, total = Counter(), 0
+    for _, _, counts, pieces in repeats.refiled(crowded):
+        total += counts.sum()
+        again.update(pieces.tolist())
+    assert total == sum(len(text) - 99 for text in crowded)
+    assert max(again.values()) == 1
