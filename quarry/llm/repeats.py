@@ -345,6 +345,7 @@ def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     docs = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null")
     scratch = batches.Scratch(docs.sparkSession)
     marks = scratch.store(_repeated(_marks(docs), frequent), "repeated-pieces")
+    batches.give_back_disk(docs.sparkSession)
     crowded = (marks.where("id is null").orderBy(F.desc("start")).select("piece").limit(KNOWN_FREQUENT)
                .toArrow()["piece"].to_numpy())
     strings = _strings(docs, marks.where("id is not null"), np.sort(crowded.view(np.uint64)))
