@@ -9,7 +9,6 @@ batch are hashed with a handful of NumPy calls.
 from __future__ import annotations
 
 import ctypes
-import gc
 import uuid
 from collections.abc import Callable, Iterator
 
@@ -193,15 +192,6 @@ def give_back_memory() -> None:
         trim(0)
 
 
-def give_back_disk(spark: SparkSession) -> None:
-    """Have Spark delete the shuffle files of finished steps now.
-
-    It does so once the JVM finds that nothing refers to them, which may take long.
-    """
-    gc.collect()  # Python's references hold the JVM's
-    spark._jvm.System.gc()
-
-
 def with_columns_of(df: DataFrame, text: str, fields: list[StructField],
                     compute: Callable[[pa.Array], list[pa.Array]]) -> DataFrame:
     """``df`` with new columns that ``compute`` derives from batches of ``text``.
