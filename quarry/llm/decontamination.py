@@ -23,6 +23,9 @@ WINDOW = 13
 SLOP = 2
 SEGMENT_BYTES = 4 << 20
 BLOCK_BYTES = 8 << 20
+#: Phrases, and candidate places, that are looked at together; bounds a task's memory.
+PHRASES = 1 << 14
+CANDIDATES = 1 << 18
 #: Free positions between documents, so that no phrase reaches across.
 GAP = 2 * WINDOW + 2 * SLOP
 
@@ -70,42 +73,50 @@ def invert(words: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarra
             (keys & 0xFFFFFFFF).astype(np.uint32))
 
 
-def item_windows(ids: list, texts: pa.Array, window: int = WINDOW) -> tuple[np.ndarray, ...]:
-    """Word hashes (one row per window), lengths and item positions of all windows."""
+def item_windows(texts: pa.Array, window: int = WINDOW) -> tuple[np.ndarray, ...]:
+    """Word hashes of all items, and the first word, length and item of every window."""
     words, rows = batches.word_hashes(*batches.text_bytes(texts))
-    phrases, lengths, items = [], [], []
-    for i, (low, high) in enumerate(zip(rows[:-1], rows[1:])):
-        for start in range(low, max(high - window + 1, low + (high > low))):
-            phrase = words[start:min(start + window, high)]
-            phrases.append(np.pad(phrase, (0, window - len(phrase))))
-            lengths.append(len(phrase))
-            items.append(i)
-    return (np.array(phrases, np.uint64).reshape(-1, window), np.array(lengths, np.int64),
-            np.array(items, np.int64))
+    sizes = np.diff(rows)
+    each = np.where(sizes > 0, np.maximum(sizes - window + 1, 1), 0)
+    items = np.repeat(np.arange(len(sizes)), each)
+    starts = np.arange(len(items)) + np.repeat(rows[:-1] - np.cumsum(each) + each, each)
+    return words, starts.astype(np.int32), np.minimum(sizes, window)[items].astype(np.int32), items.astype(np.int32)
 
 
-def search_segment(terms, lists, postings, phrases, lengths, slop):
-    """Places where phrases occur: (phrase, position, exact) for every match.
+def search_segment(terms, lists, postings, windows, window, slop):
+    """Yields places where phrases occur: (phrase, position, exact) for every match.
 
     Every word must lie within ``slop`` words of its place in the phrase,
     counted from the phrase's rarest word; ``exact`` marks literal matches.
+    Phrases are taken in parts, so memory doesn't grow with the number of items.
     """
-    none = np.zeros(0, np.int64)
-    if not len(terms) or not len(phrases):
-        return none, none, none.astype(bool)
-    real = np.arange(phrases.shape[1]) < lengths[:, None]
-    at = np.minimum(np.searchsorted(terms, phrases), len(terms) - 1)
-    sizes = np.where(terms[at] == phrases, lists[at + 1] - lists[at], 0)
-    order = np.argsort(np.where(real, sizes, np.iinfo(np.int64).max), axis=1, kind="stable")
-    alive = np.flatnonzero((sizes > 0).all(axis=1, where=real))
+    words, starts, lengths, _ = windows
+    if not len(terms):
+        return
+    keys = (np.repeat(np.arange(len(terms)), np.diff(lists)) << 32) | postings
+    for low in range(0, len(starts), PHRASES):
+        inside = np.arange(window)
+        real = inside < lengths[low:low + PHRASES, None]
+        phrases = words[np.minimum(starts[low:low + PHRASES, None] + inside, len(words) - 1)]
+        at = np.minimum(np.searchsorted(terms, phrases), len(terms) - 1)
+        sizes = np.where(terms[at] == phrases, lists[at + 1] - lists[at], 0)
+        order = np.argsort(np.where(real, sizes, np.iinfo(np.int64).max), axis=1, kind="stable")
+        alive = np.flatnonzero((sizes > 0).all(axis=1, where=real))
+        totals = np.cumsum(sizes[alive, order[alive, 0]])
+        for part in np.split(alive, np.flatnonzero(np.diff(totals // CANDIDATES)) + 1):
+            phrase, place, exact = _intersected(part, at, real, order, sizes, lists, postings, keys, slop)
+            yield low + phrase, place, exact
+
+
+def _intersected(alive, at, real, order, sizes, lists, postings, keys, slop):
+    """Matches of the phrases ``alive``: places of their rarest words that the other lists confirm."""
     rarest = order[alive, 0]
     count = sizes[alive, rarest]
     phrase = np.repeat(alive, count)
     begin = lists[at[alive, rarest]] - (np.cumsum(count) - count)
     place = postings[np.repeat(begin, count) + np.arange(count.sum())] - np.repeat(rarest, count)
-    keys = (np.repeat(np.arange(len(terms)), np.diff(lists)) << 32) | postings
     exact = place >= 0
-    for k in range(1, phrases.shape[1]):
+    for k in range(1, order.shape[1]):
         j = order[phrase, k]
         wanted = place + j
         term = at[phrase, j] << 32
@@ -120,9 +131,10 @@ def search_segment(terms, lists, postings, phrases, lengths, slop):
     return phrase, place, exact
 
 
-def _search_block(index: DataFrame, ids: list[str], windows, slop: int) -> DataFrame:
+def _search_block(index: DataFrame, ids: list[str], windows, window: int, slop: int) -> DataFrame:
     """Per indexed document: words, hit words, items found and items nearby."""
-    phrases, lengths, items = windows
+    _, _, lengths, items = windows
+    none = np.zeros(0, np.int64)
     names = np.array(ids, object)
     id_type = index.schema["doc_ids"].dataType.elementType
     schema = StructType([
@@ -136,8 +148,9 @@ def _search_block(index: DataFrame, ids: list[str], windows, slop: int) -> DataF
                 rows, terms, lists, postings = (
                     np.frombuffer(batch.column(c)[k].as_buffer(), t)
                     for c, t in ((2, np.int64), (3, np.uint64), (4, np.int32), (5, np.uint32)))
-                phrase, place, exact = search_segment(
-                    terms, lists.astype(np.int64), postings.astype(np.int64), phrases, lengths, slop)
+                matches = search_segment(
+                    terms, lists.astype(np.int64), postings.astype(np.int64), windows, window, slop)
+                phrase, place, exact = map(np.concatenate, zip((none, none, none.astype(bool)), *matches))
                 starts = rows[:-1] + GAP * np.arange(len(rows) - 1)
                 n = len(starts)
                 row = np.searchsorted(starts, np.maximum(place, 0), "right") - 1
@@ -184,7 +197,7 @@ def search_index(index: DataFrame, items: DataFrame, item_id: str = "item_id", t
         part = items.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block).toArrow()
         ids = part["id"].to_pylist()
         texts = pa.concat_arrays(part["text"].chunks or [pa.array([], pa.string())])
-        hits = _search_block(index, ids, item_windows(ids, texts, window), slop)
+        hits = _search_block(index, ids, item_windows(texts, window), window, slop)
         found = hits if found is None else found.unionByName(hits)
     merged = found.groupBy("segment", "row").agg(
         F.first("doc_id").alias("doc_id"), F.first("n_words").alias("n_words"),

@@ -40,6 +40,19 @@ def words_of(text):
     return WORD.findall("".join(c.lower() if c < "\x80" else c for c in text or ""))
 
 
+def test_searching_in_parts_finds_the_same(monkeypatch):
+    data, offsets = batches.text_bytes(pa.array(TEXTS[:10]))
+    words, _ = batches.word_hashes(data, offsets)
+    index = [x.astype(t) for x, t in zip(decontamination.invert(words, np.arange(len(words))), (np.uint64, int, int))]
+    windows = decontamination.item_windows(pa.array([LONG[300:700], "River", None, "", sentence(20)]))
+    found = lambda: sorted(match for part in decontamination.search_segment(*index, windows, 13, 2)
+                           for match in zip(*(x.tolist() for x in part)))
+    whole = found()
+    monkeypatch.setattr(decontamination, "PHRASES", 7)
+    monkeypatch.setattr(decontamination, "CANDIDATES", 5)
+    assert whole and found() == whole
+
+
 def test_contamination_equals_brute_force(spark, docs):
     items = [("1", LONG[300:700]), ("1", LONG[300:700]), ("2", "River"), ("10", None), ("3", ""), (None, LONG),
              ("4", " ".join(words_of(TEXTS[8])[5:16])), ("5", sentence(20))]
