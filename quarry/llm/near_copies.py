@@ -7,7 +7,9 @@ where thousands are alike.  A pair's values are then compared a few at a time,
 and the pair is dropped as soon as the agreements seen so far make it too
 unlikely that it reaches the threshold.  The pairs that survive are verified on
 their full n-gram sets.  Where members of a bucket are still in different groups
-after that, they are compared with one another, in blocks over many tasks.
+after that, they are compared with one another, in blocks over many tasks.  Every
+similar pair now lies within a group; the groups' texts are compared in blocks as
+well, with the same early drops, to count every text's links.
 """
 
 from __future__ import annotations
@@ -28,10 +30,12 @@ THRESHOLD = 0.8
 BAND_VALUES = 4
 BANDS = 20
 #: A pair is dropped when the chance that it reaches the threshold is below this.
-TOLERANCE = 1e-4
+TOLERANCE = 1e-6
 STEP = 10
 #: A bucket's members are compared with one another in parts of about this many bytes of n-gram sets.
 PART_BYTES = 1 << 20
+#: The same for the texts of a group, of which each is sent once per part.
+GROUP_PART_BYTES = 4 << 20
 
 _SEEDS = batches.random_values(11, BAND_VALUES * BANDS).astype(np.uint32) | np.uint32(1)
 _SHIFTS = (batches.random_values(12, BAND_VALUES * BANDS) >> np.uint64(32)).astype(np.uint32)
@@ -192,21 +196,99 @@ def _remaining_links(buckets: DataFrame, pairs: DataFrame, sets: DataFrame, thre
         link, "a long, b long, similarity double").distinct()
 
 
+def link_counts(parts: np.ndarray, signed: np.ndarray, sets: list[np.ndarray], threshold: float) -> np.ndarray:
+    """How many of the others each text is similar to.
+
+    If the texts are of two ``parts``, only pairs across them are compared.
+    """
+    order = np.argsort([len(x) for x in sets], kind="stable")
+    parts, signed, sets = parts[order], signed[order], [sets[i] for i in order]
+    sizes = np.array([len(x) for x in sets])
+    codes = np.split(np.unique(np.concatenate(sets), return_inverse=True)[1].astype(np.int32), np.cumsum(sizes)[:-1])
+    own, across, least = np.zeros(sizes.sum(), bool), parts.min() < parts.max(), least_agreements(threshold)
+    counts = np.zeros(len(sets), np.int64)
+    for i in range(len(sets)):
+        live = np.arange(i + 1, np.searchsorted(sizes, sizes[i] / threshold + 1e-6, "right"))
+        if across:
+            live = live[parts[live] != parts[i]]
+        agreed = np.zeros(len(live), np.int64)
+        for k, need in enumerate(least):
+            part = slice(k * STEP, (k + 1) * STEP)
+            agreed += (signed[live, part] == signed[i, part]).sum(axis=1)
+            live, agreed = live[agreed >= need], agreed[agreed >= need]
+        if len(live):
+            own[codes[i]] = True
+            starts = np.cumsum(sizes[live]) - sizes[live]
+            common = np.add.reduceat(own[np.concatenate([codes[j] for j in live])], starts, dtype=np.int64)
+            own[codes[i]] = False
+            live = live[common >= threshold * (sizes[i] + sizes[live] - common)]
+            counts[live] += 1
+            counts[i] += len(live)
+    out = np.zeros(len(sets), np.int64)
+    out[order] = counts
+    return out
+
+
+def _all_link_counts(classes: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """``id`` and ``n_links`` of all texts in groups; ``classes`` is the groups' ``components``.
+
+    Counts are formed where pairs are compared, so rows grow with texts and not with
+    pairs.  Large groups are cut into parts, and every two parts meet in a task.
+    """
+    classes = classes.unionByName(classes.select(F.col("root").alias("id"), "root").distinct())
+    parts = classes.join(sets.select("id", F.length("shingles").alias("bytes")), "id").groupBy("root").agg(
+        F.count("*").alias("texts"), F.ceil(F.sum("bytes") / GROUP_PART_BYTES).cast("int").alias("parts"))
+    classes = classes.join(parts, "root")
+    blocks = classes.where("texts > 2").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")).select(
+        "id", "root", "part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")).select(
+        "id", "root", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+
+    def count(table: pa.Table) -> pa.Table:
+        parts = table["part"].to_numpy()
+        if table["low"][0] != table["high"][0] and parts.min() == parts.max():
+            counts = np.zeros(len(parts), np.int64)  # the other part is empty
+        else:
+            signed = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint32).reshape(-1, len(_SEEDS))
+            counts = link_counts(parts, signed, [np.frombuffer(x, np.uint64) for x in table["shingles"].to_pylist()], threshold)
+        return pa.table({"id": table["id"], "n_links": pa.array(counts, pa.int64())})
+
+    counted = blocks.join(sets, "id").groupBy("root", "low", "high").applyInArrow(count, "id long, n_links long")
+    couples = classes.where("texts = 2").select("id", F.lit(1).cast("long").alias("n_links"))
+    return counted.unionByName(couples).groupBy("id").agg(F.sum("n_links").alias("n_links"))
+
+
 def similar_pairs(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                   words: int = WORDS, threshold: float = THRESHOLD) -> tuple[DataFrame, DataFrame]:
-    """(membership, pairs): texts with equal n-gram sets as classes, and links between classes.
-
-    ``membership`` has a row per document with words: its id and ``member_of``,
-    the least id with the same set of n-grams.  ``pairs`` links classes ``a`` >
-    ``b`` whose similarity reaches the threshold.  Three centres are taken from
-    every bucket: its least id, the least by an order that differs from bucket to
-    bucket, and the text that meets most others in its buckets, which is mostly
-    the one that the others were made from.  Members that these leave in different
-    groups are all compared, so any similar pair in a bucket is in one group.
-    Rows without an id are left out.
+    """(membership, pairs): texts with equal n-gram sets as one, their groups and their numbers of links.
+
+    ``membership`` has a row per document with words: its id; ``member_of``, the least id
+    with the same set of n-grams; ``class_id``, the least id that any chain of links joins
+    it to; and ``n_links``, how many different sets reach the threshold with its own.
+    ``pairs`` has links ``a`` > ``b`` that join each group; all pairs of a group would grow
+    with the square of its size.  Rows without an id are left out.
     """
-    texts = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null")
     scratch = batches.Scratch(docs.sparkSession)
+    membership, pairs, sets = joined_texts(docs, scratch, doc_id, text, words, threshold)
+    roots = scratch.store(components(pairs), "roots")
+    counts = _all_link_counts(roots, sets, threshold).withColumnRenamed("id", "member_of")
+    membership = batches.stored(_with_class(membership, roots).join(counts, "member_of", "left").select(
+        "id", "member_of", "class_id", F.coalesce("n_links", F.lit(0)).alias("n_links")), "members")
+    scratch.remove("ngrams", "roots")
+    return membership, pairs
+
+
+def joined_texts(docs: DataFrame, scratch: batches.Scratch, doc_id: str = "doc_id", text: str = "text",
+                 words: int = WORDS, threshold: float = THRESHOLD) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(membership, links, sets): ``id`` and ``member_of``, and enough links to join all similar texts.
+
+    Three centres are taken from every bucket: its least id, the least by an order
+    that differs from bucket to bucket, and the text that meets most others in its
+    buckets, which is mostly the one that the others were made from.  Members that
+    these leave in different groups are all compared, so any similar pair in a bucket
+    is in one group.  ``sets`` has the linked texts' n-grams; it is ``ngrams`` in
+    ``scratch``, for the caller to remove.
+    """
+    texts = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null")
     signed = scratch.store(text_signatures(texts, words), "signatures")
     first = signed.groupBy("digest").agg(F.min("id").alias("member_of"))
     membership = batches.stored(signed.select("id", "digest").join(first, "digest").drop("digest"), "classes")
@@ -233,8 +315,8 @@ def similar_pairs(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         _verified(candidates.join(side("a"), "a").join(side("b"), "b"), threshold), "links")
     scratch.remove("candidates")
     more = batches.stored(_remaining_links(buckets, pairs, sets, threshold), "remaining-links")
-    scratch.remove("buckets", "ngrams")
-    return membership, pairs.unionByName(more)
+    scratch.remove("buckets")
+    return membership, pairs.unionByName(more), sets
 
 
 def components(pairs: DataFrame) -> DataFrame:
@@ -267,8 +349,11 @@ def components(pairs: DataFrame) -> DataFrame:
 
 def groups(membership: DataFrame, pairs: DataFrame) -> DataFrame:
     """``id`` and ``class_id`` of every document with words: the least id it is linked to, by any chain."""
-    roots = components(pairs).withColumnRenamed("id", "member_of")
-    return membership.join(roots, "member_of", "left").select(
+    return _with_class(membership, components(pairs))
+
+
+def _with_class(membership: DataFrame, roots: DataFrame) -> DataFrame:
+    return membership.join(roots.withColumnRenamed("id", "member_of"), "member_of", "left").select(
         "id", "member_of", F.coalesce("root", "member_of").alias("class_id"))
 
 
@@ -276,17 +361,14 @@ def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its class of near copies and its number of links.
 
     A link joins two different texts whose sets of five-word runs overlap by
-    0.8 or more; ``n_links`` counts those found for the document's text, and
-    ``n_copies`` the documents with the same set of runs, itself included.  In a
-    large group, texts are linked to the group's centres, and to others only where
-    that is needed to join them.  A document without words is alone in its class.
+    0.8 or more; ``n_links`` counts all those of the document's text, and
+    ``n_copies`` the documents with the same set of runs, itself included.
+    A document without words is alone in its class.
     """
     docs = spark.read.parquet(table_path(data_dir, "documents"))
-    membership, pairs = similar_pairs(docs)
-    links = pairs.select(F.explode(F.array("a", "b")).alias("member_of")).groupBy("member_of").agg(
-        F.count("*").alias("n_links"))
+    membership, _ = similar_pairs(docs)
     copies = membership.groupBy("member_of").agg(F.count("*").alias("n_copies"))
-    classes = groups(membership, pairs).join(links, "member_of", "left").join(copies, "member_of")
+    classes = membership.join(copies, "member_of")
     return docs.select("doc_id").join(classes, F.col("doc_id") == F.col("id"), "left").select(
         "doc_id", F.coalesce("class_id", F.col("doc_id").cast("long")).alias("class_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("n_copies", F.lit(1)).alias("n_copies"))
@@ -297,7 +379,9 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
 
     Documents without words or without an id all stay.
     """
-    membership, pairs = similar_pairs(docs)
-    extra = groups(membership, pairs).where("id <> class_id").select(F.col("id").alias("doc_id")).distinct()
+    scratch = batches.Scratch(docs.sparkSession)
+    membership, links, _ = joined_texts(docs, scratch)
+    scratch.remove("ngrams")
+    extra = groups(membership, links).where("id <> class_id").select(F.col("id").alias("doc_id")).distinct()
     extra = batches.stored(extra, "extra-copies")  # its size is known to the join below
     return docs.join(extra, "doc_id", "left_anti")

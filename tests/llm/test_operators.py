@@ -112,6 +112,24 @@ def test_edited_copies_stay_in_one_class(spark):
     assert len({classes[i] for i in alike}) == 1
 
 
+@pytest.mark.parametrize("part_bytes", [1 << 22, 20_000])
+def test_every_link_of_a_large_group_is_counted(spark, monkeypatch, part_bytes):
+    # made-up texts: edited copies of one text, many of them also alike to one another
+    monkeypatch.setattr(near_copies, "GROUP_PART_BYTES", part_bytes)
+    random, texts = np.random.default_rng(3), []
+    for i in range(120):
+        text = [f"w{j}" for j in range(204)]
+        for at in random.choice(np.arange(5, 199), i % 5, replace=False):
+            text[at] = f"edit{i}"
+        texts.append(text)
+    runs = {i: {tuple(text[j:j + 5]) for j in range(200)} for i, text in enumerate(texts) if i == 0 or i % 5}
+    want = {a: sum(len(own & other) >= 0.8 * len(own | other) for other in runs.values()) - 1 for a, own in runs.items()}
+    docs = spark.createDataFrame([(i, " ".join(text)) for i, text in enumerate(texts)], "doc_id long, text string")
+    found = near_copies.similar_pairs(docs)[0].collect()
+    assert sum(want.values()) > 2000 and {r.class_id for r in found} == {0}
+    assert {r.id: r.n_links for r in found} == {i: want[i if i % 5 else 0] for i in range(len(texts))}
+
+
 def test_all_groups_with_a_similar_pair_are_joined():
     # a chain: each set is similar to its neighbours only
     sets = [np.arange(10 * i, 10 * i + 100, dtype=np.uint64) for i in range(30)] + [np.arange(9000, 9050, dtype=np.uint64)]
