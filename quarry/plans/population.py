@@ -12,14 +12,12 @@ Scale notes: all per-group reports are single aggregations keyed by
 (run_id, gen[, species...]) with partial aggregation before the shuffle.
 Dense grids are generated with ``explode(sequence(...))`` per group rather
 than cross joins.  Pairwise similarity joins only within a generation.
-Similar pairs are found by probing each distinct gene pattern's few
-neighbours, and the similarity summary pairs distinct patterns in blocks.
+Similar pairs are found among distinct gene patterns that agree in a piece,
+and the similarity summary pairs distinct patterns in blocks.
 """
 
 from __future__ import annotations
 
-from math import comb
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from quarry.functions.bits import (
@@ -246,44 +244,28 @@ def gene_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 def close_patterns(patterns: DataFrame, min_score: float) -> DataFrame:
     """Pairs of different patterns of a group with Jaccard >= ``min_score``, each once.
 
-    The pattern with more set bits (the greater one on ties) probes its
-    neighbours through an equi-join.  If it has q set bits and the pair differs
-    in k, at least half of these are set in it, and the pair qualifies only if
-    k - (1 - min_score) * floor(k / 2) <= (1 - min_score) * q.  The number of
-    probes depends on the pattern alone, so the work is linear in the number of
-    distinct patterns, whatever the size of a group.
+    Such patterns differ in at most (1 - ``min_score``) * WIDTH bits.  Patterns are cut
+    into one more piece than that, so one piece at least is equal, and an equi-join on
+    group and piece meets every pair.  It is kept at its first equal piece only.  Few
+    short rows per pattern are shuffled; pairs are formed and dropped within the join.
     """
     if not 0.0 < min_score <= 1.0:
         raise ValueError("min_score must lie in (0, 1]")
-    spare = 1.0 - min_score
-    most = int(spare * WIDTH + 1e-9)
-    # All masks of at most ``most`` bits in order of weight, as one value that is
-    # computed once, and how many of them have each weight or less.
-    ordered = F.sort_array(F.collect_list(F.struct(F.bit_count("id").alias("w"), F.col("id").alias("m"))))
-    masks = (patterns.sparkSession.range(1 << WIDTH)
-             .where(F.bit_count("id").between(1, max(most, 1)))
-             .select(F.transform(ordered, lambda e: e["m"])).scalar())
-    size = F.bit_count(F.col("bits"))
-    probes = F.lit(0)
-    for k in range(1, most + 1):
-        reachable = size * spare + 1e-9 >= k - spare * (k // 2)
-        probes = probes + F.when(reachable, comb(WIDTH, k)).otherwise(0)
-    probing = patterns.select(
-        *GROUP, F.col("bits").alias("bits_x"), F.col("copies").alias("copies_x"),
-        F.explode(F.slice(masks, F.lit(1), probes)).alias("mask"))
-    found = patterns.select(*GROUP, F.col("bits").alias("bits_y"), F.col("copies").alias("copies_y"))
-    rank = lambda bits: F.struct(F.bit_count(bits), F.col(bits))
-    first = F.col("bits_x") < F.col("bits_y")
-    return (probing.withColumn("bits_y", F.col("bits_x").bitwiseXOR(F.col("mask")))
-            .join(found, [*GROUP, "bits_y"])
-            .where(rank("bits_x") > rank("bits_y"))
-            .withColumn("jaccard", jaccard(F.col("bits_x"), F.col("bits_y")))
+    pieces = min(int((1.0 - min_score) * WIDTH + 1e-9) + 1, WIDTH)
+    ends = [WIDTH * k // pieces for k in range(pieces + 1)]
+    masks = [(1 << high) - (1 << low) for low, high in zip(ends, ends[1:])]
+    keys = F.array(*[F.struct(F.lit(k).alias("piece"), F.col("bits").bitwiseAND(F.lit(mask)).alias("value"))
+                     for k, mask in enumerate(masks)])
+    cut = patterns.select(*GROUP, "bits", "copies", F.inline(keys))
+    side = lambda name: cut.select(*GROUP, "piece", "value", F.col("bits").alias(f"bits_{name}"),
+                                   F.col("copies").alias(f"copies_{name}"))
+    differ = F.col("bits_a").bitwiseXOR(F.col("bits_b"))
+    first = F.coalesce(*[F.when(differ.bitwiseAND(F.lit(mask)) == 0, F.lit(k)) for k, mask in enumerate(masks)])
+    return (side("a").join(side("b"), [*GROUP, "piece", "value"])
+            .where((F.col("bits_a") < F.col("bits_b")) & (F.col("piece") == first))
+            .withColumn("jaccard", jaccard(F.col("bits_a"), F.col("bits_b")))
             .where(F.col("jaccard") >= min_score)
-            .select(*GROUP, F.least("bits_x", "bits_y").alias("bits_a"),
-                    F.greatest("bits_x", "bits_y").alias("bits_b"),
-                    F.when(first, F.col("copies_x")).otherwise(F.col("copies_y")).alias("copies_a"),
-                    F.when(first, F.col("copies_y")).otherwise(F.col("copies_x")).alias("copies_b"),
-                    "jaccard"))
+            .select(*GROUP, "bits_a", "bits_b", "copies_a", "copies_b", "jaccard"))
 
 
 def similar_gene_patterns(spark: SparkSession, data_dir: str, min_score: float = 0.8) -> DataFrame:

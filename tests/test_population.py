@@ -83,3 +83,21 @@ def test_close_patterns_equal_brute_force(spark, min_score):
     want = sorted((a, b) for a in bits for b in bits
                   if a < b and (a & b).bit_count() / (a | b).bit_count() >= min_score)
     assert sorted((r.bits_a, r.bits_b) for r in found.collect()) == want
+
+
+def _generated(plan):
+    """Rows that all explode steps of an executed plan made."""
+    name = plan.nodeName()
+    if name.startswith("AdaptiveSparkPlan"):
+        return _generated(plan.executedPlan())
+    if "QueryStage" in name:
+        return _generated(plan.plan())
+    own = plan.metrics().apply("numOutputRows").value() if name == "Generate" else 0
+    return own + sum(_generated(plan.children().apply(i)) for i in range(plan.children().size()))
+
+
+def test_close_patterns_need_few_rows_per_pattern(spark):
+    rows = [(1, 1, 0xFFFFF ^ i, 1) for i in range(200)]
+    found = G.close_patterns(spark.createDataFrame(rows, "run_id long, gen int, bits long, copies long"), 0.8)
+    assert found.collect()
+    assert 0 < _generated(found._jdf.queryExecution().executedPlan()) <= 2 * 5 * len(rows)
