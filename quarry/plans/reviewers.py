@@ -35,20 +35,25 @@ def reviewer_recommendations(spark: SparkSession, data_dir: str, k: int = 10,
     users, items = (steps.store(numbered(ratings, key, name)) for key, name in (("reviewer_id", "user"), ("asin", "item")))
     pairs = steps.store(ratings.join(users, "reviewer_id").join(items, "asin").select("user", "item", "rating"))
     user_numbers, item_numbers = learned_numbers(pairs, steps)
-    tastes = save_result(users.join(user_numbers, "user").select(
+    save_result(users.join(user_numbers, "user").select(
         "reviewer_id", F.col("user_numbers").alias("numbers")), "reviewer_numbers", out_root)
-    traits = save_result(items.join(item_numbers, "item").select(
+    save_result(items.join(item_numbers, "item").select(
         "asin", F.col("item_numbers").alias("numbers")), "product_numbers", out_root)
 
+    # Pairs of whole numbers and single-precision copies of the learned numbers, which lose
+    # nothing, keep the many offers small on their way between tasks.
     related = (products.select("asin", F.explode(F.map_values("related")).alias("others"))
-               .select("asin", F.explode("others").alias("other")).distinct()
-               .join(traits.select(F.col("asin").alias("other")), "other", "left_semi"))
-    offers = (ratings.select("reviewer_id", "asin").join(related, "asin")
-              .select("reviewer_id", F.col("other").alias("asin")).distinct()
-              .join(reviews.select("reviewer_id", "asin"), ["reviewer_id", "asin"], "left_anti"))
-    scored = (offers.join(traits.withColumnRenamed("numbers", "traits"), "asin").join(tastes, "reviewer_id")
-              .select("reviewer_id", "asin", dot("numbers", "traits").alias("prediction")))
-    best = save_result(top_k(scored, ["reviewer_id"], [F.desc("prediction"), F.asc("asin")], k).select(
+               .select("asin", F.explode("others").alias("other")).join(items, "asin")
+               .join(items.select(F.col("asin").alias("other"), F.col("item").alias("offer")), "other")
+               .select("item", "offer").distinct())
+    reviewed = reviews.join(users, "reviewer_id").join(items, "asin").select("user", F.col("item").alias("offer"))
+    offers = (pairs.select("user", "item").join(related, "item").select("user", "offer").distinct()
+              .join(reviewed, ["user", "offer"], "left_anti"))
+    short = lambda numbers: F.col(numbers).cast("array<float>").alias(numbers)
+    offered = item_numbers.join(items, "item").select(F.col("item").alias("offer"), "asin", short("item_numbers"))
+    prediction = dot(F.col("user_numbers"), F.col("item_numbers").cast("array<double>"))
+    scored = offers.join(offered, "offer").join(user_numbers, "user").select("user", "asin", prediction.alias("prediction"))
+    best = save_result(top_k(scored, ["user"], [F.desc("prediction"), F.asc("asin")], k).join(users, "user").select(
         "reviewer_id", "rank", "asin", "prediction"), "reviewer_recommendations", out_root)
     steps.remove()
     return best
